@@ -9,6 +9,11 @@ one small row per range, give each range its offset. Key = offset + position + 1
 
 The result depends only on the key order: neither the input's split, order nor a rerun
 changes it.
+
+When the caller can prove the table small (an upper bound on its rows, such as the row
+count of the source it was derived from, at most ``reelstar.denseKeys.singleTaskMaxRows``,
+default 500,000), the keys come from ``row_number()`` over one sorted window instead: one
+task over a bounded input, no checkpoint.
 """
 
 from __future__ import annotations
@@ -18,6 +23,8 @@ from pyspark.sql import functions as F
 
 from reelstar.session import shared_dir
 
+DEFAULT_SINGLE_TASK_ROWS = 500_000
+
 _PART = "_range_part"
 _POS = "_range_pos"
 
@@ -28,12 +35,18 @@ def dense_keys(
     key_name: str,
     start: int = 1,
     num_ranges: int | None = None,
+    rows_bound: int | None = None,
 ) -> DataFrame:
     """Add ``key_name`` numbering rows densely from ``start`` in ascending ``order_by`` order.
 
     ``order_by`` must identify rows uniquely for the numbering to be deterministic.
+    ``rows_bound`` is an optional proven upper bound on the number of rows.
     """
     spark = df.sparkSession
+    limit = int(spark.conf.get("reelstar.denseKeys.singleTaskMaxRows", str(DEFAULT_SINGLE_TASK_ROWS)))
+    if rows_bound is not None and rows_bound <= limit:
+        order = Window.orderBy(*[F.col(c).asc_nulls_first() for c in order_by])
+        return df.withColumn(key_name, (F.row_number().over(order) + F.lit(start - 1)).cast("long"))
     shared_dir(spark)
     if num_ranges is None:
         num_ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -7,10 +7,21 @@ where the job's purpose is a side effect (storing tables, raising on a failed ch
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
 
-from reelstar.plans import reports
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reelstar.functions.hashing import record_hash as digest
+from reelstar.functions.keys import dense_keys
+from reelstar.operators.scd2 import initial_versions
+from reelstar.plans import build, catalog, quality, rentals, reports
+from reelstar.plans.dimensions import store_places
+from reelstar.plans.film_text import film_terms as term_index
 from reelstar.plans.warehouse import Warehouse
+from reelstar.session import use_utc, warehouse_root
+from reelstar.sources.raw import Sources, scan_payment
+from reelstar.sources.tables import TableStore
 
 
 # Reports on the star schema.
@@ -123,3 +134,208 @@ def dim_store(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return Warehouse(spark, folder).fact_revenue
+
+
+# Jobs that store tables. Each writes under the warehouse root of the session
+# (``reelstar.warehouse.dir``, else a folder in the shared checkpoint folder).
+
+def _store(spark: SparkSession, name: str):
+    return TableStore(spark, f"{warehouse_root(spark)}/{name}")
+
+
+def source_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The payment file row for row in its declared schema, money widened."""
+    use_utc(spark)
+    return scan_payment(spark, folder)
+
+
+def source_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Store every raw file as a typed source table; report rows read and stored per table."""
+    use_utc(spark)
+    return build.load_sources(spark, folder, _store(spark, "sources"))
+
+
+def payment_partitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Store payments by UTC month and read back March to May 2022 as one table."""
+    wh = Warehouse(spark, folder)
+    store = _store(spark, "payment_months")
+    build.store_payment_months(store, Sources(spark, folder).table("payment"))
+    return build.read_payment_months(store, dt.date(2022, 3, 1), dt.date(2022, 6, 1)).select(
+        *wh.sources.table("payment").columns, "payment_month"
+    )
+
+
+def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild the stored category dimension from its query and read it back."""
+    return build.refresh(_store(spark, "refresh"), "dim_category", Warehouse(spark, folder).dim_category)
+
+
+def rental_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh the stored copy of sales by film category and read it back."""
+    return build.refresh(_store(spark, "snapshots"), "rental_by_category", catalog.sales_by_film_category(Sources(spark, folder)))
+
+
+def fact_layout(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the fact laid out by month, date and category; read March 2022, category_sk 5."""
+    store = _store(spark, "layout")
+    build.store_fact(store, Warehouse(spark, folder).fact_revenue)
+    return build.read_fact_slice(store, dt.date(2022, 3, 1), 5)
+
+
+def warehouse_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Build, store, check and publish the star schema; return the stored fact."""
+    return build.build_warehouse(spark, folder, _store(spark, "warehouse")).fact_revenue
+
+
+def publish_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Register every report as a SQL view over the star schema; list the published names."""
+    names = build.publish_views(Warehouse(spark, folder))
+    return spark.sql("SHOW VIEWS").where(F.col("viewName").isin(names)).select(
+        F.col("viewName").alias("view_name")
+    )
+
+
+def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the load-time checks on the built fact; raise naming any failed check."""
+    return quality.quality_gate(Warehouse(spark, folder))
+
+
+# Data-quality checks.
+
+def check_not_empty(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_not_empty(Warehouse(spark, folder).fact)
+
+
+def check_fact_orphans(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_fact_orphans(Warehouse(spark, folder))
+
+
+def check_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    wh = Warehouse(spark, folder)
+    return quality.reconciliation(wh.sources.table("payment"), wh.fact)
+
+
+def check_unique_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_unique_keys(Warehouse(spark, folder).sources)
+
+
+def check_one_current(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_one_current(Warehouse(spark, folder))
+
+
+def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_not_null(Warehouse(spark, folder))
+
+
+def check_domains(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_domains(Warehouse(spark, folder).sources)
+
+
+def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_foreign_keys(Warehouse(spark, folder))
+
+
+def table_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.table_counts(Warehouse(spark, folder))
+
+
+# Reports on the source tables.
+
+def _sources(spark: SparkSession, folder: str):
+    use_utc(spark)
+    return Sources(spark, folder)
+
+
+def actor_info(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.actor_info(_sources(spark, folder))
+
+
+def customer_list(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.customer_list(_sources(spark, folder))
+
+
+def film_list(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.film_list(_sources(spark, folder))
+
+
+def nicer_but_slower_film_list(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.nicer_but_slower_film_list(_sources(spark, folder))
+
+
+def sales_by_film_category(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.sales_by_film_category(_sources(spark, folder))
+
+
+def sales_by_store(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.sales_by_store(_sources(spark, folder))
+
+
+def staff_list(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.staff_list(_sources(spark, folder))
+
+
+def group_concat(spark: SparkSession, folder: str) -> DataFrame:
+    """Each category's film titles, sorted and joined with comma and space."""
+    return catalog.category_titles(_sources(spark, folder))
+
+
+# Stock, balances and rewards.
+
+def inventory_in_stock(spark: SparkSession, folder: str) -> DataFrame:
+    return rentals.inventory_in_stock(_sources(spark, folder))
+
+
+def film_in_stock(spark: SparkSession, folder: str) -> DataFrame:
+    return rentals.film_in_stock(_sources(spark, folder))
+
+
+def film_not_in_stock(spark: SparkSession, folder: str) -> DataFrame:
+    return rentals.film_not_in_stock(_sources(spark, folder))
+
+
+def inventory_held_by_customer(spark: SparkSession, folder: str) -> DataFrame:
+    return rentals.inventory_held_by_customer(_sources(spark, folder))
+
+
+# Balances are taken at the close of the first half of 2022 (2022-07-01 00:00 UTC).
+BALANCE_AT = (2022, 7, 1)
+
+
+def customer_balance(spark: SparkSession, folder: str) -> DataFrame:
+    at = dt.datetime(*BALANCE_AT, tzinfo=dt.timezone.utc)
+    return rentals.customer_balance(_sources(spark, folder), at)
+
+
+# Rewards: more than 5 payments and more than 25.00 in the month three months before 2022-06-15.
+REWARDS_LIMITS = (5, "25.00", (2022, 6, 15))
+
+
+def rewards_report(spark: SparkSession, folder: str) -> DataFrame:
+    n, amount, as_of = REWARDS_LIMITS
+    return rentals.rewards_report(_sources(spark, folder), n, amount, dt.date(*as_of))
+
+
+# Keys, versions, hashes and the term index.
+
+def surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Dense rental keys in rental_id order, computed without a single-task window."""
+    rental = _sources(spark, folder).table("rental").select("rental_id").distinct()
+    return dense_keys(rental, ["rental_id"], "rental_sk").select("rental_id", "rental_sk")
+
+
+def scd2_initial_load(spark: SparkSession, folder: str) -> DataFrame:
+    wh = Warehouse(spark, folder)
+    stores = wh.sources.table("store").select("store_id")
+    return initial_versions(stores, wh.first_payment_date)
+
+
+def record_hash(spark: SparkSession, folder: str) -> DataFrame:
+    s = _sources(spark, folder)
+    places = store_places(s.table("store"), s.table("address"))
+    return places.select(
+        "store_id", digest("manager_staff_id", "address_id", "city", "country").alias("record_hash")
+    )
+
+
+def film_terms(spark: SparkSession, folder: str) -> DataFrame:
+    return term_index(_sources(spark, folder).table("film"))

@@ -64,14 +64,14 @@ def build_dim_date(spark: SparkSession, first: dt.date | None, last: dt.date | N
     return spark.range(days).select(*[c.alias(n) for n, c in calendar_rows(d).items()])
 
 
-def build_dim_category(category: DataFrame) -> DataFrame:
+def build_dim_category(category: DataFrame, rows_bound: int | None = None) -> DataFrame:
     """Categories keyed densely by ``category_id``; names exactly as stored."""
     rows = category.select(
         "category_id",
         F.col("name").alias("category_name"),
         utc_wall_time("last_update").alias("last_update"),
     )
-    keyed = dense_keys(rows, ["category_id"], "category_sk")
+    keyed = dense_keys(rows, ["category_id"], "category_sk", rows_bound=rows_bound)
     return keyed.select("category_sk", "category_id", "category_name", "last_update")
 
 
@@ -88,11 +88,13 @@ def cities(address: DataFrame) -> DataFrame:
     )
 
 
-def build_dim_geography(address: DataFrame, first_payment: dt.date | None) -> DataFrame:
+def build_dim_geography(
+    address: DataFrame, first_payment: dt.date | None, rows_bound: int | None = None
+) -> DataFrame:
     rows = initial_versions(cities(address), first_payment).withColumn(
         "record_hash", record_hash("city", "country")
     )
-    keyed = dense_keys(rows, ["city_id"], "geography_sk")
+    keyed = dense_keys(rows, ["city_id"], "geography_sk", rows_bound=rows_bound)
     return keyed.select(
         "geography_sk", "city_id", "city", "country_id", "country", "effective_from",
         "effective_to", "is_current", "record_hash",
@@ -107,11 +109,16 @@ def store_places(store: DataFrame, address: DataFrame) -> DataFrame:
     )
 
 
-def build_dim_store(store: DataFrame, address: DataFrame, first_payment: dt.date | None) -> DataFrame:
+def build_dim_store(
+    store: DataFrame,
+    address: DataFrame,
+    first_payment: dt.date | None,
+    rows_bound: int | None = None,
+) -> DataFrame:
     rows = initial_versions(store_places(store, address), first_payment).withColumn(
         "record_hash", record_hash("manager_staff_id", "address_id", "city", "country")
     )
-    keyed = dense_keys(rows, ["store_id"], "store_sk")
+    keyed = dense_keys(rows, ["store_id"], "store_sk", rows_bound=rows_bound)
     return keyed.select(
         "store_sk", "store_id", "manager_staff_id", "address_id", "city_id", "city",
         "country_id", "country", "effective_from", "effective_to", "is_current", "record_hash",

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from reelstar.functions.calendar import utc_date, utc_wall_time
 from reelstar.functions.keys import dense_keys
-from reelstar.operators.joins import join_small, small
+from reelstar.operators.joins import join_small
 from reelstar.operators.scd2 import valid_on
 from reelstar.schemas import FACT_COLUMNS, MONEY
 
@@ -97,7 +97,7 @@ def fact_candidates(
         utc_date("payment_date").alias("date_id"),
         F.col("amount").cast(MONEY).alias("revenue_amount"),
     )
-    places = small(staff_place)
+    places = staff_place
     located = pay.join(
         places,
         (pay["staff_id"] == places["staff_id"])

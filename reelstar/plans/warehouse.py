@@ -1,9 +1,10 @@
 """The star schema of one export, built lazily on first use.
 
 ``Warehouse`` derives the four dimensions and the fact from a folder of raw source files.
-Dimensions are built once per instance (their surrogate keys are checkpointed), their row
-counts are measured, and reports receive them already marked for broadcast when small.
-``StoredWarehouse`` offers the same attributes over tables a build has stored.
+Every dimension comes with a proven upper bound on its rows (the delivered row count of the
+source it is derived from, all counted in one metadata-only job), which decides both how its
+surrogate keys are numbered and whether reports broadcast it. ``StoredWarehouse``
+(``reelstar.sources.tables``) offers the same attributes over tables a build has stored.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from reelstar.plans import dimensions, fact
 from reelstar.session import use_utc
 from reelstar.sources.raw import Sources
 
+DIMENSIONS = ("dim_date", "dim_category", "dim_geography", "dim_store")
+
 
 class Star:
     """Fact and dimension accessors shared by the built and the stored warehouse."""
@@ -24,20 +27,51 @@ class Star:
     spark: SparkSession
     sources: Sources
 
-    @cached_property
-    def dim_date_rows(self) -> int:
-        return self.dim_date.count()
-
-    @cached_property
-    def _dim_rows(self) -> dict[str, int]:
-        return {}
+    def dim_rows(self, name: str) -> int:
+        """An upper bound on the rows of dimension ``name``."""
+        raise NotImplementedError
 
     def star_dim(self, name: str) -> DataFrame:
-        """A dimension marked for broadcast when its measured row count allows it."""
-        df = getattr(self, name)
-        if name not in self._dim_rows:
-            self._dim_rows[name] = df.count()
-        return small(df, self._dim_rows[name])
+        """A dimension marked for broadcast when its row bound allows it."""
+        return small(getattr(self, name), self.dim_rows(name))
+
+    def staff_place(self) -> DataFrame:
+        """Store and city versions per staff member, marked for broadcast when bounded small."""
+        s = self.sources
+        places = fact.staff_places(
+            s.table("staff"), s.table("store"), s.table("address"),
+            self.star_dim("dim_store"), self.star_dim("dim_geography"),
+        )
+        return small(places, self.staff_place_rows())
+
+    def staff_place_rows(self) -> int:
+        return small_count(fact_staff_rows(self))
+
+    def rental_category(self) -> DataFrame:
+        s = self.sources
+        return fact.rental_categories(
+            s.table("rental"), s.table("inventory"), s.table("film_category"),
+            self.star_dim("dim_category"),
+        )
+
+    def candidates(self, payment: DataFrame | None = None) -> DataFrame:
+        """Fact candidates of ``payment`` rows (all delivered rows by default)."""
+        pay = self.sources.raw("payment") if payment is None else payment
+        return fact.fact_candidates(
+            pay, self.rental_category(), self.staff_place(), self.dim_date,
+            self.dim_rows("dim_date"),
+        )
+
+
+def fact_staff_rows(star: Star) -> DataFrame:
+    s = star.sources
+    return fact.staff_places(
+        s.table("staff"), s.table("store"), s.table("address"), star.dim_store, star.dim_geography
+    )
+
+
+def small_count(df: DataFrame) -> int:
+    return df.count()
 
 
 class Warehouse(Star):
@@ -49,6 +83,10 @@ class Warehouse(Star):
         self.folder = folder
         self.sources = Sources(spark, folder)
 
+    @cached_property
+    def source_rows(self) -> dict[str, int]:
+        return self.sources.row_counts("category", "address", "store", "staff")
+
     @cached_property
     def payment_range(self):
         return dimensions.payment_date_range(self.sources.raw("payment"))
@@ -57,48 +95,39 @@ class Warehouse(Star):
     def first_payment_date(self):
         return self.payment_range[0]
 
+    def dim_rows(self, name: str) -> int:
+        if name == "dim_date":
+            lo, hi = self.payment_range
+            return 0 if lo is None else (hi - lo).days + 1
+        source = {"dim_category": "category", "dim_geography": "address", "dim_store": "store"}[name]
+        return self.source_rows[source]
+
+    def staff_place_rows(self) -> int:
+        # The dimensions built here hold one version per key, so each staff member matches
+        # at most one store version and one city version.
+        return self.source_rows["staff"]
+
     @cached_property
     def dim_date(self) -> DataFrame:
         return dimensions.build_dim_date(self.spark, *self.payment_range)
 
-    @cached_property
-    def dim_date_rows(self) -> int:
-        lo, hi = self.payment_range
-        return 0 if lo is None else (hi - lo).days + 1
-
     @cached_property
     def dim_category(self) -> DataFrame:
-        return dimensions.build_dim_category(self.sources.table("category"))
+        return dimensions.build_dim_category(
+            self.sources.table("category"), self.dim_rows("dim_category")
+        )
 
     @cached_property
     def dim_geography(self) -> DataFrame:
-        return dimensions.build_dim_geography(self.sources.table("address"), self.first_payment_date)
+        return dimensions.build_dim_geography(
+            self.sources.table("address"), self.first_payment_date, self.dim_rows("dim_geography")
+        )
 
     @cached_property
     def dim_store(self) -> DataFrame:
         return dimensions.build_dim_store(
-            self.sources.table("store"), self.sources.table("address"), self.first_payment_date
-        )
-
-    def rental_category(self) -> DataFrame:
-        s = self.sources
-        return fact.rental_categories(
-            s.table("rental"), s.table("inventory"), s.table("film_category"),
-            self.star_dim("dim_category"),
-        )
-
-    def staff_place(self) -> DataFrame:
-        s = self.sources
-        return fact.staff_places(
-            s.table("staff"), s.table("store"), s.table("address"),
-            self.star_dim("dim_store"), self.star_dim("dim_geography"),
-        )
-
-    def candidates(self, payment: DataFrame | None = None) -> DataFrame:
-        """Fact candidates of ``payment`` rows (all delivered rows by default)."""
-        pay = self.sources.raw("payment") if payment is None else payment
-        return fact.fact_candidates(
-            pay, self.rental_category(), self.staff_place(), self.dim_date, self.dim_date_rows
+            self.sources.table("store"), self.sources.table("address"), self.first_payment_date,
+            self.dim_rows("dim_store"),
         )
 
     @cached_property

@@ -57,18 +57,38 @@ class Sources:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._counts: dict[str, int] = {}
+        self._raw: dict[str, DataFrame] = {}
+        self._tables: dict[str, DataFrame] = {}
+
+    def row_counts(self, *tables: str) -> dict[str, int]:
+        """Delivered row counts of ``tables``, from one job that reads no column data."""
+        missing = [t for t in tables if t not in self._counts]
+        if missing:
+            parts = [read_raw(self.spark, self.folder, t).select(F.lit(t).alias("t")) for t in missing]
+            union = parts[0]
+            for part in parts[1:]:
+                union = union.unionAll(part)
+            found = {r["t"]: r["n"] for r in union.groupBy("t").agg(F.count(F.lit(1)).alias("n")).collect()}
+            for t in missing:
+                self._counts[t] = found.get(t, 0)
+        return {t: self._counts[t] for t in tables}
 
     def raw(self, table: str) -> DataFrame:
-        """Rows as delivered, repeats included."""
-        df = read_raw(self.spark, self.folder, table)
-        return widen_money(df) if table == "payment" else df
+        """Rows as delivered, repeats included. One DataFrame per table and instance, so
+        the file is listed once however many joins use it."""
+        if table not in self._raw:
+            df = read_raw(self.spark, self.folder, table)
+            self._raw[table] = widen_money(df) if table == "payment" else df
+        return self._raw[table]
 
     def table(self, table: str) -> DataFrame:
-        """Rows with replays collapsed to one per source key."""
-        df = self.raw(table)
-        if table == "payment":
-            return collapse_replays(df, table)
-        return df
+        """Rows with replays collapsed to one per source key (only payment is delivered with
+        replays; the other tables hold each source key once)."""
+        if table not in self._tables:
+            df = self.raw(table)
+            self._tables[table] = collapse_replays(df, table) if table == "payment" else df
+        return self._tables[table]
 
     def __getattr__(self, table: str) -> DataFrame:
         if table in RAW_SCHEMAS:
