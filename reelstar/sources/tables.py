@@ -46,13 +46,18 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._log: list | None = None
 
     def _commits(self) -> list:
-        try:
-            df = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/_commits")
-            return df.collect()
-        except AnalysisException:
-            return []
+        """The commit records (a handful of small rows), read once per store instance and
+        refreshed after this instance commits."""
+        if self._log is None:
+            try:
+                df = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/_commits")
+                self._log = df.collect()
+            except AnalysisException:
+                self._log = []
+        return self._log
 
     def _commit(self, table: str, version: str, segment: str, path: str, kind: str) -> None:
         record = [(table, version, segment, path, kind, time.time_ns())]
@@ -62,6 +67,7 @@ class TableStore:
             .write.mode("append")
             .json(f"{self.root}/_commits")
         )
+        self._log = None
 
     def current(self, table: str) -> tuple[str | None, list[str]]:
         """The current version of ``table`` and the folders of its committed segments."""
