@@ -8,6 +8,7 @@ where the job's purpose is a side effect (storing tables, raising on a failed ch
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,13 +16,14 @@ from pyspark.sql import functions as F
 from reelstar.functions.hashing import record_hash as digest
 from reelstar.functions.keys import dense_keys
 from reelstar.operators.scd2 import initial_versions
-from reelstar.plans import build, catalog, quality, rentals, reports
+from reelstar.plans import build, catalog, extra_dimensions, quality, rentals, reports
 from reelstar.plans.dimensions import store_places
 from reelstar.plans.film_text import film_terms as term_index
 from reelstar.plans.warehouse import Warehouse
 from reelstar.session import use_utc, warehouse_root
 from reelstar.sources.raw import Sources, scan_payment
 from reelstar.sources.tables import TableStore
+from reelstar.streaming import fact_stream
 
 
 # Reports on the star schema.
@@ -339,3 +341,47 @@ def record_hash(spark: SparkSession, folder: str) -> DataFrame:
 
 def film_terms(spark: SparkSession, folder: str) -> DataFrame:
     return term_index(_sources(spark, folder).table("film"))
+
+
+# Streaming: the fact and daily totals kept current from the payment stream.
+
+def _stream_store(spark: SparkSession, folder: str) -> TableStore:
+    tag = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
+    return _store(spark, f"stream-{tag}")
+
+
+def _run_fact_stream(spark: SparkSession, folder: str) -> TableStore:
+    store = _stream_store(spark, folder)
+    query = fact_stream.start_fact_stream(
+        spark,
+        Warehouse(spark, folder),
+        fact_stream.payment_stream(spark, folder),
+        store,
+        f"{store.root}/_checkpoints/fact",
+    )
+    query.awaitTermination()
+    return TableStore(spark, store.root)
+
+
+def fact_revenue_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the payment stream to the end of the available files; return the streamed fact."""
+    return fact_stream.read_stream_fact(_run_fact_stream(spark, folder))
+
+
+def v_revenue_daily_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the payment stream to the end of the available files; return its daily totals."""
+    return fact_stream.read_daily_totals(_run_fact_stream(spark, folder))
+
+
+# Dimensions beyond the star schema's four.
+
+def dim_customer(spark: SparkSession, folder: str) -> DataFrame:
+    return extra_dimensions.dim_customer(Warehouse(spark, folder))
+
+
+def dim_film(spark: SparkSession, folder: str) -> DataFrame:
+    return extra_dimensions.dim_film(Warehouse(spark, folder))
+
+
+def dim_staff(spark: SparkSession, folder: str) -> DataFrame:
+    return extra_dimensions.dim_staff(Warehouse(spark, folder))

@@ -96,17 +96,37 @@ class TableStore:
         self._commit(table, version, "0", path, "replace")
         return path
 
-    def append(self, table: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> str:
-        """Add ``df`` as a new segment of the current version of ``table``."""
+    def append(
+        self,
+        table: str,
+        df: DataFrame,
+        partition_by: tuple[str, ...] = (),
+        segment: str | None = None,
+    ) -> str:
+        """Add ``df`` as a new segment of the current version of ``table``.
+
+        With a ``segment`` name the append happens at most once: if that segment is already
+        committed to the current version nothing is written (a replayed micro-batch, say).
+        Each attempt writes to its own folder, so a stopped attempt never blocks a retry.
+        """
         version, _ = self.current(table)
         if version is None:
-            return self.replace(table, df, partition_by)
-        segment = _stamp()
-        path = f"{self.root}/{table}/v-{version}/s-{segment}"
+            raise FileNotFoundError(f"table {table!r} has no committed version to append to")
+        if segment is not None and self.has_segment(table, segment):
+            return ""
+        name = segment or _stamp()
+        path = f"{self.root}/{table}/v-{version}/s-{name}-{uuid.uuid4().hex[:8]}"
         self._write(df, path, partition_by)
-        self._commit(table, version, segment, path, "append")
+        self._commit(table, version, name, path, "append")
         return path
 
+    def has_segment(self, table: str, segment: str) -> bool:
+        version, _ = self.current(table)
+        return any(
+            r["table"] == table and r["version"] == version and r["segment"] == segment
+            for r in self._commits()
+        )
+
     def read(self, table: str, schema: T.StructType | None = None) -> DataFrame:
         """The current version of ``table``; an error if it was never committed."""
         _, paths = self.current(table)

@@ -1,0 +1,14 @@
+"""Plain SQL statements of what the streamed tables hold once the whole payment table has
+been read, used by the tests as an independent check."""
+
+from __future__ import annotations
+
+from reelstar.plans.reports_sql import REVENUE_DAILY_BASIC, STAR_SCHEMA
+
+STREAM_FACT = STAR_SCHEMA + """
+SELECT payment_id AS revenue_id, payment_id, payment_ts, date_id, category_sk, store_sk,
+       geography_sk, revenue_amount
+FROM fact
+"""
+
+STREAM_DAILY_TOTALS = REVENUE_DAILY_BASIC
