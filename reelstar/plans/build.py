@@ -99,12 +99,13 @@ def laid_out_fact(fact_revenue: DataFrame, num_ranges: int | None = None) -> Dat
     """The fact with its month column, range-partitioned and sorted by month, date and category.
 
     Range partitioning samples the keys, so a busy month is split over several tasks instead
-    of landing in one; each task then writes sorted files for (mostly) one month, which keeps
-    Parquet min/max statistics on ``date_id`` and ``category_sk`` tight for slice reads.
+    of landing in one; ``payment_id`` closes the range key so that even one crowded day and
+    category can be split. Each task then writes sorted files for (mostly) one month, which
+    keeps Parquet min/max statistics on ``date_id`` and ``category_sk`` tight for slice reads.
     """
     spark = fact_revenue.sparkSession
     n = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = [FACT_MONTH, "date_id", "category_sk"]
+    order = [FACT_MONTH, "date_id", "category_sk", "payment_id"]
     return (
         with_month(fact_revenue, "date_id", FACT_MONTH)
         .repartitionByRange(n, *order)
