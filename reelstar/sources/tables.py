@@ -88,12 +88,15 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
 
-    def replace(self, table: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> str:
-        """Write ``df`` as a new version of ``table`` and make it current."""
+    def replace(
+        self, table: str, df: DataFrame, partition_by: tuple[str, ...] = (), segment: str = "0"
+    ) -> str:
+        """Write ``df`` as a new version of ``table`` (one segment, named ``segment``) and
+        make it current."""
         version = _stamp()
-        path = f"{self.root}/{table}/v-{version}/s-0"
+        path = f"{self.root}/{table}/v-{version}/s-{segment}"
         self._write(df, path, partition_by)
-        self._commit(table, version, "0", path, "replace")
+        self._commit(table, version, segment, path, "replace")
         return path
 
     def append(

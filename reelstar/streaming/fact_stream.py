@@ -100,6 +100,41 @@ def read_daily_totals(store: TableStore) -> DataFrame:
     )
 
 
+def _compacted_through(store: TableStore, table: str) -> int:
+    """Highest batch id folded into the current version by ``compact``; -1 if none."""
+    version, _ = store.current(table)
+    marks = [
+        int(r["segment"].split("-")[-1])
+        for r in store._commits()
+        if r["table"] == table and r["version"] == version and r["segment"].startswith("through-")
+    ]
+    return max(marks, default=-1)
+
+
+def compact(spark: SparkSession, store: TableStore) -> None:
+    """Fold the per-batch segments of both stream tables into one segment each.
+
+    Every micro-batch adds a segment, so reads (and the sink's lookup of replaced rows) would
+    touch ever more small files. Compaction keeps, per payment id, only its latest row and,
+    per day, the summed deltas, as a new version; batches up to the last compacted one are
+    never applied again. Run it while the stream is stopped.
+    """
+    rows = stream_fact_rows(store)
+    top = rows.agg(F.max(BATCH).alias("m")).first()["m"]
+    if top is None:
+        return
+    latest = rows.groupBy("payment_id").agg(F.max_by(F.struct(*_FACT_ROWS.fieldNames()), BATCH).alias("r"))
+    daily = (
+        store.read(STREAM_DAILY, _DAILY_DELTAS)
+        .groupBy("date_id")
+        .agg(F.sum("amount").cast("decimal(20,2)").alias("amount"), F.sum("payments").alias("payments"))
+        .withColumn(BATCH, F.lit(top).cast("long"))
+    )
+    mark = f"through-{top:012d}"
+    for table, df in ((STREAM_FACT, latest.select("r.*")), (STREAM_DAILY, daily)):
+        store.replace(table, df, segment=mark)
+
+
 class FactStreamSink:
     """``foreachBatch`` sink storing each micro-batch's fact changes and daily deltas once."""
 
@@ -109,6 +144,8 @@ class FactStreamSink:
     def __call__(self, changes: DataFrame, batch_id: int) -> None:
         store = TableStore(changes.sparkSession, self.store.root)
         segment = f"batch-{batch_id:012d}"
+        if batch_id <= _compacted_through(store, STREAM_FACT):
+            return
         rows = changes.select(*[c for c in _FACT_ROWS.fieldNames() if c != BATCH]).withColumn(
             BATCH, F.lit(batch_id).cast("long")
         )

@@ -91,3 +91,21 @@ def test_late_earlier_row_replaces_and_moves_its_day(spark, sf_small):
     assert len(rows) == 1 and rows[0].date_id == one.payment_date.date()
     daily = fact_stream.read_daily_totals(TableStore(spark, store.root)).collect()
     assert [(r.date_id, r.payments_count) for r in daily] == [(one.payment_date.date(), 1)]
+
+
+def test_compaction_keeps_results_and_blocks_replays(spark, sf_small):
+    star = Warehouse(spark, sf_small)
+    files = _split_payments(spark, sf_small, 3)
+    store = TableStore(spark, tempfile.mkdtemp(prefix="reelstar-test-compact-"))
+    _run(spark, star, files, store, f"{store.root}/_ck")
+    before_fact = normalized(fact_stream.read_stream_fact(TableStore(spark, store.root)).collect())
+    before_daily = normalized(fact_stream.read_daily_totals(TableStore(spark, store.root)).collect())
+    fact_stream.compact(spark, TableStore(spark, store.root))
+    fresh = TableStore(spark, store.root)
+    assert len(fresh.current(fact_stream.STREAM_FACT)[1]) == 1
+    assert normalized(fact_stream.read_stream_fact(fresh).collect()) == before_fact
+    assert normalized(fact_stream.read_daily_totals(fresh).collect()) == before_daily
+    # A replay of an already compacted batch changes nothing.
+    replay = spark.createDataFrame([], fact_stream._FACT_ROWS).drop(fact_stream.BATCH)
+    fact_stream.FactStreamSink(fresh)(replay, 0)
+    assert normalized(fact_stream.read_daily_totals(TableStore(spark, store.root)).collect()) == before_daily
