@@ -385,3 +385,13 @@ def dim_film(spark: SparkSession, folder: str) -> DataFrame:
 
 def dim_staff(spark: SparkSession, folder: str) -> DataFrame:
     return extra_dimensions.dim_staff(Warehouse(spark, folder))
+
+
+# Reports added for film and return management.
+
+def revenue_by_film(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.revenue_by_film(_sources(spark, folder))
+
+
+def late_returns(spark: SparkSession, folder: str) -> DataFrame:
+    return rentals.late_returns(_sources(spark, folder))

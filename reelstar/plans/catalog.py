@@ -170,3 +170,53 @@ def category_titles(s: Sources) -> DataFrame:
         .groupBy("category_id")
         .agg(group_concat("title").alias("titles"))
     )
+
+
+def revenue_by_film(s: Sources) -> DataFrame:
+    """Per film: copies owned, rentals and payments of those copies, revenue, and revenue per
+    copy, lowest earners first (films without copies last).
+
+    Payments count once per source key; a film's category is its lowest-id category, as in
+    the fact. Payments and rentals are aggregated per copy before meeting the film table.
+    """
+    per_copy_rentals = s.table("rental").groupBy("inventory_id").agg(F.count(F.lit(1)).alias("rentals"))
+    per_copy_paid = (
+        s.table("payment").select("rental_id", "amount")
+        .join(s.table("rental").select("rental_id", "inventory_id"), "rental_id")
+        .groupBy("inventory_id")
+        .agg(F.count(F.lit(1)).alias("payments"), F.sum("amount").alias("amount"))
+    )
+    per_film = (
+        s.table("inventory").select("inventory_id", "film_id")
+        .join(per_copy_rentals, "inventory_id", "left")
+        .join(per_copy_paid, "inventory_id", "left")
+        .groupBy("film_id")
+        .agg(
+            F.count(F.lit(1)).alias("copies"),
+            F.coalesce(F.sum("rentals"), F.lit(0)).cast("long").alias("rentals"),
+            F.coalesce(F.sum("payments"), F.lit(0)).cast("long").alias("payments"),
+            F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(20,2)").alias("revenue"),
+        )
+    )
+    main_category = (
+        s.table("film_category").select("film_id", "category_id")
+        .join(s.table("category").select("category_id", "name"), "category_id")
+        .groupBy("film_id")
+        .agg(F.min_by("name", "category_id").alias("category_name"))
+    )
+    zero = F.lit(0).cast("long")
+    return (
+        s.table("film").select("film_id", "title")
+        .join(main_category, "film_id", "left")
+        .join(per_film, "film_id", "left")
+        .select(
+            "film_id", "title", "category_name",
+            F.coalesce("copies", zero).alias("copies"),
+            F.coalesce("rentals", zero).alias("rentals"),
+            F.coalesce("payments", zero).alias("payments"),
+            F.coalesce("revenue", F.lit(0).cast("decimal(20,2)")).alias("revenue"),
+            F.when(F.col("copies") > 0, (F.col("revenue") / F.col("copies")).cast("decimal(20,2)"))
+            .alias("revenue_per_copy"),
+        )
+        .orderBy(F.col("revenue_per_copy").asc_nulls_last(), "film_id")
+    )

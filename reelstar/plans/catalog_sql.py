@@ -130,3 +130,37 @@ FROM words
 WHERE term NOT IN ({_STOP_LIST})
 GROUP BY film_id, term
 """
+
+REVENUE_BY_FILM = """
+WITH pay AS (SELECT DISTINCT payment_id, payment_date, rental_id, amount FROM payment),
+copy_rentals AS (SELECT inventory_id, count(*) AS rentals FROM rental GROUP BY inventory_id),
+copy_payments AS (
+    SELECT r.inventory_id, count(*) AS payments, sum(p.amount) AS amount
+    FROM pay p JOIN rental r ON r.rental_id = p.rental_id GROUP BY r.inventory_id
+),
+per_film AS (
+    SELECT i.film_id, count(*) AS copies, coalesce(sum(cr.rentals), 0) AS rentals,
+           coalesce(sum(cp.payments), 0) AS payments, coalesce(sum(cp.amount), 0) AS revenue
+    FROM inventory i
+    LEFT JOIN copy_rentals cr ON cr.inventory_id = i.inventory_id
+    LEFT JOIN copy_payments cp ON cp.inventory_id = i.inventory_id
+    GROUP BY i.film_id
+),
+main_category AS (
+    SELECT fc.film_id, arg_min(c.name, c.category_id) AS category_name
+    FROM film_category fc JOIN category c ON c.category_id = fc.category_id
+    GROUP BY fc.film_id
+)
+SELECT f.film_id, f.title, m.category_name,
+       coalesce(p.copies, 0) AS copies, coalesce(p.rentals, 0) AS rentals,
+       coalesce(p.payments, 0) AS payments, CAST(coalesce(p.revenue, 0) AS DECIMAL(20, 2)) AS revenue,
+       -- exact decimal division rounded half away from zero, in integer cents
+       CASE WHEN p.copies > 0 THEN CAST(
+           sign(CAST(p.revenue * 100 AS BIGINT))
+           * ((abs(CAST(p.revenue * 100 AS BIGINT)) * 2 + p.copies) // (2 * p.copies)) AS DECIMAL(20, 0)
+       ) / 100 END AS revenue_per_copy
+FROM film f
+LEFT JOIN main_category m ON m.film_id = f.film_id
+LEFT JOIN per_film p ON p.film_id = f.film_id
+ORDER BY revenue_per_copy NULLS LAST, f.film_id
+"""

@@ -68,3 +68,22 @@ WHERE c.customer_id IN (
     HAVING count(*) > 5 AND sum(amount) > 25.00
 )
 """
+
+LATE_RETURNS = """
+WITH returned AS (
+    SELECT i.store_id,
+           CAST(date_trunc('month', timezone('UTC', r.return_date)) AS DATE) AS return_month,
+           epoch_us(r.return_date) - epoch_us(r.rental_date) - f.rental_duration * 86400000000 AS overdue
+    FROM rental r
+    JOIN inventory i ON i.inventory_id = r.inventory_id
+    JOIN film f ON f.film_id = i.film_id
+    WHERE r.return_date IS NOT NULL
+)
+SELECT store_id, return_month, count(*) AS returned,
+       count(*) FILTER (WHERE overdue > 0) AS late_returns,
+       CAST(sum(CASE WHEN overdue > 0 THEN overdue // 86400000000 ELSE 0 END) AS BIGINT) AS late_days,
+       CAST(sum(CASE WHEN overdue > 0 THEN overdue // 86400000000 ELSE 0 END) * 1.00 AS DECIMAL(22, 2)) AS late_fees
+FROM returned
+GROUP BY store_id, return_month
+ORDER BY store_id, return_month
+"""
