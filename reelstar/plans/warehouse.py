@@ -85,11 +85,13 @@ class Warehouse(Star):
 
     @cached_property
     def source_rows(self) -> dict[str, int]:
-        return self.sources.row_counts("category", "address", "store", "staff")
+        return self.sources.row_counts("category", "address", "store", "staff", "payment")
 
     @cached_property
     def payment_range(self):
-        return dimensions.payment_date_range(self.sources.raw("payment"))
+        """Earliest and latest UTC payment date, from the same job as the row counts."""
+        self.source_rows
+        return self.sources.payment_dates()
 
     @property
     def first_payment_date(self):

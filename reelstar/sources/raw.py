@@ -58,22 +58,45 @@ class Sources:
         self.spark = spark
         self.folder = folder
         self._counts: dict[str, int] = {}
+        self._payment_range = None
         self._raw: dict[str, DataFrame] = {}
         self._tables: dict[str, DataFrame] = {}
 
     def row_counts(self, *tables: str) -> dict[str, int]:
-        """Delivered row counts of ``tables``, from one job that reads no column data."""
+        """Delivered row counts of ``tables``, from one job.
+
+        Only Parquet metadata is read, except that when ``payment`` is among the tables the
+        same job also finds the earliest and latest payment date in the session time zone
+        (one column scanned), which ``payment_dates`` then returns without another job.
+        """
         missing = [t for t in tables if t not in self._counts]
         if missing:
-            parts = [read_raw(self.spark, self.folder, t).select(F.lit(t).alias("t")) for t in missing]
+            parts = []
+            for t in missing:
+                stamp = F.col("payment_date") if t == "payment" else F.lit(None).cast("timestamp")
+                parts.append(read_raw(self.spark, self.folder, t).select(F.lit(t).alias("t"), stamp.alias("ts")))
             union = parts[0]
             for part in parts[1:]:
                 union = union.unionAll(part)
-            found = {r["t"]: r["n"] for r in union.groupBy("t").agg(F.count(F.lit(1)).alias("n")).collect()}
+            rows = union.groupBy("t").agg(
+                F.count(F.lit(1)).alias("n"),
+                F.to_date(F.min("ts")).alias("lo"),
+                F.to_date(F.max("ts")).alias("hi"),
+            ).collect()
+            found = {r["t"]: r for r in rows}
             for t in missing:
-                self._counts[t] = found.get(t, 0)
+                self._counts[t] = found[t]["n"] if t in found else 0
+            if "payment" in missing:
+                row = found.get("payment")
+                self._payment_range = (row["lo"], row["hi"]) if row is not None else (None, None)
         return {t: self._counts[t] for t in tables}
 
+    def payment_dates(self):
+        """Earliest and latest delivered payment date (None for an empty table)."""
+        if self._payment_range is None:
+            self.row_counts("payment")
+        return self._payment_range
+
     def raw(self, table: str) -> DataFrame:
         """Rows as delivered, repeats included. One DataFrame per table and instance, so
         the file is listed once however many joins use it."""
