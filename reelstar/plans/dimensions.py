@@ -29,14 +29,6 @@ from reelstar.operators.scd2 import initial_versions
 from reelstar.schemas import DIM_DATE
 
 
-def payment_date_range(payment: DataFrame) -> tuple[dt.date | None, dt.date | None]:
-    """Earliest and latest UTC payment date; one global aggregate, two values to the driver."""
-    row = payment.agg(
-        F.min("payment_date").alias("lo"), F.max("payment_date").alias("hi")
-    ).select(utc_date("lo").alias("lo"), utc_date("hi").alias("hi")).first()
-    return row["lo"], row["hi"]
-
-
 def calendar_rows(d) -> dict:
     return {
         "date_id": d,

@@ -81,6 +81,34 @@ def staff_places(
     )
 
 
+def staff_places_from_versions(
+    staff: DataFrame, dim_store: DataFrame, dim_geography: DataFrame
+) -> DataFrame:
+    """``staff_places`` when the store versions were built from the same store and address
+    rows the fact is built from: each store version then carries its address's city_id, so
+    the store and address tables need not be read again."""
+    return (
+        staff.select("staff_id", "store_id")
+        .join(
+            dim_store.select(
+                "store_id", "store_sk", "city_id",
+                F.col("effective_from").alias("store_from"),
+                F.col("effective_to").alias("store_to"),
+            ),
+            "store_id",
+        )
+        .join(
+            dim_geography.select(
+                "city_id", "geography_sk",
+                F.col("effective_from").alias("geo_from"),
+                F.col("effective_to").alias("geo_to"),
+            ),
+            "city_id",
+        )
+        .select("staff_id", "store_sk", "store_from", "store_to", "geography_sk", "geo_from", "geo_to")
+    )
+
+
 def fact_candidates(
     payment: DataFrame,
     rental_category: DataFrame,

@@ -104,10 +104,14 @@ class Warehouse(Star):
         source = {"dim_category": "category", "dim_geography": "address", "dim_store": "store"}[name]
         return self.source_rows[source]
 
-    def staff_place_rows(self) -> int:
-        # The dimensions built here hold one version per key, so each staff member matches
-        # at most one store version and one city version.
-        return self.source_rows["staff"]
+    def staff_place(self) -> DataFrame:
+        """Store and city versions per staff member. The store dimension built here comes
+        from the same store and address rows, so its city_id is the store's address city."""
+        places = fact.staff_places_from_versions(
+            self.sources.table("staff"), self.star_dim("dim_store"), self.star_dim("dim_geography")
+        )
+        # One version per key here, so each staff member matches at most one pair.
+        return small(places, self.source_rows["staff"])
 
     @cached_property
     def dim_date(self) -> DataFrame:
