@@ -159,11 +159,11 @@ def source_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def payment_partitions(spark: SparkSession, folder: str) -> DataFrame:
     """Store payments by UTC month and read back March to May 2022 as one table."""
-    wh = Warehouse(spark, folder)
+    payment = _sources(spark, folder).table("payment")
     store = _store(spark, "payment_months")
-    build.store_payment_months(store, Sources(spark, folder).table("payment"))
+    build.store_payment_months(store, payment)
     return build.read_payment_months(store, dt.date(2022, 3, 1), dt.date(2022, 6, 1)).select(
-        *wh.sources.table("payment").columns, "payment_month"
+        *payment.columns, "payment_month"
     )
 
 

@@ -169,7 +169,8 @@ def check_domains(s: Sources) -> DataFrame:
 
 def _orphans(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
     keys = child.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("_k")).count()
-    parents = parent.select(F.col(parent_column).alias("_k")).distinct()
+    # An anti join only asks whether a match exists, so repeated parent keys need no distinct.
+    parents = parent.select(F.col(parent_column).alias("_k"))
     return keys.join(parents, "_k", "left_anti").agg(F.sum("count").alias("v"))
 
 

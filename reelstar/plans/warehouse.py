@@ -4,7 +4,7 @@
 Every dimension comes with a proven upper bound on its rows (the delivered row count of the
 source it is derived from, all counted in one metadata-only job), which decides both how its
 surrogate keys are numbered and whether reports broadcast it. ``StoredWarehouse``
-(``reelstar.sources.tables``) offers the same attributes over tables a build has stored.
+(``reelstar.plans.build``) offers the same attributes over tables a build has stored.
 """
 
 from __future__ import annotations

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
+import shutil
 import tempfile
 from decimal import Decimal
 
@@ -24,9 +26,6 @@ def _split_payments(spark, source: str, parts: int) -> str:
     for i in range(parts):
         ranked.where(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(f"{out}/part{i}")
     # Flatten into one folder of files named in arrival order.
-    import glob
-    import shutil
-
     for i in range(parts):
         (f,) = glob.glob(f"{out}/part{i}/*.parquet")
         shutil.copy(f, f"{out}/payment-{i:03d}.parquet")
@@ -47,8 +46,6 @@ def test_stream_matches_batch_fact_across_restart(spark, sf_small):
     checkpoint = f"{store.root}/_ck"
     # First run sees only two files; the restart resumes from the checkpoint with the rest.
     staged = tempfile.mkdtemp(prefix="reelstar-test-stream-stage-")
-    import shutil
-
     for i in range(2):
         shutil.copy(f"{files}/payment-{i:03d}.parquet", staged)
     _run(spark, star, staged, store, checkpoint)
@@ -77,9 +74,6 @@ def test_late_earlier_row_replaces_and_moves_its_day(spark, sf_small):
     second = (one.payment_id, one.customer_id, one.staff_id, one.rental_id, Decimal(str(one.amount)), one.payment_date)
     spark.createDataFrame([first], schema).coalesce(1).write.parquet(f"{folder}/a")
     spark.createDataFrame([second], schema).coalesce(1).write.parquet(f"{folder}/b")
-    import glob
-    import shutil
-
     staged = tempfile.mkdtemp(prefix="reelstar-test-late-stage-")
     store = TableStore(spark, tempfile.mkdtemp(prefix="reelstar-test-late-store-"))
     shutil.copy(glob.glob(f"{folder}/a/*.parquet")[0], f"{staged}/payment-000.parquet")
