@@ -117,3 +117,15 @@ def test_close_and_open_versions(spark, tmp_path):
         (3, 2, dt.date(2022, 6, 1), OPEN_END, True),
         (4, 3, dt.date(2022, 6, 1), OPEN_END, True),
     ]
+
+
+def test_rewards_rejects_zero_limits_and_picks_month():
+    from reelstar.plans.rentals import rewards_month, rewards_report
+
+    assert rewards_month(dt.date(2022, 6, 15)) == (dt.date(2022, 3, 1), dt.date(2022, 3, 31))
+    assert rewards_month(dt.date(2022, 2, 28)) == (dt.date(2021, 11, 1), dt.date(2021, 11, 30))
+    assert rewards_month(dt.date(2024, 5, 31)) == (dt.date(2024, 2, 1), dt.date(2024, 2, 29))
+    with pytest.raises(ValueError):
+        rewards_report(None, 0, "25.00", dt.date(2022, 6, 15))
+    with pytest.raises(ValueError):
+        rewards_report(None, 5, "0.00", dt.date(2022, 6, 15))
