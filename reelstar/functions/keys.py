@@ -3,9 +3,10 @@
 A key numbered by ``row_number()`` over an unpartitioned window moves the whole table into
 one task. Instead the rows are range-partitioned on the natural key (Spark samples the key
 to pick balanced bounds, so a crowded key range is split across tasks), sorted within each
-range, and given their position inside the range. The ranged rows are checkpointed to the
-shared folder so that positions are fixed and lineage is cut; the per-range row counts,
-one small row per range, give each range its offset. Key = offset + position + 1.
+range, and given their position inside the range. The ranged rows are written once as
+Parquet to the shared checkpoint folder, so positions are fixed and lineage is cut; the
+per-range row counts (read from that one column), one small row per range, give each range
+its offset. Key = offset + position + 1.
 
 The result depends only on the key order: neither the input's split, order nor a rerun
 changes it.
@@ -18,6 +19,8 @@ task over a bounded input, no checkpoint.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,7 +50,6 @@ def dense_keys(
     if rows_bound is not None and rows_bound <= limit:
         order = Window.orderBy(*[F.col(c).asc_nulls_first() for c in order_by])
         return df.withColumn(key_name, (F.row_number().over(order) + F.lit(start - 1)).cast("long"))
-    shared_dir(spark)
     if num_ranges is None:
         num_ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = [F.col(c).asc_nulls_first() for c in order_by]
@@ -58,8 +60,12 @@ def dense_keys(
         # monotonically_increasing_id puts the partition index in the upper 31 bits and the
         # row's position inside the partition in the lower 33 bits.
         .withColumn(_POS, F.monotonically_increasing_id() - F.shiftleft(F.col(_PART).cast("long"), 33))
-        .checkpoint(eager=True)
     )
+    # Written once as Parquet in the shared folder: positions are fixed from here on, lineage
+    # is cut, and the offset pass below reads only the one-int range column.
+    folder = f"{shared_dir(spark).rstrip('/')}/reelstar-dense-keys-{uuid.uuid4().hex}"
+    ranged.write.parquet(folder)
+    ranged = spark.read.parquet(folder)
     # One row per range: bounded by num_ranges, so the running sum and the broadcast are small.
     offsets = (
         ranged.groupBy(_PART)

@@ -8,14 +8,16 @@ from measured shuffle sizes.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
-def broadcast_limit(df: DataFrame) -> int:
-    value = df.sparkSession.conf.get("reelstar.broadcast.maxRows", None)
+def broadcast_limit(source: DataFrame | SparkSession) -> int:
+    """Largest row count broadcast to every task (``reelstar.broadcast.maxRows``)."""
+    spark = source.sparkSession if isinstance(source, DataFrame) else source
+    value = spark.conf.get("reelstar.broadcast.maxRows", None)
     return int(value) if value else DEFAULT_BROADCAST_ROWS
 
 

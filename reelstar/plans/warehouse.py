@@ -13,7 +13,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelstar.operators.joins import small
+from reelstar.operators.joins import broadcast_limit, small
 from reelstar.plans import dimensions, fact
 from reelstar.session import use_utc
 from reelstar.sources.raw import Sources
@@ -97,13 +97,28 @@ class Warehouse(Star):
     def first_payment_date(self):
         return self.payment_range[0]
 
-    def dim_rows(self, name: str) -> int:
+    def source_bound(self, name: str) -> int:
+        """Upper bound on a dimension's rows from its source's delivered row count."""
         if name == "dim_date":
             lo, hi = self.payment_range
             return 0 if lo is None else (hi - lo).days + 1
         source = {"dim_category": "category", "dim_geography": "address", "dim_store": "store"}[name]
         return self.source_rows[source]
 
+    @cached_property
+    def _exact_rows(self) -> dict[str, int]:
+        return {}
+
+    def dim_rows(self, name: str) -> int:
+        """The source bound when it already proves the dimension broadcastable, otherwise the
+        dimension's exact row count (cities, for one, are far fewer than addresses)."""
+        bound = self.source_bound(name)
+        if bound <= broadcast_limit(self.spark):
+            return bound
+        if name not in self._exact_rows:
+            self._exact_rows[name] = getattr(self, name).count()
+        return self._exact_rows[name]
+
     def staff_place(self) -> DataFrame:
         """Store and city versions per staff member. The store dimension built here comes
         from the same store and address rows, so its city_id is the store's address city."""
@@ -120,20 +135,20 @@ class Warehouse(Star):
     @cached_property
     def dim_category(self) -> DataFrame:
         return dimensions.build_dim_category(
-            self.sources.table("category"), self.dim_rows("dim_category")
+            self.sources.table("category"), self.source_bound("dim_category")
         )
 
     @cached_property
     def dim_geography(self) -> DataFrame:
         return dimensions.build_dim_geography(
-            self.sources.table("address"), self.first_payment_date, self.dim_rows("dim_geography")
+            self.sources.table("address"), self.first_payment_date, self.source_bound("dim_geography")
         )
 
     @cached_property
     def dim_store(self) -> DataFrame:
         return dimensions.build_dim_store(
             self.sources.table("store"), self.sources.table("address"), self.first_payment_date,
-            self.dim_rows("dim_store"),
+            self.source_bound("dim_store"),
         )
 
     @cached_property

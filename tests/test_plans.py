@@ -67,3 +67,20 @@ def test_fact_slice_prunes_months(spark, sf_small):
     text = plan_text(build.read_fact_slice(store, dt.date(2022, 3, 1), 5))
     assert "PartitionFilters: [isnotnull(payment_month" in text and "2022-03-01" in text
     assert "EqualTo(category_sk,5)" in text
+
+
+def test_small_broadcast_limit_falls_back_to_exact_counts(spark, sf_small):
+    """With a tiny broadcast limit the address-based bound no longer proves the city
+    dimension small, so its exact row count decides; results are unchanged."""
+    from tests.conftest import normalized
+
+    baseline = normalized(jobs.monthly_country_category(spark, sf_small).collect())
+    spark.conf.set("reelstar.broadcast.maxRows", "25")
+    try:
+        wh = Warehouse(spark, sf_small)
+        assert wh.dim_rows("dim_geography") == wh.dim_geography.count()
+        from reelstar.plans import reports
+
+        assert normalized(reports.monthly_country_category(wh).collect()) == baseline
+    finally:
+        spark.conf.unset("reelstar.broadcast.maxRows")
