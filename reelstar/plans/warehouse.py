@@ -42,10 +42,8 @@ class Star:
             s.table("staff"), s.table("store"), s.table("address"),
             self.star_dim("dim_store"), self.star_dim("dim_geography"),
         )
-        return small(places, self.staff_place_rows())
-
-    def staff_place_rows(self) -> int:
-        return small_count(fact_staff_rows(self))
+        # Versions may overlap in count, so the pairs are counted rather than bounded.
+        return small(places)
 
     def rental_category(self) -> DataFrame:
         s = self.sources
@@ -63,17 +61,6 @@ class Star:
         )
 
 
-def fact_staff_rows(star: Star) -> DataFrame:
-    s = star.sources
-    return fact.staff_places(
-        s.table("staff"), s.table("store"), s.table("address"), star.dim_store, star.dim_geography
-    )
-
-
-def small_count(df: DataFrame) -> int:
-    return df.count()
-
-
 class Warehouse(Star):
     """Dimensions and fact derived from the raw files in ``folder``."""
 
