@@ -13,7 +13,7 @@ from __future__ import annotations
 from decimal import Decimal
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -167,29 +167,50 @@ def check_domains(s: Sources) -> DataFrame:
     )
 
 
-def _orphans(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
-    keys = child.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("_k")).count()
-    # An anti join only asks whether a match exists, so repeated parent keys need no distinct.
-    parents = parent.select(F.col(parent_column).alias("_k"))
-    return keys.join(parents, "_k", "left_anti").agg(F.sum("count").alias("v"))
+def _key(df: DataFrame, col: str) -> Column:
+    """A reference key of ``df`` as bigint; dates become days since 1970-01-01."""
+    if isinstance(df.schema[col].dataType, T.DateType):
+        return F.unix_date(F.col(col)).cast("long")
+    return F.col(col).cast("long")
+
+
+def reference_orphans(spark: SparkSession, refs: list[tuple[str, DataFrame, str, DataFrame, str]]) -> DataFrame:
+    """Orphan counts of many references at once: ``refs`` holds (check name, child,
+    column, parent, parent column).
+
+    Each child table is scanned once for all of its references (its key columns exploded into
+    (reference, key) pairs); one aggregate with a map-side partial step counts rows per pair;
+    one anti join against the parents' keys, tagged by reference, keeps the orphans.
+    """
+    by_child: dict[int, tuple[DataFrame, list[tuple[str, str]]]] = {}
+    for name, child, column, _, _ in refs:
+        by_child.setdefault(id(child), (child, []))[1].append((name, column))
+    pairs = [
+        child.select(
+            F.explode(F.array(*[F.struct(F.lit(n).alias("_ref"), _key(child, c).alias("_k")) for n, c in cols])).alias("p")
+        ).select("p._ref", "p._k")
+        for child, cols in by_child.values()
+    ]
+    counts = _union(pairs).where(F.col("_k").isNotNull()).groupBy("_ref", "_k").count()
+    parents = _union(
+        [parent.select(F.lit(name).alias("_ref"), _key(parent, pcol).alias("_k")) for name, _, _, parent, pcol in refs]
+    )
+    missing = counts.join(parents, ["_ref", "_k"], "left_anti").groupBy("_ref").agg(F.sum("count").alias("v"))
+    names = spark.createDataFrame([(name,) for name, *_ in refs], "_ref string")
+    return names.join(missing, "_ref", "left").select(
+        F.col("_ref").alias("check"), F.coalesce(F.col("v"), F.lit(0)).cast("long").alias("violations")
+    ).withColumn("passed", F.col("violations") == 0)
 
 
 def check_foreign_keys(star: Star) -> DataFrame:
     """Child rows whose non-null reference finds no parent, over the sources and the fact."""
     s = star.sources
-    parts = [
-        _result(f"{c}.{col}->{p}.{pcol}", _orphans(s.raw(c), col, s.raw(p), pcol))
-        for c, col, p, pcol in REFERENCES
-    ]
+    refs = [(f"{c}.{col}->{p}.{pcol}", s.raw(c), col, s.raw(p), pcol) for c, col, p, pcol in REFERENCES]
+    fact = star.fact
     for key, dim in (("date_id", "dim_date"), ("category_sk", "dim_category"),
                      ("store_sk", "dim_store"), ("geography_sk", "dim_geography")):
-        parts.append(
-            _result(
-                f"fact_revenue.{key}->{dim}.{key}",
-                _orphans(star.fact, key, star.star_dim(dim), key),
-            )
-        )
-    return _union(parts)
+        refs.append((f"fact_revenue.{key}->{dim}.{key}", fact, key, getattr(star, dim), key))
+    return reference_orphans(star.spark, refs)
 
 
 def table_counts(star: Star) -> DataFrame:

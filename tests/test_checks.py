@@ -111,6 +111,11 @@ def test_domains_case_and_space_matter(spark):
 
 
 def test_orphans_count_child_rows_not_keys(spark):
-    child = spark.createDataFrame([(1,), (1,), (2,), (None,)], "k long")
-    parent = spark.createDataFrame([(2,), (2,)], "k long")
-    assert _one(quality._orphans(child, "k", parent, "k")).v == 2
+    child = spark.createDataFrame(
+        [(1, D1), (1, D1), (2, dt.date(2022, 1, 2)), (None, None)], "k long, d date"
+    )
+    parent = spark.createDataFrame([(2, D1), (2, D1)], "k long, d date")
+    refs = [("child.k->parent.k", child, "k", parent, "k"), ("child.d->parent.d", child, "d", parent, "d"),
+            ("parent.k->child.k", parent, "k", child, "k")]
+    got = {r.check: (r.violations, r.passed) for r in quality.reference_orphans(spark, refs).collect()}
+    assert got == {"child.k->parent.k": (2, False), "child.d->parent.d": (1, False), "parent.k->child.k": (0, True)}
