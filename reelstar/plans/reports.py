@@ -261,7 +261,10 @@ def top_stores(star: Star) -> DataFrame:
     place = star.star_dim("dim_store").where("is_current").select(
         "store_id", "manager_staff_id", "city", "country"
     )
-    ranked = dense_keys(per_store, ["_neg_revenue", "store_id"], "store_rank")
+    # One row per store: at most as many rows as the store dimension holds.
+    ranked = dense_keys(
+        per_store, ["_neg_revenue", "store_id"], "store_rank", rows_bound=star.dim_rows("dim_store")
+    )
     return (
         ranked.join(place, "store_id", "left")
         .select("store_rank", "store_id", "manager_staff_id", "city", "country",
