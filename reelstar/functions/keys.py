@@ -32,6 +32,11 @@ _PART = "_range_part"
 _POS = "_range_pos"
 
 
+def single_task_rows(spark) -> int:
+    """Largest proven row count handled in one task (``reelstar.denseKeys.singleTaskMaxRows``)."""
+    return int(spark.conf.get("reelstar.denseKeys.singleTaskMaxRows", str(DEFAULT_SINGLE_TASK_ROWS)))
+
+
 def dense_keys(
     df: DataFrame,
     order_by: list[str] | tuple[str, ...],
@@ -46,8 +51,7 @@ def dense_keys(
     ``rows_bound`` is an optional proven upper bound on the number of rows.
     """
     spark = df.sparkSession
-    limit = int(spark.conf.get("reelstar.denseKeys.singleTaskMaxRows", str(DEFAULT_SINGLE_TASK_ROWS)))
-    if rows_bound is not None and rows_bound <= limit:
+    if rows_bound is not None and rows_bound <= single_task_rows(spark):
         order = Window.orderBy(*[F.col(c).asc_nulls_first() for c in order_by])
         return df.withColumn(key_name, (F.row_number().over(order) + F.lit(start - 1)).cast("long"))
     if num_ranges is None:

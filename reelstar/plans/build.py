@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelstar.functions.keys import single_task_rows
 from reelstar.plans import catalog, fact, reports
 from reelstar.plans.quality import quality_gate
 from reelstar.plans.warehouse import DIMENSIONS, Star, Warehouse
@@ -134,8 +135,14 @@ def read_fact_slice(store: TableStore, month: dt.date, category_sk: int) -> Data
 
 
 def store_dimensions(store: TableStore, built: Warehouse) -> None:
+    """Replace the four dimensions together. A dimension whose row bound fits one task is
+    written as one file rather than one small file per shuffle partition."""
+    limit = single_task_rows(built.spark)
+    tables = {}
     for name in DIMENSIONS:
-        store.replace(name, getattr(built, name).select(*SCHEMAS[name].fieldNames()))
+        df = getattr(built, name).select(*SCHEMAS[name].fieldNames())
+        tables[name] = df.coalesce(1) if built.dim_rows(name) <= limit else df
+    store.replace_many(tables)
 
 
 def build_warehouse(spark: SparkSession, folder: str, store: TableStore, publish: bool = True) -> StoredWarehouse:

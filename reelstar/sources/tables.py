@@ -60,7 +60,12 @@ class TableStore:
         return self._log
 
     def _commit(self, table: str, version: str, segment: str, path: str, kind: str) -> None:
-        record = [(table, version, segment, path, kind, time.time_ns())]
+        self._commit_records([(table, version, segment, path, kind)])
+
+    def _commit_records(self, records: list[tuple[str, str, str, str, str]]) -> None:
+        """Append commit records as one file: they become visible together."""
+        now = time.time_ns()
+        record = [(*r, now) for r in records]
         (
             self.spark.createDataFrame(record, COMMIT_SCHEMA)
             .coalesce(1)
@@ -99,6 +104,18 @@ class TableStore:
         self._commit(table, version, segment, path, "replace")
         return path
 
+    def replace_many(self, tables: dict[str, DataFrame]) -> None:
+        """Replace several tables at once: all are written first, then one commit record file
+        makes every new version current together, so readers never see a mix of old and new
+        tables from one load."""
+        records = []
+        for table, df in tables.items():
+            version = _stamp()
+            path = f"{self.root}/{table}/v-{version}/s-0"
+            self._write(df, path, ())
+            records.append((table, version, "0", path, "replace"))
+        self._commit_records(records)
+
     def append(
         self,
         table: str,
