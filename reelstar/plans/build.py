@@ -1,10 +1,10 @@
 """Building, storing and publishing the warehouse.
 
 ``build_warehouse`` is the nightly job: it writes the four dimensions, then the fact derived
-from the dimensions *as stored* (so surrogate keys in the fact are exactly those readers
-see), runs the load-time checks on the stored tables, and only when they pass publishes the
-report views. Every write is an atomic replace in a ``TableStore``, so a rerun, or a rerun
-after a stop, leaves one consistent set of tables and no duplicated rows.
+from the dimensions *as written* (so surrogate keys in the fact are exactly those readers
+see), makes all five current with one commit, runs the load-time checks on the stored
+tables, and only when they pass publishes the report views. A rerun, or a rerun after a
+stop, leaves one consistent set of tables and no duplicated rows.
 """
 
 from __future__ import annotations
@@ -50,13 +50,19 @@ FACT_STORED_SCHEMA = T.StructType(FACT_REVENUE.fields + [T.StructField(FACT_MONT
 class StoredWarehouse(Star):
     """The warehouse as stored by ``build_warehouse``, with the raw sources beside it."""
 
-    def __init__(self, spark: SparkSession, folder: str, store: TableStore):
+    def __init__(
+        self, spark: SparkSession, folder: str, store: TableStore, staged: dict[str, str] | None = None
+    ):
         use_utc(spark)
         self.spark = spark
         self.sources = Sources(spark, folder)
         self.store = store
+        self.staged = staged or {}
 
     def _read(self, name: str) -> DataFrame:
+        """The committed table, or the staged version of it while a build is in progress."""
+        if name in self.staged:
+            return self.store.read_path(self.staged[name], SCHEMAS[name])
         return self.store.read(name, SCHEMAS[name])
 
     @cached_property
@@ -134,15 +140,20 @@ def read_fact_slice(store: TableStore, month: dt.date, category_sk: int) -> Data
     )
 
 
-def store_dimensions(store: TableStore, built: Warehouse) -> None:
-    """Replace the four dimensions together. A dimension whose row bound fits one task is
-    written as one file rather than one small file per shuffle partition."""
+def dimension_tables(built: Warehouse) -> dict[str, DataFrame]:
+    """The four dimensions as stored. A dimension whose row bound fits one task is written
+    as one file rather than one small file per shuffle partition."""
     limit = single_task_rows(built.spark)
     tables = {}
     for name in DIMENSIONS:
         df = getattr(built, name).select(*SCHEMAS[name].fieldNames())
         tables[name] = df.coalesce(1) if built.dim_rows(name) <= limit else df
-    store.replace_many(tables)
+    return tables
+
+
+def store_dimensions(store: TableStore, built: Warehouse) -> None:
+    """Replace the four dimensions together."""
+    store.replace_many(dimension_tables(built))
 
 
 def build_warehouse(spark: SparkSession, folder: str, store: TableStore, publish: bool = True) -> StoredWarehouse:
@@ -151,9 +162,14 @@ def build_warehouse(spark: SparkSession, folder: str, store: TableStore, publish
     Raises ``QualityGateError`` naming the failed checks, after all five tables are written
     and before any view is published.
     """
-    store_dimensions(store, Warehouse(spark, folder))
-    stored = StoredWarehouse(spark, folder, store)
-    store_fact(store, fact.number_fact(fact.resolve_fact(stored.candidates())))
+    staged = [store.stage(name, df) for name, df in dimension_tables(Warehouse(spark, folder)).items()]
+    # The fact is resolved against the dimensions exactly as written.
+    pending = StoredWarehouse(spark, folder, store, {name: path for name, _, path in staged})
+    numbered = fact.number_fact(fact.resolve_fact(pending.candidates()))
+    staged.append(store.stage(FACT_TABLE, laid_out_fact(numbered), partition_by=(FACT_MONTH,)))
+    # One commit record makes all five tables current together: a build that stops before
+    # this line leaves the previous tables in place, never a mix.
+    store.commit_staged(staged)
     stored = StoredWarehouse(spark, folder, store)
     quality_gate(stored)
     if publish:

@@ -104,17 +104,32 @@ class TableStore:
         self._commit(table, version, segment, path, "replace")
         return path
 
+    def stage(self, table: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> tuple[str, str, str]:
+        """Write ``df`` as a new, not yet visible version of ``table``.
+
+        Returns (table, version, path); ``commit_staged`` makes staged versions current and
+        ``read_path`` reads one before that.
+        """
+        version = _stamp()
+        path = f"{self.root}/{table}/v-{version}/s-0"
+        self._write(df, path, partition_by)
+        return table, version, path
+
+    def commit_staged(self, staged: list[tuple[str, str, str]]) -> None:
+        """Make staged versions current together: one commit record file for all of them."""
+        self._commit_records([(table, version, "0", path, "replace") for table, version, path in staged])
+
+    def read_path(self, path: str, schema: T.StructType | None = None) -> DataFrame:
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.parquet(path)
+
     def replace_many(self, tables: dict[str, DataFrame]) -> None:
         """Replace several tables at once: all are written first, then one commit record file
         makes every new version current together, so readers never see a mix of old and new
         tables from one load."""
-        records = []
-        for table, df in tables.items():
-            version = _stamp()
-            path = f"{self.root}/{table}/v-{version}/s-0"
-            self._write(df, path, ())
-            records.append((table, version, "0", path, "replace"))
-        self._commit_records(records)
+        self.commit_staged([self.stage(table, df) for table, df in tables.items()])
 
     def append(
         self,
