@@ -69,7 +69,7 @@ def dense_keys(
     # is cut, and the offset pass below reads only the one-int range column.
     folder = f"{shared_dir(spark).rstrip('/')}/reelstar-dense-keys-{uuid.uuid4().hex}"
     ranged.write.parquet(folder)
-    ranged = spark.read.parquet(folder)
+    ranged = spark.read.schema(ranged.schema).parquet(folder)
     # One row per range: bounded by num_ranges, so the running sum and the broadcast are small.
     offsets = (
         ranged.groupBy(_PART)

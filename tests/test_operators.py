@@ -129,3 +129,9 @@ def test_rewards_rejects_zero_limits_and_picks_month():
         rewards_report(None, 0, "25.00", dt.date(2022, 6, 15))
     with pytest.raises(ValueError):
         rewards_report(None, 5, "0.00", dt.date(2022, 6, 15))
+
+
+def test_dense_keys_on_empty_input(spark):
+    empty = spark.createDataFrame([], "id long, v string")
+    assert dense_keys(empty, ["id"], "sk", num_ranges=3).count() == 0
+    assert dense_keys(empty, ["id"], "sk", rows_bound=0).count() == 0
