@@ -35,3 +35,16 @@ def test_empty_payments_fail_the_right_checks(spark, no_payments):
     assert nulls["dim_store.effective_from"] == len(starts)
     recon = jobs.check_reconciliation(spark, no_payments).first()
     assert recon.passed and recon.payment_total == 0 and recon.fact_total == 0
+
+
+def test_wrong_column_type_is_an_error(spark, sf_small):
+    from pyspark.sql import functions as F
+
+    from reelstar.sources.raw import scan_payment
+
+    folder = tempfile.mkdtemp(prefix="reelstar-test-badtype-")
+    bad = spark.read.parquet(f"{sf_small}/payment.parquet").withColumn("amount", F.col("amount").cast("string"))
+    bad.write.parquet(f"{folder}/payment.parquet")
+    with pytest.raises(Exception) as err:
+        scan_payment(spark, folder).collect()
+    assert "amount" in str(err.value) or "Parquet column" in str(err.value) or "convert" in str(err.value).lower()
