@@ -42,7 +42,8 @@ class Star:
             s.table("staff"), s.table("store"), s.table("address"),
             self.star_dim("dim_store"), self.star_dim("dim_geography"),
         )
-        # Versions may overlap in count, so the pairs are counted rather than bounded.
+        # With several versions per key a staff member can match several (store, city)
+        # pairs, so the pairs are counted rather than bounded by the staff count.
         return small(places)
 
     def rental_category(self) -> DataFrame:
