@@ -18,12 +18,14 @@ batch id, so a replayed batch after a restart writes nothing twice):
   moves its amount to its new day instead of counting twice.
 
 Restarting from the checkpoint resumes after the last committed batch. On a large cluster,
-use the RocksDB state store provider so the per-payment state lives on disk.
+use the RocksDB state store provider so the per-payment state lives on disk. The stored
+change rows are partitioned by a hash bucket of the payment id, so finding the replaced rows
+of a micro-batch reads only the buckets its payment ids fall in.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -36,9 +38,13 @@ from reelstar.sources.tables import TableStore
 STREAM_FACT = "fact_revenue_stream"
 STREAM_DAILY = "daily_revenue_stream"
 BATCH = "batch_id"
+BUCKET = "bucket"
+DEFAULT_BUCKETS = 16
 
+_FACT_COLUMNS = [f.name for f in FACT_REVENUE.fields if f.name != "revenue_id"]
 _FACT_ROWS = T.StructType(
-    [f for f in FACT_REVENUE.fields if f.name != "revenue_id"] + [T.StructField(BATCH, T.LongType())]
+    [f for f in FACT_REVENUE.fields if f.name != "revenue_id"]
+    + [T.StructField(BATCH, T.LongType()), T.StructField(BUCKET, T.IntegerType())]
 )
 _DAILY_DELTAS = T.StructType(
     [
@@ -67,8 +73,18 @@ def fact_changes(payments: DataFrame, star: Star) -> DataFrame:
     return fact.resolve_fact(star.candidates(payments))
 
 
+def buckets(spark: SparkSession) -> int:
+    """Number of payment-id buckets the stored stream fact is partitioned by."""
+    return int(spark.conf.get("reelstar.stream.buckets", str(DEFAULT_BUCKETS)))
+
+
+def bucket_of(payment_id: Column, n: int) -> Column:
+    return F.pmod(F.xxhash64(payment_id), F.lit(n)).cast("int")
+
+
 def stream_fact_rows(store: TableStore) -> DataFrame:
-    """Every stored change row, with its batch id (one segment per micro-batch)."""
+    """Every stored change row, with its batch id (one segment per micro-batch), partitioned
+    by payment-id bucket so a lookup of some payment ids reads only their buckets."""
     return store.read(STREAM_FACT, _FACT_ROWS)
 
 
@@ -123,7 +139,9 @@ def compact(spark: SparkSession, store: TableStore) -> None:
     top = rows.agg(F.max(BATCH).alias("m")).first()["m"]
     if top is None:
         return
-    latest = rows.groupBy("payment_id").agg(F.max_by(F.struct(*_FACT_ROWS.fieldNames()), BATCH).alias("r"))
+    latest = rows.groupBy("payment_id").agg(
+        F.max_by(F.struct(*[c for c in _FACT_ROWS.fieldNames() if c != "payment_id"]), BATCH).alias("r")
+    ).select("payment_id", "r.*")
     daily = (
         store.read(STREAM_DAILY, _DAILY_DELTAS)
         .groupBy("date_id")
@@ -131,8 +149,8 @@ def compact(spark: SparkSession, store: TableStore) -> None:
         .withColumn(BATCH, F.lit(top).cast("long"))
     )
     mark = f"through-{top:012d}"
-    for table, df in ((STREAM_FACT, latest.select("r.*")), (STREAM_DAILY, daily)):
-        store.replace(table, df, segment=mark)
+    store.replace(STREAM_FACT, latest.repartition(BUCKET), partition_by=(BUCKET,), segment=mark)
+    store.replace(STREAM_DAILY, daily, segment=mark)
 
 
 class FactStreamSink:
@@ -146,11 +164,24 @@ class FactStreamSink:
         segment = f"batch-{batch_id:012d}"
         if batch_id <= _compacted_through(store, STREAM_FACT):
             return
-        rows = changes.select(*[c for c in _FACT_ROWS.fieldNames() if c != BATCH]).withColumn(
-            BATCH, F.lit(batch_id).cast("long")
-        )
+        n = buckets(changes.sparkSession)
+        # The batch is read several times below; keep it rather than recompute the stateful
+        # aggregate that produced it.
+        rows = changes.select(*_FACT_COLUMNS).withColumns(
+            {BATCH: F.lit(batch_id).cast("long"), BUCKET: bucket_of(F.col("payment_id"), n)}
+        ).persist()
+        try:
+            self._store_batch(store, rows, batch_id, segment)
+        finally:
+            rows.unpersist()
+
+    def _store_batch(self, store: TableStore, rows: DataFrame, batch_id: int, segment: str) -> None:
         if not store.has_segment(STREAM_DAILY, segment):
-            earlier = stream_fact_rows(store).where(F.col(BATCH) < batch_id)
+            # At most ``buckets`` values reach the driver; only those partitions are read.
+            touched = [r[BUCKET] for r in rows.select(BUCKET).distinct().collect()]
+            earlier = stream_fact_rows(store).where(
+                F.col(BUCKET).isin(touched) & (F.col(BATCH) < batch_id)
+            )
             before = (
                 earlier.join(rows.select("payment_id"), "payment_id", "left_semi")
                 .groupBy("payment_id")
@@ -174,14 +205,16 @@ class FactStreamSink:
                 .withColumn(BATCH, F.lit(batch_id).cast("long"))
             )
             store.append(STREAM_DAILY, deltas, segment=segment)
-        store.append(STREAM_FACT, rows, segment=segment)
+        # One task per bucket writes it, so a batch adds one file per bucket it touches.
+        store.append(STREAM_FACT, rows.repartition(BUCKET), partition_by=(BUCKET,), segment=segment)
 
 
 def ensure_tables(spark: SparkSession, store: TableStore) -> None:
     """Create the empty stream tables on first use."""
-    for name, schema in ((STREAM_FACT, _FACT_ROWS), (STREAM_DAILY, _DAILY_DELTAS)):
-        if not store.exists(name):
-            store.replace(name, spark.createDataFrame([], schema))
+    if not store.exists(STREAM_FACT):
+        store.replace(STREAM_FACT, spark.createDataFrame([], _FACT_ROWS), partition_by=(BUCKET,))
+    if not store.exists(STREAM_DAILY):
+        store.replace(STREAM_DAILY, spark.createDataFrame([], _DAILY_DELTAS))
 
 
 def start_fact_stream(

@@ -100,6 +100,6 @@ def test_compaction_keeps_results_and_blocks_replays(spark, sf_small):
     assert normalized(fact_stream.read_stream_fact(fresh).collect()) == before_fact
     assert normalized(fact_stream.read_daily_totals(fresh).collect()) == before_daily
     # A replay of an already compacted batch changes nothing.
-    replay = spark.createDataFrame([], fact_stream._FACT_ROWS).drop(fact_stream.BATCH)
+    replay = spark.createDataFrame([], fact_stream._FACT_ROWS).drop(fact_stream.BATCH, fact_stream.BUCKET)
     fact_stream.FactStreamSink(fresh)(replay, 0)
     assert normalized(fact_stream.read_daily_totals(TableStore(spark, store.root)).collect()) == before_daily
