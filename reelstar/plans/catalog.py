@@ -104,16 +104,25 @@ def nicer_but_slower_film_list(s: Sources) -> DataFrame:
     return _film_rows(s, F.concat(capitalize_first("first_name"), capitalize_first("last_name")))
 
 
-def paid_copies(s: Sources) -> DataFrame:
-    """Payment amounts per rented copy: payments (one per source key) joined to their rental."""
+def paid_rentals(s: Sources) -> DataFrame:
+    """Payments joined to their rental, one row per payment source key.
+
+    Replayed copies agree on every column, rental_id included, so they are dropped after the
+    join on rental_id: the join's shuffle already places copies together, and no separate
+    shuffle of the payment table on its source key is needed.
+    """
     return (
-        s.table("payment").select("rental_id", "amount")
+        s.raw("payment").select("payment_id", "payment_date", "rental_id", "amount")
         .join(s.table("rental").select("rental_id", "inventory_id"), "rental_id")
-        .groupBy("inventory_id")
-        .agg(F.sum("amount").alias("amount"))
+        .dropDuplicates(["rental_id", "payment_id", "payment_date"])
     )
 
 
+def paid_copies(s: Sources) -> DataFrame:
+    """Payment amounts per rented copy: payments (one per source key) joined to their rental."""
+    return paid_rentals(s).groupBy("inventory_id").agg(F.sum("amount").alias("amount"))
+
+
 def sales_by_film_category(s: Sources) -> DataFrame:
     """Payment totals per category name; a payment counts in full for every category of its film."""
     per_film = (
@@ -181,8 +190,7 @@ def revenue_by_film(s: Sources) -> DataFrame:
     """
     per_copy_rentals = s.table("rental").groupBy("inventory_id").agg(F.count(F.lit(1)).alias("rentals"))
     per_copy_paid = (
-        s.table("payment").select("rental_id", "amount")
-        .join(s.table("rental").select("rental_id", "inventory_id"), "rental_id")
+        paid_rentals(s)
         .groupBy("inventory_id")
         .agg(F.count(F.lit(1)).alias("payments"), F.sum("amount").alias("amount"))
     )
