@@ -54,11 +54,13 @@ def dense_keys(
     if rows_bound is not None and rows_bound <= single_task_rows(spark):
         order = Window.orderBy(*[F.col(c).asc_nulls_first() for c in order_by])
         return df.withColumn(key_name, (F.row_number().over(order) + F.lit(start - 1)).cast("long"))
-    if num_ranges is None:
-        num_ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = [F.col(c).asc_nulls_first() for c in order_by]
+    # Without an explicit count the range exchange has shuffle.partitions ranges, and adaptive
+    # execution may merge neighbouring small ones; merged ranges stay in key order, so the
+    # partition index still orders the ranges.
+    spread = df.repartitionByRange(*order_cols) if num_ranges is None else df.repartitionByRange(num_ranges, *order_cols)
     ranged = (
-        df.repartitionByRange(num_ranges, *order_cols)
+        spread
         .sortWithinPartitions(*order_cols)
         .withColumn(_PART, F.spark_partition_id())
         # monotonically_increasing_id puts the partition index in the upper 31 bits and the
@@ -70,7 +72,8 @@ def dense_keys(
     folder = f"{shared_dir(spark).rstrip('/')}/reelstar-dense-keys-{uuid.uuid4().hex}"
     ranged.write.parquet(folder)
     ranged = spark.read.schema(ranged.schema).parquet(folder)
-    # One row per range: bounded by num_ranges, so the running sum and the broadcast are small.
+    # One row per range: bounded by the number of ranges, so the running sum and the
+    # broadcast are small.
     offsets = (
         ranged.groupBy(_PART)
         .agg(F.count(F.lit(1)).alias("_n"))

@@ -110,14 +110,12 @@ def laid_out_fact(fact_revenue: DataFrame, num_ranges: int | None = None) -> Dat
     category can be split. Each task then writes sorted files for (mostly) one month, which
     keeps Parquet min/max statistics on ``date_id`` and ``category_sk`` tight for slice reads.
     """
-    spark = fact_revenue.sparkSession
-    n = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [FACT_MONTH, "date_id", "category_sk", "payment_id"]
-    return (
-        with_month(fact_revenue, "date_id", FACT_MONTH)
-        .repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
-    )
+    dated = with_month(fact_revenue, "date_id", FACT_MONTH)
+    # Without an explicit count adaptive execution may merge small neighbouring ranges, so
+    # small loads do not write one tiny file per shuffle partition.
+    spread = dated.repartitionByRange(*order) if num_ranges is None else dated.repartitionByRange(num_ranges, *order)
+    return spread.sortWithinPartitions(*order)
 
 
 def store_fact(store: TableStore, fact_revenue: DataFrame) -> None:

@@ -135,3 +135,16 @@ def test_dense_keys_on_empty_input(spark):
     empty = spark.createDataFrame([], "id long, v string")
     assert dense_keys(empty, ["id"], "sk", num_ranges=3).count() == 0
     assert dense_keys(empty, ["id"], "sk", rows_bound=0).count() == 0
+
+
+def test_dense_keys_with_merged_ranges_match_brute_force(spark):
+    """With many shuffle partitions adaptive execution merges small ranges; keys stay exact."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        ids = list(range(1000, 0, -7)) + [5000, 2, 3]
+        df = spark.createDataFrame([(i,) for i in ids], "id long").repartition(6)
+        got = {r.id: r.sk for r in dense_keys(df, ["id"], "sk").collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert got == {i: n + 1 for n, i in enumerate(sorted(ids))}
