@@ -17,8 +17,10 @@ batch id, so a replayed batch after a restart writes nothing twice):
   subtracted from its old day. Daily totals are the sums of the deltas, so a replaced row
   moves its amount to its new day instead of counting twice.
 
-Restarting from the checkpoint resumes after the last committed batch. On a large cluster,
-use the RocksDB state store provider so the per-payment state lives on disk. The stored
+Restarting from the checkpoint resumes after the last committed batch. The state is split
+into ``spark.sql.shuffle.partitions`` parts when the stream first starts, and that number is
+fixed by the checkpoint from then on, so set it for the expected number of payment ids. On a
+large cluster, use the RocksDB state store provider so the per-payment state lives on disk. The stored
 change rows are partitioned by a hash bucket of the payment id, so finding the replaced rows
 of a micro-batch reads only the buckets its payment ids fall in.
 """
