@@ -148,3 +148,41 @@ def test_dense_keys_with_merged_ranges_match_brute_force(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert got == {i: n + 1 for n, i in enumerate(sorted(ids))}
+
+
+def test_fact_resolves_store_versions_at_the_payment_date(spark, sf_small):
+    """After a change merge the store dimension holds two versions of changed stores; each
+    payment takes the version valid on its date, and no payment is lost or doubled."""
+    from reelstar.functions.hashing import record_hash as digest
+    from reelstar.plans import fact
+    from reelstar.plans.dimensions import store_places
+    from reelstar.plans.warehouse import Star, Warehouse
+
+    wh = Warehouse(spark, sf_small)
+    s = wh.sources
+    change = dt.date(2022, 4, 1)
+    new_manager = s.table("staff").groupBy("store_id").agg(F.max("staff_id").alias("manager_staff_id"))
+    snapshot = store_places(s.table("store").drop("manager_staff_id").join(new_manager, "store_id"), s.table("address"))
+    snapshot = snapshot.withColumn("record_hash", digest("manager_staff_id", "address_id", "city", "country"))
+    merged = close_and_open(wh.dim_store, snapshot, "store_id", change, "store_sk").cache()
+    assert merged.where("NOT is_current").count() > 0
+
+    class Versioned(Star):
+        spark = wh.spark
+        sources = wh.sources
+        dim_date = wh.dim_date
+        dim_category = wh.dim_category
+        dim_geography = wh.dim_geography
+        dim_store = merged
+
+        def dim_rows(self, name):
+            return getattr(self, name).count()
+
+    versioned = fact.resolve_fact(Versioned().candidates())
+    checked = versioned.join(merged.select("store_sk", "effective_from", "effective_to"), "store_sk")
+    assert checked.where(~F.col("date_id").between(F.col("effective_from"), F.col("effective_to"))).count() == 0
+    assert versioned.count() == wh.fact.count()
+    total = lambda df: df.agg(F.sum("revenue_amount")).first()[0]
+    assert total(versioned) == total(wh.fact)
+    late = checked.where(F.col("date_id") >= F.lit(change)).select("store_sk").distinct()
+    assert late.join(merged.where("NOT is_current"), "store_sk").count() == 0
