@@ -395,3 +395,7 @@ def revenue_by_film(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_returns(spark: SparkSession, folder: str) -> DataFrame:
     return rentals.late_returns(_sources(spark, folder))
+
+
+def store_month_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.store_month_summary(Warehouse(spark, folder))

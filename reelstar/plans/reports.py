@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstar.functions.keys import dense_keys
+from reelstar.plans.catalog import paid_rentals
 from reelstar.plans.warehouse import Star
 
 
@@ -271,3 +272,45 @@ def top_stores(star: Star) -> DataFrame:
                 "total_revenue", "fact_rows")
         .orderBy("store_rank")
     )
+
+
+def store_month_summary(star: Star) -> DataFrame:
+    """Per store and UTC month with any activity: fact revenue taken by the store's staff,
+    payments for rentals of the store's own copies, rentals of its copies started that month
+    and the distinct renters behind them. Missing measures are zero.
+
+    Each measure is aggregated on its own (partial steps first, so the walk-in account's
+    many rentals cost one row per task) and the per-(store, month) results are joined.
+    """
+    s = star.sources
+    staff_side = (
+        _fact_with(star, "dim_store")
+        .groupBy("store_id", F.trunc("date_id", "month").alias("month"))
+        .agg(F.sum("revenue_amount").alias("staff_revenue"))
+    )
+    copy_store = s.table("inventory").select("inventory_id", "store_id")
+    copy_side = (
+        paid_rentals(s)
+        .join(copy_store, "inventory_id")
+        .groupBy("store_id", F.trunc(F.to_date("payment_date"), "month").alias("month"))
+        .agg(F.sum("amount").alias("copy_revenue"))
+    )
+    rental_side = (
+        s.table("rental").select("inventory_id", "customer_id", F.trunc(F.to_date("rental_date"), "month").alias("month"))
+        .join(copy_store, "inventory_id")
+        .groupBy("store_id", "month")
+        .agg(F.count(F.lit(1)).alias("rentals"), F.countDistinct("customer_id").alias("renters"))
+    )
+    zero = F.lit(0).cast("decimal(20,2)")
+    return (
+        staff_side.join(copy_side, ["store_id", "month"], "full")
+        .join(rental_side, ["store_id", "month"], "full")
+        .select(
+            "store_id", "month",
+            F.coalesce("staff_revenue", zero).cast("decimal(20,2)").alias("staff_revenue"),
+            F.coalesce("copy_revenue", zero).cast("decimal(20,2)").alias("copy_revenue"),
+            F.coalesce("rentals", F.lit(0)).cast("long").alias("rentals"),
+            F.coalesce("renters", F.lit(0)).cast("long").alias("renters"),
+        )
+        .orderBy("store_id", "month")
+    )
