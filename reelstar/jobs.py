@@ -399,3 +399,12 @@ def late_returns(spark: SparkSession, folder: str) -> DataFrame:
 
 def store_month_summary(spark: SparkSession, folder: str) -> DataFrame:
     return reports.store_month_summary(Warehouse(spark, folder))
+
+
+# Lifetime figures are taken at the end of the export window (2022-08-01 00:00 UTC).
+LIFETIME_AT = (2022, 8, 1)
+
+
+def customer_lifetime(spark: SparkSession, folder: str) -> DataFrame:
+    at = dt.datetime(*LIFETIME_AT, tzinfo=dt.timezone.utc)
+    return rentals.customer_lifetime(_sources(spark, folder), at)
