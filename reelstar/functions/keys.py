@@ -58,7 +58,10 @@ def dense_keys(
     # Without an explicit count the range exchange has shuffle.partitions ranges, and adaptive
     # execution may merge neighbouring small ones; merged ranges stay in key order, so the
     # partition index still orders the ranges.
-    spread = df.repartitionByRange(*order_cols) if num_ranges is None else df.repartitionByRange(num_ranges, *order_cols)
+    if num_ranges is None:
+        spread = df.repartitionByRange(*order_cols)
+    else:
+        spread = df.repartitionByRange(num_ranges, *order_cols)
     ranged = (
         spread
         .sortWithinPartitions(*order_cols)

@@ -174,7 +174,8 @@ def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 def rental_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh the stored copy of sales by film category and read it back."""
-    return build.refresh(_store(spark, "snapshots"), "rental_by_category", catalog.sales_by_film_category(Sources(spark, folder)))
+    sales = catalog.sales_by_film_category(_sources(spark, folder))
+    return build.refresh(_store(spark, "snapshots"), "rental_by_category", sales)
 
 
 def fact_layout(spark: SparkSession, folder: str) -> DataFrame:

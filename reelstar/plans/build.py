@@ -114,7 +114,10 @@ def laid_out_fact(fact_revenue: DataFrame, num_ranges: int | None = None) -> Dat
     dated = with_month(fact_revenue, "date_id", FACT_MONTH)
     # Without an explicit count adaptive execution may merge small neighbouring ranges, so
     # small loads do not write one tiny file per shuffle partition.
-    spread = dated.repartitionByRange(*order) if num_ranges is None else dated.repartitionByRange(num_ranges, *order)
+    if num_ranges is None:
+        spread = dated.repartitionByRange(*order)
+    else:
+        spread = dated.repartitionByRange(num_ranges, *order)
     return spread.sortWithinPartitions(*order)
 
 
@@ -154,7 +157,9 @@ def store_dimensions(store: TableStore, built: Warehouse) -> None:
     store.replace_many(dimension_tables(built))
 
 
-def build_warehouse(spark: SparkSession, folder: str, store: TableStore, publish: bool = True) -> StoredWarehouse:
+def build_warehouse(
+    spark: SparkSession, folder: str, store: TableStore, publish: bool = True
+) -> StoredWarehouse:
     """Build, store, check and publish the star schema of the export in ``folder``.
 
     Raises ``QualityGateError`` naming the failed checks, after all five tables are written
