@@ -409,3 +409,7 @@ LIFETIME_AT = (2022, 8, 1)
 def customer_lifetime(spark: SparkSession, folder: str) -> DataFrame:
     at = dt.datetime(*LIFETIME_AT, tzinfo=dt.timezone.utc)
     return rentals.customer_lifetime(_sources(spark, folder), at)
+
+
+def film_category_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.film_category_trend(_sources(spark, folder))

@@ -228,3 +228,44 @@ def revenue_by_film(s: Sources) -> DataFrame:
         )
         .orderBy(F.col("revenue_per_copy").asc_nulls_last(), "film_id")
     )
+
+
+def film_category_trend(s: Sources) -> DataFrame:
+    """Per film category name and UTC month of rental start: rentals, distinct copies rented,
+    copies owned and the payments (one per source key) for those rentals, to spot categories
+    whose stock sits idle. A film in two categories counts in both, as in sales by category.
+
+    Rentals and payments are aggregated per copy and month first, so the category fan-out
+    joins see one row per copy and month rather than one per rental.
+    """
+    month = F.trunc(F.to_date("rental_date"), "month").alias("month")
+    paid_per_rental = paid_rentals(s).groupBy("rental_id").agg(F.sum("amount").alias("amount"))
+    per_copy = (
+        s.table("rental").select("rental_id", "inventory_id", month)
+        .join(paid_per_rental, "rental_id", "left")
+        .groupBy("inventory_id", "month")
+        .agg(F.count(F.lit(1)).alias("rentals"), F.sum("amount").alias("revenue"))
+        .join(s.table("inventory").select("inventory_id", "film_id"), "inventory_id")
+    )
+    categories = s.table("film_category").select("film_id", "category_id").join(
+        s.table("category").select("category_id", F.col("name").alias("category")), "category_id"
+    )
+    owned = (
+        s.table("inventory").select("film_id")
+        .join(categories, "film_id")
+        .groupBy("category")
+        .agg(F.count(F.lit(1)).alias("copies"))
+    )
+    return (
+        per_copy.join(categories, "film_id")
+        .groupBy("category", "month")
+        .agg(
+            F.sum("rentals").alias("rentals"),
+            F.count(F.lit(1)).alias("copies_rented"),
+            F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(20,2)").alias("revenue"),
+        )
+        .join(owned, "category", "left")
+        .select("category", "month", "rentals", "copies_rented",
+                F.coalesce("copies", F.lit(0)).cast("long").alias("copies"), "revenue")
+        .orderBy(F.col("category").asc_nulls_last(), "month")
+    )

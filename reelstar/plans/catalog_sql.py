@@ -164,3 +164,31 @@ LEFT JOIN main_category m ON m.film_id = f.film_id
 LEFT JOIN per_film p ON p.film_id = f.film_id
 ORDER BY revenue_per_copy NULLS LAST, f.film_id
 """
+
+FILM_CATEGORY_TREND = """
+WITH pay AS (SELECT DISTINCT payment_id, payment_date, rental_id, amount FROM payment),
+rental_paid AS (SELECT rental_id, sum(amount) AS amount FROM pay GROUP BY rental_id),
+per_copy AS (
+    SELECT r.inventory_id, CAST(date_trunc('month', timezone('UTC', r.rental_date)) AS DATE) AS month,
+           count(*) AS rentals, sum(rp.amount) AS revenue
+    FROM rental r LEFT JOIN rental_paid rp ON rp.rental_id = r.rental_id
+    GROUP BY 1, 2
+),
+cats AS (
+    SELECT fc.film_id, c.name AS category
+    FROM film_category fc JOIN category c ON c.category_id = fc.category_id
+),
+owned AS (
+    SELECT ca.category, count(*) AS copies
+    FROM inventory i JOIN cats ca ON ca.film_id = i.film_id
+    GROUP BY ca.category
+)
+SELECT ca.category, pc.month, sum(pc.rentals) AS rentals, count(*) AS copies_rented,
+       coalesce(o.copies, 0) AS copies, CAST(coalesce(sum(pc.revenue), 0) AS DECIMAL(20, 2)) AS revenue
+FROM per_copy pc
+JOIN inventory i ON i.inventory_id = pc.inventory_id
+JOIN cats ca ON ca.film_id = i.film_id
+LEFT JOIN owned o ON o.category = ca.category
+GROUP BY ca.category, pc.month, o.copies
+ORDER BY ca.category, pc.month
+"""
