@@ -28,8 +28,10 @@ GRAM = 1 << GRAM_BITS
 #: Gram positions in a window, and the farthest that a window starts before its anchor.
 PLACES = LENGTH - GRAM + 1
 REACH = PLACES - 1
-#: Texts that are sorted together at most, unless one anchor has more.
+#: Texts that are sorted together at most.
 BATCH = 20_000
+#: An anchor with more different texts than this would not fit a batch; its windows are counted one by one.
+BUSY = BATCH
 
 _random = np.random.default_rng(5)
 BYTE_CODES = _random.integers(0, 2**64, 256, dtype=np.uint64)
@@ -140,17 +142,29 @@ def _repeats(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame({"content": content, "from": start + offset, "to": stop + offset})
 
 
+def _wanted_runs(batch: pd.DataFrame) -> Iterator[tuple[int, int, int, bytes]]:
+    """Anchor, content hash, bytes before the anchor, and text of the wanted runs."""
+    for text, wanted in zip(batch["text"], batch["wanted"], strict=True):
+        data = text.encode()
+        first, windows, at, anchor = anchored_runs(data)
+        for i in np.searchsorted(first, np.sort(np.asarray(wanted, dtype=np.int64))):
+            part = data[first[i] : first[i] + windows[i] + LENGTH - 1]
+            content = np.uint64(xxhash.xxh64_intdigest(part)).astype(np.int64)
+            yield anchor[i], content, at[i] - first[i], part
+
+
 def _wanted_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        rows = []
-        for text, wanted in zip(batch["text"], batch["wanted"], strict=True):
-            data = text.encode()
-            first, windows, at, anchor = anchored_runs(data)
-            for i in np.searchsorted(first, np.sort(np.asarray(wanted, dtype=np.int64))):
-                part = data[first[i] : first[i] + windows[i] + LENGTH - 1]
-                content = np.uint64(xxhash.xxh64_intdigest(part)).astype(np.int64)
-                rows.append((anchor[i], content, at[i] - first[i], part))
-        yield pd.DataFrame(rows, columns=["anchor", "content", "before", "text"])
+        yield pd.DataFrame(_wanted_runs(batch), columns=["anchor", "content", "before", "text"])
+
+
+def _single_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Hash of each window of the wanted runs, for anchors too common to sort their texts in one task."""
+    for batch in batches:
+        for _, content, _, text in _wanted_runs(batch):
+            hashes = [xxhash.xxh64_intdigest(text[i : i + LENGTH]) for i in range(len(text) - LENGTH + 1)]
+            windows = np.array(hashes, np.uint64).view(np.int64)
+            yield pd.DataFrame({"content": content, "from": np.arange(len(windows)), "window": windows})
 
 
 def find_repeats(documents: DataFrame) -> DataFrame:
@@ -168,15 +182,25 @@ def find_repeats(documents: DataFrame) -> DataFrame:
 
     # Equal texts around an anchor repeat as a whole; one of them is enough to sort against others.
     texts = places.groupBy("content").agg(
-        F.count("*").alias("n"), F.max("mixed").alias("mixed"), F.min(F.struct("doc", "first")).alias("example")
+        F.count("*").alias("n"), F.max("mixed").alias("mixed"), F.max("anchor").alias("anchor"),
+        F.min(F.struct("doc", "first")).alias("example"),
     ).checkpoint()
-    wanted = texts.where("mixed").groupBy(F.col("example.doc").alias("doc")).agg(F.collect_set("example.first").alias("wanted"))
+    # Same columns as in the last join below, so that the documents are shuffled only once.
+    wanted_docs = lambda runs: keyed.join(
+        runs.groupBy(F.col("example.doc").alias("doc")).agg(F.collect_set("example.first").alias("wanted")), "doc"
+    ).select("doc_id", "text", "wanted")
+    busy = texts.where("mixed").groupBy(F.col("anchor").alias("busy")).count().where(F.col("count") > BUSY).select("busy")
+    compared = texts.where("mixed").join(busy.hint("rebalance"), F.col("anchor") == F.col("busy"), "left").checkpoint()
     sorted_texts = (
-        keyed.select("doc", "text").dropDuplicates(["doc"]).join(wanted, "doc").select("text", "wanted")
-        .mapInPandas(_wanted_texts, "anchor long, content long, before int, text binary")
+        wanted_docs(compared.where("busy is null")).mapInPandas(_wanted_texts, "anchor long, content long, before int, text binary")
         .repartition("anchor").sortWithinPartitions("anchor")
     )
     partly = sorted_texts.mapInPandas(_sort, "content long, from int, to int")
+    single = wanted_docs(compared.where("busy is not null")).mapInPandas(_single_windows, "content long, from int, window long")
+    again = single.groupBy(F.col("window").alias("again")).count().where("count > 1").select("again").hint("rebalance")
+    partly = partly.unionByName(
+        single.join(again, F.col("window") == F.col("again")).select("content", "from", (F.col("from") + 1).alias("to"))
+    )
     wholly = texts.where("n > 1").select("content", F.lit(0).alias("from"), F.lit(None).cast("int").alias("to"))
     found = wholly.unionByName(partly.join(wholly.select("content"), "content", "left_anti")).hint("rebalance")
     start = F.col("first") + F.col("from")
