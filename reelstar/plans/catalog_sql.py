@@ -80,31 +80,6 @@ NICER_BUT_SLOWER_FILM_LIST = _FILM_LIST.format(
     "|| upper(substring(ac.last_name, 1, 1)) || lower(substring(ac.last_name, 2))"
 )
 
-SALES_BY_FILM_CATEGORY = """
-SELECT c.name AS category, CAST(sum(p.amount) AS DECIMAL(20, 2)) AS total_sales
-FROM (SELECT DISTINCT payment_id, payment_date, rental_id, amount FROM payment) p
-JOIN rental r ON r.rental_id = p.rental_id
-JOIN inventory i ON i.inventory_id = r.inventory_id
-JOIN film f ON f.film_id = i.film_id
-JOIN film_category fc ON fc.film_id = f.film_id
-JOIN category c ON c.category_id = fc.category_id
-GROUP BY c.name
-ORDER BY total_sales DESC
-"""
-
-SALES_BY_STORE = """
-SELECT a.city || ',' || a.country AS store, m.first_name || ' ' || m.last_name AS manager,
-       CAST(sum(p.amount) AS DECIMAL(20, 2)) AS total_sales
-FROM (SELECT DISTINCT payment_id, payment_date, rental_id, amount FROM payment) p
-JOIN rental r ON r.rental_id = p.rental_id
-JOIN inventory i ON i.inventory_id = r.inventory_id
-JOIN store s ON s.store_id = i.store_id
-JOIN address a ON a.address_id = s.address_id
-JOIN staff m ON m.staff_id = s.manager_staff_id
-GROUP BY a.country, a.city, s.store_id, m.first_name, m.last_name
-ORDER BY a.country, a.city
-"""
-
 CATEGORY_TITLES = """
 SELECT fc.category_id, string_agg(f.title, ', ' ORDER BY f.title) AS titles
 FROM film_category fc JOIN film f ON f.film_id = fc.film_id

@@ -115,9 +115,9 @@ class TableStore:
         self._write(df, path, partition_by)
         return table, version, path
 
-    def commit_staged(self, staged: list[tuple[str, str, str]]) -> None:
+    def commit_staged(self, staged: list[tuple[str, str, str]], segment: str = "0") -> None:
         """Make staged versions current together: one commit record file for all of them."""
-        self._commit_records([(table, version, "0", path, "replace") for table, version, path in staged])
+        self._commit_records([(table, version, segment, path, "replace") for table, version, path in staged])
 
     def read_path(self, path: str, schema: T.StructType | None = None) -> DataFrame:
         reader = self.spark.read
@@ -155,6 +155,18 @@ class TableStore:
         self._commit(table, version, name, path, "append")
         return path
 
+    def append_together(self, parts: dict[str, tuple[DataFrame, tuple[str, ...]]], segment: str) -> None:
+        """Append one segment to several tables; all are written first and one record commits them."""
+        records = []
+        for table, (df, partition_by) in parts.items():
+            version, _ = self.current(table)
+            if version is None:
+                raise FileNotFoundError(f"table {table!r} has no committed version to append to")
+            path = f"{self.root}/{table}/v-{version}/s-{segment}-{uuid.uuid4().hex[:8]}"
+            self._write(df, path, partition_by)
+            records.append((table, version, segment, path, "append"))
+        self._commit_records(records)
+
     def has_segment(self, table: str, segment: str) -> bool:
         version, _ = self.current(table)
         return any(

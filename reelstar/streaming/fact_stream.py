@@ -35,13 +35,15 @@ from pyspark.sql.streaming import StreamingQuery
 from reelstar.plans import fact
 from reelstar.plans.warehouse import Star
 from reelstar.schemas import FACT_COLUMNS, FACT_REVENUE, RAW_SCHEMAS
+from reelstar.sources.raw import source_path
 from reelstar.sources.tables import TableStore
 
 STREAM_FACT = "fact_revenue_stream"
 STREAM_DAILY = "daily_revenue_stream"
 BATCH = "batch_id"
 BUCKET = "bucket"
-DEFAULT_BUCKETS = 16
+#: Part of the stored layout: with another number, earlier rows would be looked up in the wrong bucket.
+BUCKETS = 64
 
 _FACT_COLUMNS = [f.name for f in FACT_REVENUE.fields if f.name != "revenue_id"]
 _FACT_ROWS = T.StructType(
@@ -59,15 +61,17 @@ _DAILY_DELTAS = T.StructType(
 
 
 def payment_stream(
-    spark: SparkSession, folder: str, file_pattern: str = "payment.parquet", files_per_trigger: int = 1
+    spark: SparkSession, folder: str, file_pattern: str | None = None, files_per_trigger: int = 1000
 ) -> DataFrame:
-    """Payment files of ``folder`` matching ``file_pattern`` as a stream, in file order."""
-    return (
-        spark.readStream.schema(RAW_SCHEMAS["payment"])
-        .option("pathGlobFilter", file_pattern)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(folder)
-    )
+    """The payment table of ``folder``, one file or a folder of files, as a stream in file order.
+
+    With ``file_pattern`` the files of ``folder`` that match it are read instead. A missing
+    payment table is an error.
+    """
+    reader = spark.readStream.schema(RAW_SCHEMAS["payment"]).option("maxFilesPerTrigger", files_per_trigger)
+    if file_pattern is None:
+        return reader.parquet(source_path(folder, "payment"))
+    return reader.option("pathGlobFilter", file_pattern).parquet(folder)
 
 
 def fact_changes(payments: DataFrame, star: Star) -> DataFrame:
@@ -75,13 +79,8 @@ def fact_changes(payments: DataFrame, star: Star) -> DataFrame:
     return fact.resolve_fact(star.candidates(payments))
 
 
-def buckets(spark: SparkSession) -> int:
-    """Number of payment-id buckets the stored stream fact is partitioned by."""
-    return int(spark.conf.get("reelstar.stream.buckets", str(DEFAULT_BUCKETS)))
-
-
-def bucket_of(payment_id: Column, n: int) -> Column:
-    return F.pmod(F.xxhash64(payment_id), F.lit(n)).cast("int")
+def bucket_of(payment_id: Column) -> Column:
+    return F.pmod(F.xxhash64(payment_id), F.lit(BUCKETS)).cast("int")
 
 
 def stream_fact_rows(store: TableStore) -> DataFrame:
@@ -151,8 +150,11 @@ def compact(spark: SparkSession, store: TableStore) -> None:
         .withColumn(BATCH, F.lit(top).cast("long"))
     )
     mark = f"through-{top:012d}"
-    store.replace(STREAM_FACT, latest.repartition(BUCKET), partition_by=(BUCKET,), segment=mark)
-    store.replace(STREAM_DAILY, daily, segment=mark)
+    staged = [
+        store.stage(STREAM_FACT, latest.repartition(BUCKET), partition_by=(BUCKET,)),
+        store.stage(STREAM_DAILY, daily),
+    ]
+    store.commit_staged(staged, segment=mark)
 
 
 class FactStreamSink:
@@ -166,11 +168,10 @@ class FactStreamSink:
         segment = f"batch-{batch_id:012d}"
         if batch_id <= _compacted_through(store, STREAM_FACT):
             return
-        n = buckets(changes.sparkSession)
         # The batch is read several times below; keep it rather than recompute the stateful
         # aggregate that produced it.
         rows = changes.select(*_FACT_COLUMNS).withColumns(
-            {BATCH: F.lit(batch_id).cast("long"), BUCKET: bucket_of(F.col("payment_id"), n)}
+            {BATCH: F.lit(batch_id).cast("long"), BUCKET: bucket_of(F.col("payment_id"))}
         ).persist()
         try:
             self._store_batch(store, rows, batch_id, segment)
@@ -179,7 +180,7 @@ class FactStreamSink:
 
     def _store_batch(self, store: TableStore, rows: DataFrame, batch_id: int, segment: str) -> None:
         if not store.has_segment(STREAM_DAILY, segment):
-            # At most ``buckets`` values reach the driver; only those partitions are read.
+            # At most BUCKETS values reach the driver; only those partitions are read.
             touched = [r[BUCKET] for r in rows.select(BUCKET).distinct().collect()]
             earlier = stream_fact_rows(store).where(
                 F.col(BUCKET).isin(touched) & (F.col(BATCH) < batch_id)
@@ -206,9 +207,11 @@ class FactStreamSink:
                 )
                 .withColumn(BATCH, F.lit(batch_id).cast("long"))
             )
-            store.append(STREAM_DAILY, deltas, segment=segment)
-        # One task per bucket writes it, so a batch adds one file per bucket it touches.
-        store.append(STREAM_FACT, rows.repartition(BUCKET), partition_by=(BUCKET,), segment=segment)
+            # One task per bucket writes the rows, so a batch adds one file per bucket it touches.
+            # One record commits both parts: a stop before it leaves neither.
+            store.append_together(
+                {STREAM_DAILY: (deltas, ()), STREAM_FACT: (rows.repartition(BUCKET), (BUCKET,))}, segment
+            )
 
 
 def ensure_tables(spark: SparkSession, store: TableStore) -> None:

@@ -66,6 +66,20 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+_facts: dict[str, object] = {}
+
+
+def duck_with_fact(spark, folder: str) -> duckdb.DuckDBPyConnection:
+    """The source tables, and the revenue fact as Spark resolves it, for statements on reports."""
+    from reelstar.plans.warehouse import Warehouse
+
+    if folder not in _facts:
+        _facts[folder] = Warehouse(spark, folder).fact.drop("revenue_id").toArrow()
+    con = duck(folder)
+    con.register("fact", _facts[folder])
+    return con
+
+
 def _norm(v):
     if v is None:
         return None

@@ -8,6 +8,8 @@ import shutil
 import tempfile
 from decimal import Decimal
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from reelstar.plans.warehouse import Warehouse
@@ -103,3 +105,20 @@ def test_compaction_keeps_results_and_blocks_replays(spark, sf_small):
     replay = spark.createDataFrame([], fact_stream._FACT_ROWS).drop(fact_stream.BATCH, fact_stream.BUCKET)
     fact_stream.FactStreamSink(fresh)(replay, 0)
     assert normalized(fact_stream.read_daily_totals(TableStore(spark, store.root)).collect()) == before_daily
+
+
+def test_payment_folder_is_streamed_whole(spark, sf_small):
+    folder = tempfile.mkdtemp(prefix="reelstar-test-folder-")
+    for path in glob.glob(f"{sf_small}/*.parquet"):
+        if not path.endswith("/payment.parquet"):
+            shutil.copy(path, folder)
+    with pytest.raises(AnalysisException):
+        fact_stream.payment_stream(spark, folder)
+    spark.read.parquet(f"{sf_small}/payment.parquet").repartition(3).write.parquet(f"{folder}/payment.parquet")
+    star = Warehouse(spark, folder)
+    store = TableStore(spark, tempfile.mkdtemp(prefix="reelstar-test-folder-store-"))
+    fact_stream.start_fact_stream(
+        spark, star, fact_stream.payment_stream(spark, folder), store, f"{store.root}/_ck"
+    ).awaitTermination()
+    streamed = fact_stream.read_stream_fact(TableStore(spark, store.root)).drop("revenue_id")
+    assert normalized(streamed.collect()) == normalized(star.fact.drop("revenue_id").collect())
