@@ -40,7 +40,11 @@ RECONCILIATION_TOLERANCE = Decimal("0.01")
 
 
 class QualityGateError(RuntimeError):
-    """Raised when a load-time check fails; the message names every failed check."""
+    """A load-time check failed; ``rows`` holds the outcome of every check."""
+
+    def __init__(self, rows: list):
+        self.rows = rows
+        super().__init__("quality checks failed: " + ", ".join(r["check"] for r in rows if not r["passed"]))
 
 
 def _result(name: str, violations) -> DataFrame:
@@ -230,14 +234,13 @@ def load_checks(star: Star) -> DataFrame:
 
 
 def quality_gate(star: Star) -> DataFrame:
-    """Run the load-time checks; raise ``QualityGateError`` naming every failed one.
+    """Run the load-time checks; raise ``QualityGateError``, with all rows, naming every failed one.
 
     The check rows are computed once (three rows reach the driver) and returned as a
     DataFrame when all pass.
     """
     spark: SparkSession = star.spark
     rows = load_checks(star).collect()
-    failed = [r["check"] for r in rows if not r["passed"]]
-    if failed:
-        raise QualityGateError("quality checks failed: " + ", ".join(failed))
+    if not all(r["passed"] for r in rows):
+        raise QualityGateError(rows)
     return spark.createDataFrame(rows, CHECK_SCHEMA)
