@@ -49,9 +49,16 @@ def close_and_open(
     natural key with the tracked attributes and their ``record_hash``. A current version
     whose hash differs from the snapshot's is closed on the day before ``change_date`` and a
     new current version opens on ``change_date``; keys new to the dimension open a version
-    on ``change_date``; unchanged and vanished keys keep their versions. New versions get
-    surrogate keys after the largest existing one, in natural-key order.
+    on ``change_date``; unchanged and vanished keys keep their versions. A version that itself
+    began on ``change_date`` is replaced, so that no version ends before it starts; a change
+    date before the start of a current version is an error. New versions get surrogate keys
+    after the largest existing one, in natural-key order.
     """
+    newest = current.agg(
+        F.max(key_name).alias("key"), F.max(F.when(F.col("is_current"), F.col("effective_from"))).alias("start")
+    ).first()
+    if newest["start"] is not None and newest["start"] > change_date:
+        raise ValueError(f"changes of {change_date} come before a current version of {newest['start']}")
     live = current.where(F.col("is_current")).select(
         natural_key, F.col(hash_col).alias("_old_hash")
     )
@@ -65,6 +72,7 @@ def close_and_open(
     closed = (
         current.join(changed_keys.withColumn("_changed", F.lit(True)), natural_key, "left")
         .withColumn("_closing", F.col("is_current") & F.col("_changed").isNotNull())
+        .where(~F.col("_closing") | (F.col("effective_from") < F.lit(change_date)))
         .withColumn(
             "effective_to",
             F.when(F.col("_closing"), close_day).otherwise(F.col("effective_to")),
@@ -72,8 +80,7 @@ def close_and_open(
         .withColumn("is_current", F.col("is_current") & ~F.col("_closing"))
         .drop("_changed", "_closing")
     )
-    top = current.agg(F.max(key_name).alias("m")).first()["m"] or 0
     opened = dense_keys(
-        initial_versions(changes, change_date), [natural_key], key_name, start=top + 1
+        initial_versions(changes, change_date), [natural_key], key_name, start=(newest["key"] or 0) + 1
     )
     return closed.unionByName(opened.select(*closed.columns))

@@ -233,7 +233,8 @@ def revenue_by_film(s: Sources) -> DataFrame:
 def film_category_trend(s: Sources) -> DataFrame:
     """Per film category name and UTC month of rental start: rentals, distinct copies rented,
     copies owned and the payments (one per source key) for those rentals, to spot categories
-    whose stock sits idle. A film in two categories counts in both, as in sales by category.
+    whose stock sits idle. Categories with copies have a row for every month from the first
+    rental to the last, also without rentals. A film in two categories counts in both.
 
     Rentals and payments are aggregated per copy and month first, so the category fan-out
     joins see one row per copy and month rather than one per rental.
@@ -256,16 +257,23 @@ def film_category_trend(s: Sources) -> DataFrame:
         .groupBy("category")
         .agg(F.count(F.lit(1)).alias("copies"))
     )
-    return (
+    span = s.table("rental").agg(F.min(month).alias("first"), F.max(month).alias("last")).first()
+    months = F.sequence(F.lit(span["first"]).cast("date"), F.lit(span["last"]).cast("date"), F.expr("interval 1 month"))
+    every_month = owned.withColumn("month", F.explode(months))
+    rented = (
         per_copy.join(categories, "film_id")
         .groupBy("category", "month")
         .agg(
             F.sum("rentals").alias("rentals"),
             F.count(F.lit(1)).alias("copies_rented"),
-            F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(20,2)").alias("revenue"),
+            F.sum("revenue").alias("revenue"),
         )
-        .join(owned, "category", "left")
-        .select("category", "month", "rentals", "copies_rented",
-                F.coalesce("copies", F.lit(0)).cast("long").alias("copies"), "revenue")
+    )
+    none = F.lit(0).cast("long")
+    return (
+        every_month.join(rented, ["category", "month"], "left")
+        .select("category", "month", F.coalesce("rentals", none).alias("rentals"),
+                F.coalesce("copies_rented", none).alias("copies_rented"), "copies",
+                F.coalesce("revenue", F.lit(0)).cast("decimal(20,2)").alias("revenue"))
         .orderBy(F.col("category").asc_nulls_last(), "month")
     )

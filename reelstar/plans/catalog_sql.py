@@ -157,13 +157,20 @@ owned AS (
     SELECT ca.category, count(*) AS copies
     FROM inventory i JOIN cats ca ON ca.film_id = i.film_id
     GROUP BY ca.category
+),
+months AS (
+    SELECT CAST(unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS DATE) AS month FROM per_copy
+),
+rented AS (
+    SELECT ca.category, pc.month, sum(pc.rentals) AS rentals, count(*) AS copies_rented, sum(pc.revenue) AS revenue
+    FROM per_copy pc
+    JOIN inventory i ON i.inventory_id = pc.inventory_id
+    JOIN cats ca ON ca.film_id = i.film_id
+    GROUP BY ca.category, pc.month
 )
-SELECT ca.category, pc.month, sum(pc.rentals) AS rentals, count(*) AS copies_rented,
-       coalesce(o.copies, 0) AS copies, CAST(coalesce(sum(pc.revenue), 0) AS DECIMAL(20, 2)) AS revenue
-FROM per_copy pc
-JOIN inventory i ON i.inventory_id = pc.inventory_id
-JOIN cats ca ON ca.film_id = i.film_id
-LEFT JOIN owned o ON o.category = ca.category
-GROUP BY ca.category, pc.month, o.copies
-ORDER BY ca.category, pc.month
+SELECT o.category, m.month, coalesce(r.rentals, 0) AS rentals, coalesce(r.copies_rented, 0) AS copies_rented,
+       o.copies, CAST(coalesce(r.revenue, 0) AS DECIMAL(20, 2)) AS revenue
+FROM owned o CROSS JOIN months m
+LEFT JOIN rented r ON r.category = o.category AND r.month = m.month
+ORDER BY o.category, m.month
 """

@@ -117,6 +117,14 @@ def test_close_and_open_versions(spark, tmp_path):
         (3, 2, dt.date(2022, 6, 1), OPEN_END, True),
         (4, 3, dt.date(2022, 6, 1), OPEN_END, True),
     ]
+    # Another change on the day a version began replaces that version.
+    again = spark.createDataFrame([(1, "a"), (2, "b2"), (3, "c")], "store_id long, record_hash string")
+    twice = close_and_open(merged, again, "store_id", dt.date(2022, 6, 1), "store_sk").where("store_id = 2")
+    assert sorted((r.record_hash, r.effective_from, r.effective_to) for r in twice.collect()) == [
+        ("b", start, dt.date(2022, 5, 31)), ("b2", dt.date(2022, 6, 1), OPEN_END),
+    ]
+    with pytest.raises(ValueError):
+        close_and_open(merged, again, "store_id", dt.date(2022, 5, 1), "store_sk")
 
 
 def test_rewards_rejects_zero_limits_and_picks_month():
