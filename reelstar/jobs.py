@@ -394,6 +394,10 @@ def revenue_by_film(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.revenue_by_film(_sources(spark, folder))
 
 
+def film_profitability(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.film_profitability(_sources(spark, folder))
+
+
 def late_returns(spark: SparkSession, folder: str) -> DataFrame:
     return rentals.late_returns(_sources(spark, folder))
 

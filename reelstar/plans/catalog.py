@@ -230,6 +230,46 @@ def revenue_by_film(s: Sources) -> DataFrame:
     )
 
 
+def film_profitability(s: Sources) -> DataFrame:
+    """Per film: what its copies earned against what they cost to replace.
+
+    A copy has paid for itself when its own revenue reaches the film's replacement cost. Films
+    without copies have no cost, and so no return on it.
+    """
+    money = lambda column: column.cast("decimal(20,2)")
+    copies = (
+        s.table("inventory").select("inventory_id", "film_id")
+        .join(paid_copies(s), "inventory_id", "left")
+        .withColumn("amount", F.coalesce("amount", F.lit(0)))
+    )
+    price = s.table("film").select("film_id", "title", "replacement_cost")
+    per_film = (
+        copies.join(price.select("film_id", "replacement_cost"), "film_id")
+        .groupBy("film_id")
+        .agg(
+            F.count(F.lit(1)).alias("copies"),
+            money(F.sum("amount")).alias("revenue"),
+            F.count_if(F.col("amount") >= F.col("replacement_cost")).alias("copies_paid_back"),
+        )
+    )
+    none = F.lit(0).cast("long")
+    return (
+        price.join(per_film, "film_id", "left")
+        .select(
+            "film_id", "title", F.coalesce("copies", none).alias("copies"),
+            money(F.coalesce("copies", none) * F.col("replacement_cost")).alias("cost"),
+            money(F.coalesce("revenue", F.lit(0))).alias("revenue"),
+            F.coalesce("copies_paid_back", none).alias("copies_paid_back"),
+        )
+        .withColumn("profit", money(F.col("revenue") - F.col("cost")))
+        .select(
+            "film_id", "title", "copies", "cost", "revenue", "profit", "copies_paid_back",
+            F.when(F.col("cost") != 0, F.col("profit").cast("double") / F.col("cost").cast("double"))
+            .alias("return_on_cost"),
+        )
+    )
+
+
 def film_category_trend(s: Sources) -> DataFrame:
     """Per film category name and UTC month of rental start: rentals, distinct copies rented,
     copies owned and the payments (one per source key) for those rentals, to spot categories

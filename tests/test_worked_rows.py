@@ -60,3 +60,16 @@ def test_sales_count_every_category_and_the_owning_store(spark, worked):
     sales = {r.category: str(r.total_sales) for r in jobs.sales_by_film_category(spark, worked).collect()}
     assert sales == {names[3]: "8.00", names[5]: "9.50"}
     assert sorted(str(r.total_sales) for r in jobs.sales_by_store(spark, worked).collect()) == ["1.50", "8.00"]
+
+
+def test_profit_of_films_with_and_without_copies(spark, worked):
+    price = {r.film_id: r.replacement_cost for r in spark.read.parquet(f"{worked}/film.parquet").collect()}
+    got = {r.film_id: r for r in jobs.film_profitability(spark, worked).collect()}
+    assert set(got) == set(price)
+    # Film 1 has one copy with 4.00 posted on two dates, film 2 one with 2.50 and a refund of 1.00.
+    for film, revenue in ((1, Decimal("8.00")), (2, Decimal("1.50"))):
+        row = got[film]
+        assert (row.copies, row.cost, row.revenue, row.profit) == (1, price[film], revenue, revenue - price[film])
+        assert row.copies_paid_back == int(revenue >= price[film])
+        assert row.return_on_cost == pytest.approx(float((revenue - price[film]) / price[film]))
+    assert (got[3].copies, got[3].cost, got[3].revenue, got[3].return_on_cost) == (0, 0, 0, None)
