@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 from reelstar.functions.hashing import record_hash as digest
 from reelstar.functions.keys import dense_keys
 from reelstar.operators.scd2 import initial_versions
-from reelstar.plans import build, catalog, extra_dimensions, quality, rentals, reports
+from reelstar.plans import build, catalog, extra_dimensions, payment_details, quality, rentals, reports
 from reelstar.plans.dimensions import store_places
 from reelstar.plans.film_text import film_terms as term_index
+from reelstar.plans.history import HistoryWarehouse
+from reelstar.plans.quarantine import payments_left_out
 from reelstar.plans.warehouse import Warehouse
 from reelstar.session import use_utc, warehouse_root
 from reelstar.sources.raw import Sources, scan_payment
@@ -134,6 +136,14 @@ def dim_store(spark: SparkSession, folder: str) -> DataFrame:
     return Warehouse(spark, folder).dim_store
 
 
+def dim_geography_history(spark: SparkSession, folder: str) -> DataFrame:
+    return HistoryWarehouse(spark, folder).dim_geography
+
+
+def dim_store_history(spark: SparkSession, folder: str) -> DataFrame:
+    return HistoryWarehouse(spark, folder).dim_store
+
+
 def fact_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return Warehouse(spark, folder).fact_revenue
 
@@ -199,8 +209,24 @@ def publish_views(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the load-time checks on the built fact; raise naming any failed check."""
-    return quality.quality_gate(Warehouse(spark, folder))
+    """Run the load-time checks on the built fact and store them; raise naming any failed check."""
+    wh = Warehouse(spark, folder)
+    return quality.quality_gate(wh, payments_left_out(wh.sources), _store(spark, "gate"))
+
+
+def payment_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Payments that the fact leaves out, with the reason."""
+    return payments_left_out(_sources(spark, folder))
+
+
+def warehouse_history_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Build and store the star schema with dated store and city versions; return the stored fact."""
+    return build.build_history(spark, folder, _store(spark, "warehouse_history"))
+
+
+def extended_warehouse_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the fact linked to customers, films and staff, with those dimensions; return that fact."""
+    return build.build_extended(spark, folder, _store(spark, "warehouse_extended"))
 
 
 # Data-quality checks.
@@ -322,7 +348,7 @@ def rewards_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Dense rental keys in rental_id order, computed without a single-task window."""
-    rental = _sources(spark, folder).table("rental").select("rental_id").distinct()
+    rental = _sources(spark, folder).table("rental").select("rental_id")
     return dense_keys(rental, ["rental_id"], "rental_sk").select("rental_id", "rental_sk")
 
 
@@ -415,5 +441,13 @@ def customer_lifetime(spark: SparkSession, folder: str) -> DataFrame:
     return rentals.customer_lifetime(_sources(spark, folder), at)
 
 
+def store_staff_performance(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.store_staff_performance(_sources(spark, folder))
+
+
+def revenue_by_language(spark: SparkSession, folder: str) -> DataFrame:
+    return payment_details.revenue_by_language(Warehouse(spark, folder))
+
+
 def film_category_trend(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.film_category_trend(_sources(spark, folder))

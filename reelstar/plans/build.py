@@ -2,8 +2,8 @@
 
 ``build_warehouse`` is the nightly job: it writes the four dimensions, then the fact derived
 from the dimensions *as written* (so surrogate keys in the fact are exactly those readers
-see), makes all five current with one commit, runs the load-time checks on the stored
-tables, and only when they pass publishes the report views. A rerun, or a rerun after a
+see) and the payments that the fact leaves out, makes all six current with one commit, runs
+the load-time checks on the stored tables, and only when they pass publishes the report views. A rerun, or a rerun after a
 stop, leaves one consistent set of tables and no duplicated rows.
 """
 
@@ -17,8 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelstar.functions.keys import single_task_rows
-from reelstar.plans import catalog, fact, reports
-from reelstar.plans.quality import quality_gate
+from reelstar.plans import catalog, extra_dimensions, fact, reports
+from reelstar.plans.history import HistoryWarehouse
+from reelstar.plans.payment_details import extended_fact
+from reelstar.plans.quality import QualityGateError, check_one_current, quality_gate
+from reelstar.plans.quarantine import payments_left_out
 from reelstar.plans.warehouse import DIMENSIONS, Star, Warehouse
 from reelstar.schemas import (
     DIM_CATEGORY,
@@ -44,6 +47,7 @@ SCHEMAS = {
 }
 FACT_TABLE = "fact_revenue"
 FACT_MONTH = "payment_month"
+LEFT_OUT_TABLE = "payment_quarantine"
 FACT_STORED_SCHEMA = T.StructType(FACT_REVENUE.fields + [T.StructField(FACT_MONTH, T.DateType())])
 
 
@@ -101,6 +105,11 @@ class StoredWarehouse(Star):
     def fact(self) -> DataFrame:
         return self.fact_revenue
 
+    @cached_property
+    def left_out(self) -> DataFrame:
+        """Payments without a fact row, with the reason."""
+        return self.store.read(LEFT_OUT_TABLE)
+
 
 def laid_out_fact(fact_revenue: DataFrame, num_ranges: int | None = None) -> DataFrame:
     """The fact with its month column, range-partitioned and sorted by month, date and category.
@@ -152,17 +161,12 @@ def dimension_tables(built: Warehouse) -> dict[str, DataFrame]:
     return tables
 
 
-def store_dimensions(store: TableStore, built: Warehouse) -> None:
-    """Replace the four dimensions together."""
-    store.replace_many(dimension_tables(built))
-
-
 def build_warehouse(
     spark: SparkSession, folder: str, store: TableStore, publish: bool = True
 ) -> StoredWarehouse:
     """Build, store, check and publish the star schema of the export in ``folder``.
 
-    Raises ``QualityGateError`` naming the failed checks, after all five tables are written
+    Raises ``QualityGateError`` naming the failed checks, after all six tables are written
     and before any view is published.
     """
     staged = [store.stage(name, df) for name, df in dimension_tables(Warehouse(spark, folder)).items()]
@@ -170,16 +174,51 @@ def build_warehouse(
     pending = StoredWarehouse(spark, folder, store, {name: path for name, _, path in staged})
     numbered = fact.number_fact(fact.resolve_fact(pending.candidates()))
     staged.append(store.stage(FACT_TABLE, laid_out_fact(numbered), partition_by=(FACT_MONTH,)))
-    # One commit record makes all five tables current together: a build that stops before
+    staged.append(store.stage(LEFT_OUT_TABLE, payments_left_out(pending.sources)))
+    # One commit record makes all six tables current together: a build that stops before
     # this line leaves the previous tables in place, never a mix.
     store.commit_staged(staged)
     stored = StoredWarehouse(spark, folder, store)
-    quality_gate(stored)
+    quality_gate(stored, stored.left_out, store)
     if publish:
         publish_views(stored)
     return stored
 
 
+def build_history(spark: SparkSession, folder: str, store: TableStore) -> DataFrame:
+    """Build and store the star schema with dated store and city versions; return the stored fact.
+
+    Raises ``QualityGateError``, with no table replaced, if a store or city has two current versions.
+    """
+    built = HistoryWarehouse(spark, folder)
+    staged = []
+    for name in ("dim_date", "dim_category", "dim_geography", "dim_store"):
+        table = f"{name}_history" if name in ("dim_geography", "dim_store") else name
+        staged.append(store.stage(table, getattr(built, name)))
+        # Later steps read the dimension as written instead of deriving it again.
+        setattr(built, name, store.read_path(staged[-1][2], SCHEMAS[name]))
+    outcomes = check_one_current(built).collect()
+    if not all(r["passed"] for r in outcomes):
+        raise QualityGateError(outcomes)
+    staged.append(store.stage(FACT_TABLE, laid_out_fact(built.fact_revenue), partition_by=(FACT_MONTH,)))
+    store.commit_staged(staged)
+    return store.read(FACT_TABLE, FACT_STORED_SCHEMA).select(*FACT_COLUMNS)
+
+
+def build_extended(spark: SparkSession, folder: str, store: TableStore) -> DataFrame:
+    """Store the customer, film and staff dimensions and the fact linked to them; return that fact."""
+    built = Warehouse(spark, folder)
+    staged, dimensions = [], {}
+    for name in ("dim_customer", "dim_film", "dim_staff"):
+        derived = getattr(extra_dimensions, name)(built)
+        staged.append(store.stage(name, derived))
+        dimensions[name] = store.read_path(staged[-1][2], derived.schema)
+    linked = extended_fact(built, dimensions)
+    staged.append(store.stage("extended_fact", linked))
+    store.commit_staged(staged)
+    return store.read("extended_fact", linked.schema)
+
+
 def view_queries(star: Star) -> dict[str, DataFrame]:
     """Every published view's query, by view name."""
     s = star.sources

@@ -8,7 +8,7 @@ partial aggregate rather than before it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstar.functions.text import capitalize_first, group_concat
@@ -104,23 +104,24 @@ def nicer_but_slower_film_list(s: Sources) -> DataFrame:
     return _film_rows(s, F.concat(capitalize_first("first_name"), capitalize_first("last_name")))
 
 
-def paid_rentals(s: Sources) -> DataFrame:
-    """Payments joined to their rental, one row per payment source key.
+def paid_rentals(s: Sources, *by: Column) -> DataFrame:
+    """Number and total of the payments for every paid rental, with the rented copy.
 
-    Replayed copies agree on every column, rental_id included, so they are dropped after the
-    join on rental_id: the join's shuffle already places copies together, and no separate
-    shuffle of the payment table on its source key is needed.
+    Payments count once per source key. They are summed per rental (and ``by``) before they meet
+    the rentals, so a rental that holds a large share of all payments is one row in the join.
     """
     return (
-        s.raw("payment").select("payment_id", "payment_date", "rental_id", "amount")
+        s.table("payment").groupBy("rental_id", *by)
+        .agg(F.count(F.lit(1)).alias("payments"), F.sum("amount").alias("amount"))
         .join(s.table("rental").select("rental_id", "inventory_id"), "rental_id")
-        .dropDuplicates(["rental_id", "payment_id", "payment_date"])
     )
 
 
 def paid_copies(s: Sources) -> DataFrame:
-    """Payment amounts per rented copy: payments (one per source key) joined to their rental."""
-    return paid_rentals(s).groupBy("inventory_id").agg(F.sum("amount").alias("amount"))
+    """Number and total of the payments for every copy with a paid rental."""
+    return paid_rentals(s).groupBy("inventory_id").agg(
+        F.sum("payments").alias("payments"), F.sum("amount").alias("amount")
+    )
 
 
 def sales_by_film_category(s: Sources) -> DataFrame:
@@ -189,15 +190,10 @@ def revenue_by_film(s: Sources) -> DataFrame:
     the fact. Payments and rentals are aggregated per copy before meeting the film table.
     """
     per_copy_rentals = s.table("rental").groupBy("inventory_id").agg(F.count(F.lit(1)).alias("rentals"))
-    per_copy_paid = (
-        paid_rentals(s)
-        .groupBy("inventory_id")
-        .agg(F.count(F.lit(1)).alias("payments"), F.sum("amount").alias("amount"))
-    )
     per_film = (
         s.table("inventory").select("inventory_id", "film_id")
         .join(per_copy_rentals, "inventory_id", "left")
-        .join(per_copy_paid, "inventory_id", "left")
+        .join(paid_copies(s), "inventory_id", "left")
         .groupBy("film_id")
         .agg(
             F.count(F.lit(1)).alias("copies"),
@@ -280,10 +276,9 @@ def film_category_trend(s: Sources) -> DataFrame:
     joins see one row per copy and month rather than one per rental.
     """
     month = F.trunc(F.to_date("rental_date"), "month").alias("month")
-    paid_per_rental = paid_rentals(s).groupBy("rental_id").agg(F.sum("amount").alias("amount"))
     per_copy = (
         s.table("rental").select("rental_id", "inventory_id", month)
-        .join(paid_per_rental, "rental_id", "left")
+        .join(paid_rentals(s).select("rental_id", "amount"), "rental_id", "left")
         .groupBy("inventory_id", "month")
         .agg(F.count(F.lit(1)).alias("rentals"), F.sum("amount").alias("revenue"))
         .join(s.table("inventory").select("inventory_id", "film_id"), "inventory_id")

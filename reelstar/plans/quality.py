@@ -28,6 +28,7 @@ from reelstar.schemas import (
     YEAR_RANGE,
 )
 from reelstar.sources.raw import Sources
+from reelstar.sources.tables import TableStore
 
 CHECK_SCHEMA = T.StructType(
     [
@@ -65,18 +66,20 @@ def check_not_empty(fact: DataFrame) -> DataFrame:
     return _result("check_not_empty", v)
 
 
-def check_fact_orphans(star: Star) -> DataFrame:
-    """Fact rows whose date, category or store key has no dimension row (each miss counts)."""
-    fact = star.fact.select("date_id", "category_sk", "store_sk")
-    marks = fact
+def _with_orphan_count(star: Star) -> DataFrame:
+    """Fact rows with ``orphans``, how many of their date, category and store keys have no dimension row."""
+    marks = star.fact.select("date_id", "category_sk", "store_sk", "revenue_amount")
     for name, key in (("dim_date", "date_id"), ("dim_category", "category_sk"), ("dim_store", "store_sk")):
         # Dimension keys are unique, so the left join adds no rows.
         dim = star.star_dim(name).select(key, F.lit(1).alias(f"_{name}"))
         marks = marks.join(dim, key, "left")
-    missing = sum(
-        F.count_if(F.col(f"_{n}").isNull()) for n in ("dim_date", "dim_category", "dim_store")
-    )
-    return _result("check_fact_orphans", marks.agg(missing.alias("v")))
+    missing = [F.col(f"_{n}").isNull().cast("int") for n in ("dim_date", "dim_category", "dim_store")]
+    return marks.withColumn("orphans", sum(missing[1:], missing[0]))
+
+
+def check_fact_orphans(star: Star) -> DataFrame:
+    """Fact rows whose date, category or store key has no dimension row (each miss counts)."""
+    return _result("check_fact_orphans", _with_orphan_count(star).agg(F.sum("orphans").alias("v")))
 
 
 def reconciliation(payment: DataFrame, fact: DataFrame) -> DataFrame:
@@ -227,20 +230,40 @@ def table_counts(star: Star) -> DataFrame:
     return _union(parts)
 
 
-def load_checks(star: Star) -> DataFrame:
-    """The three load-time checks as one DataFrame."""
-    recon = reconciliation(star.sources.table("payment"), star.fact).select(*CHECK_SCHEMA.fieldNames())
-    return _union([check_not_empty(star.fact), check_fact_orphans(star), recon])
+def load_checks(star: Star, left_out: DataFrame) -> list[tuple[str, int, bool]]:
+    """Outcomes of the three load-time checks: fact not empty, no orphan keys, revenue reconciled.
+
+    ``left_out`` holds the payments that the fact leaves out for a stated reason. All others must
+    be in the fact to the cent. The fact is read once for all three checks.
+    """
+    facts = _with_orphan_count(star).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("orphans").alias("orphans"), F.sum("revenue_amount").alias("revenue")
+    ).first()
+    # One job for both payment tables: what the fact leaves out is taken off as a negative amount.
+    expected = (
+        star.sources.table("payment").select("amount")
+        .unionByName(left_out.select((-F.col("amount")).alias("amount")))
+        .agg(F.sum("amount").alias("amount")).first()["amount"]
+    )
+    gap = abs((facts["revenue"] or Decimal(0)) - (expected or Decimal(0)))
+    found = {
+        "check_not_empty": int(facts["rows"] == 0),
+        "check_fact_orphans": facts["orphans"] or 0,
+        "check_reconciliation": int(gap > RECONCILIATION_TOLERANCE),
+    }
+    return [(check, violations, violations == 0) for check, violations in found.items()]
 
 
-def quality_gate(star: Star) -> DataFrame:
-    """Run the load-time checks; raise ``QualityGateError``, with all rows, naming every failed one.
+def quality_gate(star: Star, left_out: DataFrame, store: TableStore) -> DataFrame:
+    """Run the load-time checks and store their outcomes; raise ``QualityGateError`` if any fails.
 
-    The check rows are computed once (three rows reach the driver) and returned as a
-    DataFrame when all pass.
+    The stored table is ``quality_checks``. It is written before the error is raised, so the
+    outcome of a failed load can be looked up later.
     """
-    spark: SparkSession = star.spark
-    rows = load_checks(star).collect()
+    outcomes = star.spark.createDataFrame(load_checks(star, left_out), CHECK_SCHEMA).coalesce(1)
+    store.replace("quality_checks", outcomes)
+    stored = store.read("quality_checks", CHECK_SCHEMA)
+    rows = stored.collect()
     if not all(r["passed"] for r in rows):
         raise QualityGateError(rows)
-    return spark.createDataFrame(rows, CHECK_SCHEMA)
+    return stored

@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstar.functions.keys import dense_keys
+from reelstar.operators.joins import join_small
 from reelstar.plans.catalog import paid_rentals
 from reelstar.plans.warehouse import Star
+from reelstar.sources.raw import Sources
 
 
 def _fact_with(star: Star, *dims: str) -> DataFrame:
@@ -290,9 +292,9 @@ def store_month_summary(star: Star) -> DataFrame:
     )
     copy_store = s.table("inventory").select("inventory_id", "store_id")
     copy_side = (
-        paid_rentals(s)
+        paid_rentals(s, F.trunc(F.to_date("payment_date"), "month").alias("month"))
         .join(copy_store, "inventory_id")
-        .groupBy("store_id", F.trunc(F.to_date("payment_date"), "month").alias("month"))
+        .groupBy("store_id", "month")
         .agg(F.sum("amount").alias("copy_revenue"))
     )
     rental_side = (
@@ -314,3 +316,39 @@ def store_month_summary(star: Star) -> DataFrame:
         )
         .orderBy("store_id", "month")
     )
+
+
+def store_staff_performance(s: Sources) -> DataFrame:
+    """Per staff member and UTC month: payments taken, their revenue, refunds and zero payments,
+    and how many were for copies of another store.
+
+    Payments are summed per staff member, month and rental before they meet the rented copy.
+    Staff members not on file keep their payments, without a name or store.
+    """
+    taken = s.table("payment").groupBy(
+        "staff_id", F.year("payment_date").alias("year"), F.month("payment_date").alias("month"), "rental_id"
+    ).agg(
+        F.count(F.lit(1)).alias("payments"),
+        F.sum("amount").alias("revenue"),
+        F.count_if(F.col("amount") < 0).alias("refunds"),
+        F.count_if(F.col("amount") == 0).alias("zero_payments"),
+    )
+    owners = (
+        s.table("rental").select("rental_id", "inventory_id")
+        .join(s.table("inventory").select("inventory_id", F.col("store_id").alias("owner_id")), "inventory_id")
+        .select("rental_id", "owner_id")
+    )
+    staff = s.table("staff").select(
+        "staff_id", F.concat("first_name", F.lit(" "), "last_name").alias("name"), "store_id"
+    )
+    known = join_small(
+        taken.join(owners, "rental_id", "left"), staff, "staff_id", "left", rows=s.row_counts("staff")["staff"]
+    )
+    elsewhere = F.when(F.col("owner_id") != F.col("store_id"), F.col("payments")).otherwise(0)
+    return known.groupBy("staff_id", "year", "month", "name", "store_id").agg(
+        F.sum("payments").alias("payments"),
+        F.sum("revenue").cast("decimal(20,2)").alias("revenue"),
+        F.sum("refunds").alias("refunds"),
+        F.sum("zero_payments").alias("zero_payments"),
+        F.sum(elsewhere).alias("other_store_payments"),
+    )

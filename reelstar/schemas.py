@@ -71,6 +71,18 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
 
 SOURCE_TABLES: tuple[str, ...] = tuple(RAW_SCHEMAS)
 
+# Delivered beside them: language names, and the recorded changes of stores, staff and cities,
+# each with the full state from its effective date on.
+_CHANGE = (("change_id", LONG), ("effective_date", DATE), ("recorded_at", TS))
+SIDE_SCHEMAS: dict[str, T.StructType] = {
+    "language": _schema(("language_id", LONG), ("name", STRING), ("last_update", TS)),
+    "store_change": _schema(("store_id", LONG), ("manager_staff_id", LONG), ("address_id", LONG), *_CHANGE),
+    "staff_change": _schema(("staff_id", LONG), ("store_id", LONG), *_CHANGE),
+    "city_change": _schema(
+        ("city_id", LONG), ("city", STRING), ("country_id", LONG), ("country", STRING), *_CHANGE
+    ),
+}
+
 # Source key of each table: rows equal in it are replayed copies of one another.
 SOURCE_KEYS: dict[str, tuple[str, ...]] = {
     "payment": ("payment_id", "payment_date"),

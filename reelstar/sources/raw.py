@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelstar.schemas import MONEY, RAW_SCHEMAS, SOURCE_KEYS
+from reelstar.schemas import MONEY, RAW_SCHEMAS, SIDE_SCHEMAS, SOURCE_KEYS
 
 
 def source_path(folder: str, table: str) -> str:
@@ -20,7 +20,8 @@ def source_path(folder: str, table: str) -> str:
 
 def read_raw(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Every row of a delivered file, repeats included, in its declared schema."""
-    return spark.read.schema(RAW_SCHEMAS[table]).parquet(source_path(folder, table))
+    schema = RAW_SCHEMAS[table] if table in RAW_SCHEMAS else SIDE_SCHEMAS[table]
+    return spark.read.schema(schema).parquet(source_path(folder, table))
 
 
 def widen_money(df: DataFrame) -> DataFrame:

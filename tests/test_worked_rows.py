@@ -55,6 +55,40 @@ def test_fact_takes_one_row_per_payment(spark, worked):
     assert got == [(1, 1, 2, 3, 1, "4.00"), (2, 2, 3, 5, 1, "2.50"), (3, 3, 4, 5, 2, "-1.00")]
 
 
+def test_left_out_payments_carry_their_reason(spark, worked):
+    got = [(r.payment_id, r.payment_date.day, str(r.amount), r.reason) for r in jobs.payment_quarantine(spark, worked).collect()]
+    assert sorted(got) == [(1, 5, "4.00", "reposted"), (4, 4, "9.00", "unknown rental")]
+
+
+def test_staff_performance_counts_work_for_other_stores(spark, worked):
+    rows = jobs.store_staff_performance(spark, worked).collect()
+    got = {(r.store_id, r.year, r.month): (r.payments, str(r.revenue), r.refunds, r.zero_payments, r.other_store_payments)
+           for r in rows}
+    assert got == {(1, 2022, 3): (4, "19.50", 0, 0, 1), (2, 2022, 3): (1, "-1.00", 1, 0, 0)}
+    assert all(" " in r.name for r in rows)
+
+
+def test_fact_linked_to_customers_films_and_staff(spark, warehouse_dir, worked):
+    rows = jobs.extended_warehouse_build(spark, worked).orderBy("payment_id").collect()
+    assert [(r.payment_id, r.customer_id, r.film_id, str(r.revenue_amount)) for r in rows] == [
+        (1, 1, 1, "4.00"), (2, 1, 2, "2.50"), (3, 1, 2, "-1.00")
+    ]
+    films = {r.film_sk: r.film_id for r in jobs.dim_film(spark, worked).collect()}
+    assert all(films[r.film_sk] == r.film_id and r.customer_sk and r.staff_sk for r in rows)
+
+
+def test_revenue_by_language_sums_to_the_fact(spark, worked):
+    film = {r.film_id: r for r in spark.read.parquet(f"{worked}/film.parquet").collect()}
+    translated = sum(
+        Decimal(amount) for number, amount in ((1, "4.00"), (2, "1.50"))
+        if film[number].original_language_id not in (None, film[number].language_id)
+    )
+    rows = jobs.revenue_by_language(spark, worked).collect()
+    assert sum(r.revenue for r in rows) == Decimal("5.50") and sum(r.payments for r in rows) == 3
+    assert sum(r.translated_revenue for r in rows) == translated
+    assert {r.language_id for r in rows} == {film[1].language_id, film[2].language_id}
+
+
 def test_sales_count_every_category_and_the_owning_store(spark, worked):
     names = {r.category_id: r.name for r in spark.read.parquet(f"{worked}/category.parquet").collect()}
     sales = {r.category: str(r.total_sales) for r in jobs.sales_by_film_category(spark, worked).collect()}
