@@ -15,19 +15,27 @@ When the caller can prove the table small (an upper bound on its rows, such as t
 count of the source it was derived from, at most ``reelstar.denseKeys.singleTaskMaxRows``,
 default 500,000), the keys come from ``row_number()`` over one sorted window instead: one
 task over a bounded input, no checkpoint.
+
+Jobs that store keyed rows wrap the work in ``discarding_copies``, so that nothing but the stored
+table stays behind.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelstar.session import shared_dir
 
 DEFAULT_SINGLE_TASK_ROWS = 500_000
 
+_copies: ContextVar[list[str] | None] = ContextVar("dense_key_copies", default=None)
+
 _PART = "_range_part"
 _POS = "_range_pos"
 
@@ -37,6 +45,23 @@ def single_task_rows(spark) -> int:
     return int(spark.conf.get("reelstar.denseKeys.singleTaskMaxRows", str(DEFAULT_SINGLE_TASK_ROWS)))
 
 
+@contextmanager
+def discarding_copies(spark: SparkSession) -> Iterator[None]:
+    """Remove the copies that ``dense_keys`` writes inside the block when the block ends.
+
+    DataFrames with keys made inside must have been stored by then.
+    """
+    written: list[str] = []
+    outer = _copies.set(written)
+    try:
+        yield
+    finally:
+        _copies.reset(outer)
+        for folder in written:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def dense_keys(
     df: DataFrame,
     order_by: list[str] | tuple[str, ...],
@@ -73,6 +98,8 @@ def dense_keys(
     # Written once as Parquet in the shared folder: positions are fixed from here on, lineage
     # is cut, and the offset pass below reads only the one-int range column.
     folder = f"{shared_dir(spark).rstrip('/')}/reelstar-dense-keys-{uuid.uuid4().hex}"
+    if (written := _copies.get()) is not None:
+        written.append(folder)
     ranged.write.parquet(folder)
     ranged = spark.read.schema(ranged.schema).parquet(folder)
     # One row per range: bounded by the number of ranges, so the running sum and the

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstar.functions.hashing import record_hash as digest
-from reelstar.functions.keys import dense_keys
+from reelstar.functions.keys import dense_keys, discarding_copies
 from reelstar.operators.scd2 import initial_versions
 from reelstar.plans import build, catalog, extra_dimensions, payment_details, quality, rentals, reports
 from reelstar.plans.dimensions import store_places
@@ -191,7 +191,8 @@ def rental_by_category(spark: SparkSession, folder: str) -> DataFrame:
 def fact_layout(spark: SparkSession, folder: str) -> DataFrame:
     """Store the fact laid out by month, date and category; read March 2022, category_sk 5."""
     store = _store(spark, "layout")
-    build.store_fact(store, Warehouse(spark, folder).fact_revenue)
+    with discarding_copies(spark):
+        build.store_fact(store, Warehouse(spark, folder).fact_revenue)
     return build.read_fact_slice(store, dt.date(2022, 3, 1), 5)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelstar.functions.keys import single_task_rows
+from reelstar.functions.keys import discarding_copies, single_task_rows
 from reelstar.plans import catalog, extra_dimensions, fact, reports
 from reelstar.plans.history import HistoryWarehouse
 from reelstar.plans.payment_details import extended_fact
@@ -169,15 +169,16 @@ def build_warehouse(
     Raises ``QualityGateError`` naming the failed checks, after all six tables are written
     and before any view is published.
     """
-    staged = [store.stage(name, df) for name, df in dimension_tables(Warehouse(spark, folder)).items()]
-    # The fact is resolved against the dimensions exactly as written.
-    pending = StoredWarehouse(spark, folder, store, {name: path for name, _, path in staged})
-    numbered = fact.number_fact(fact.resolve_fact(pending.candidates()))
-    staged.append(store.stage(FACT_TABLE, laid_out_fact(numbered), partition_by=(FACT_MONTH,)))
-    staged.append(store.stage(LEFT_OUT_TABLE, payments_left_out(pending.sources)))
-    # One commit record makes all six tables current together: a build that stops before
-    # this line leaves the previous tables in place, never a mix.
-    store.commit_staged(staged)
+    with discarding_copies(spark):
+        staged = [store.stage(name, df) for name, df in dimension_tables(Warehouse(spark, folder)).items()]
+        # The fact is resolved against the dimensions exactly as written.
+        pending = StoredWarehouse(spark, folder, store, {name: path for name, _, path in staged})
+        numbered = fact.number_fact(fact.resolve_fact(pending.candidates()))
+        staged.append(store.stage(FACT_TABLE, laid_out_fact(numbered), partition_by=(FACT_MONTH,)))
+        staged.append(store.stage(LEFT_OUT_TABLE, payments_left_out(pending.sources)))
+        # One commit record makes all six tables current together: a build that stops before
+        # this line leaves the previous tables in place, never a mix.
+        store.commit_staged(staged)
     stored = StoredWarehouse(spark, folder, store)
     quality_gate(stored, stored.left_out, store)
     if publish:
@@ -190,32 +191,34 @@ def build_history(spark: SparkSession, folder: str, store: TableStore) -> DataFr
 
     Raises ``QualityGateError``, with no table replaced, if a store or city has two current versions.
     """
-    built = HistoryWarehouse(spark, folder)
-    staged = []
-    for name in ("dim_date", "dim_category", "dim_geography", "dim_store"):
-        table = f"{name}_history" if name in ("dim_geography", "dim_store") else name
-        staged.append(store.stage(table, getattr(built, name)))
-        # Later steps read the dimension as written instead of deriving it again.
-        setattr(built, name, store.read_path(staged[-1][2], SCHEMAS[name]))
-    outcomes = check_one_current(built).collect()
-    if not all(r["passed"] for r in outcomes):
-        raise QualityGateError(outcomes)
-    staged.append(store.stage(FACT_TABLE, laid_out_fact(built.fact_revenue), partition_by=(FACT_MONTH,)))
-    store.commit_staged(staged)
+    with discarding_copies(spark):
+        built = HistoryWarehouse(spark, folder)
+        staged = []
+        for name in ("dim_date", "dim_category", "dim_geography", "dim_store"):
+            table = f"{name}_history" if name in ("dim_geography", "dim_store") else name
+            staged.append(store.stage(table, getattr(built, name)))
+            # Later steps read the dimension as written instead of deriving it again.
+            setattr(built, name, store.read_path(staged[-1][2], SCHEMAS[name]))
+        outcomes = check_one_current(built).collect()
+        if not all(r["passed"] for r in outcomes):
+            raise QualityGateError(outcomes)
+        staged.append(store.stage(FACT_TABLE, laid_out_fact(built.fact_revenue), partition_by=(FACT_MONTH,)))
+        store.commit_staged(staged)
     return store.read(FACT_TABLE, FACT_STORED_SCHEMA).select(*FACT_COLUMNS)
 
 
 def build_extended(spark: SparkSession, folder: str, store: TableStore) -> DataFrame:
     """Store the customer, film and staff dimensions and the fact linked to them; return that fact."""
-    built = Warehouse(spark, folder)
-    staged, dimensions = [], {}
-    for name in ("dim_customer", "dim_film", "dim_staff"):
-        derived = getattr(extra_dimensions, name)(built)
-        staged.append(store.stage(name, derived))
-        dimensions[name] = store.read_path(staged[-1][2], derived.schema)
-    linked = extended_fact(built, dimensions)
-    staged.append(store.stage("extended_fact", linked))
-    store.commit_staged(staged)
+    with discarding_copies(spark):
+        built = Warehouse(spark, folder)
+        staged, dimensions = [], {}
+        for name in ("dim_customer", "dim_film", "dim_staff"):
+            derived = getattr(extra_dimensions, name)(built)
+            staged.append(store.stage(name, derived))
+            dimensions[name] = store.read_path(staged[-1][2], derived.schema)
+        linked = extended_fact(built, dimensions)
+        staged.append(store.stage("extended_fact", linked))
+        store.commit_staged(staged)
     return store.read("extended_fact", linked.schema)
 
 
@@ -290,9 +293,13 @@ PAYMENT_MONTHS_SCHEMA = T.StructType(
 
 
 def store_payment_months(store: TableStore, payment: DataFrame) -> None:
-    """Store payments (one per source key) partitioned by the first day of their UTC month."""
+    """Store payments (one per source key) partitioned by the first day of their UTC month.
+
+    Tasks hold ranges of month and id, so each writes one or two months, and a month that is too
+    large for one task is spread over several.
+    """
     rows = payment.withColumn("payment_month", F.trunc(F.to_date("payment_date"), "month"))
-    store.replace("payment", rows.repartition("payment_month", "payment_id"), partition_by=("payment_month",))
+    store.replace("payment", rows.repartitionByRange("payment_month", "payment_id"), partition_by=("payment_month",))
 
 
 def read_payment_months(store: TableStore, start: dt.date, end: dt.date) -> DataFrame:
@@ -319,8 +326,9 @@ def append_new_facts(store: TableStore, candidates: DataFrame) -> DataFrame:
     target = store.read(FACT_TABLE, FACT_STORED_SCHEMA)
     fresh = candidates.join(target.select("payment_id"), "payment_id", "left_anti")
     top = target.agg(F.max("revenue_id").alias("m")).first()["m"] or 0
-    new_rows = fact.number_fact(fact.resolve_fact(fresh), start=top + 1)
-    store.append(FACT_TABLE, laid_out_fact(new_rows), partition_by=(FACT_MONTH,))
+    with discarding_copies(spark):
+        new_rows = fact.number_fact(fact.resolve_fact(fresh), start=top + 1)
+        store.append(FACT_TABLE, laid_out_fact(new_rows), partition_by=(FACT_MONTH,))
     return store.read(FACT_TABLE, FACT_STORED_SCHEMA).select(*FACT_COLUMNS)
 
 
