@@ -19,7 +19,7 @@ from reelstar.operators.scd2 import initial_versions
 from reelstar.plans import build, catalog, extra_dimensions, payment_details, quality, rentals, reports
 from reelstar.plans.dimensions import store_places
 from reelstar.plans.film_text import film_terms as term_index
-from reelstar.plans.history import HistoryWarehouse
+from reelstar.plans.history import HistoryWarehouse, merge_present_state
 from reelstar.plans.quarantine import payments_left_out
 from reelstar.plans.warehouse import Warehouse
 from reelstar.session import use_utc, warehouse_root
@@ -359,6 +359,11 @@ def scd2_initial_load(spark: SparkSession, folder: str) -> DataFrame:
     return initial_versions(stores, wh.first_payment_date)
 
 
+def scd2_change_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge today's stores and cities into their versions of the first payment day."""
+    return merge_present_state(HistoryWarehouse(spark, folder), Warehouse(spark, folder))
+
+
 def record_hash(spark: SparkSession, folder: str) -> DataFrame:
     s = _sources(spark, folder)
     places = store_places(s.table("store"), s.table("address"))

@@ -42,6 +42,7 @@ def close_and_open(
     change_date: dt.date,
     key_name: str,
     hash_col: str = "record_hash",
+    rows_bound: int | None = None,
 ) -> DataFrame:
     """Merge a new snapshot into a versioned dimension.
 
@@ -52,7 +53,8 @@ def close_and_open(
     on ``change_date``; unchanged and vanished keys keep their versions. A version that itself
     began on ``change_date`` is replaced, so that no version ends before it starts; a change
     date before the start of a current version is an error. New versions get surrogate keys
-    after the largest existing one, in natural-key order.
+    after the largest existing one, in natural-key order. ``rows_bound`` is an optional proven
+    upper bound on the rows of ``incoming``.
     """
     newest = current.agg(
         F.max(key_name).alias("key"), F.max(F.when(F.col("is_current"), F.col("effective_from"))).alias("start")
@@ -81,6 +83,7 @@ def close_and_open(
         .drop("_changed", "_closing")
     )
     opened = dense_keys(
-        initial_versions(changes, change_date), [natural_key], key_name, start=(newest["key"] or 0) + 1
+        initial_versions(changes, change_date), [natural_key], key_name, start=(newest["key"] or 0) + 1,
+        rows_bound=rows_bound,
     )
     return closed.unionByName(opened.select(*closed.columns))

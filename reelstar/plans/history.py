@@ -16,6 +16,7 @@ from reelstar.functions.calendar import OPEN_END
 from reelstar.functions.hashing import record_hash
 from reelstar.functions.keys import dense_keys
 from reelstar.operators.joins import small
+from reelstar.operators.scd2 import close_and_open, initial_versions
 from reelstar.plans.dimensions import cities
 from reelstar.plans.warehouse import Warehouse
 from reelstar.schemas import DIM_GEOGRAPHY, DIM_STORE
@@ -167,3 +168,38 @@ class HistoryWarehouse(Warehouse):
                 F.col("effective_from").alias("geo_from"), F.col("effective_to").alias("geo_to"),
             )
         )
+
+
+def merge_present_state(history: HistoryWarehouse, present: Warehouse) -> DataFrame:
+    """Store and city versions after merging today's sources into the state of the first payment day.
+
+    Changed stores and cities get their old version closed on the last payment day and a new one
+    from the day after. Both dimensions are returned in one table: ``dimension``, ``version_sk``,
+    ``natural_id``, the place, the manager (null for cities) and the validity columns. Without
+    payments there are no versions to merge into, and no rows.
+    """
+    first, last = present.payment_range
+    merged = []
+    for name, natural, key in (("dim_geography", "city_id", "geography_sk"), ("dim_store", "store_id", "store_sk")):
+        versions = getattr(history, name)
+        if first is None:
+            merged.append(versions.withColumns({"dimension": F.lit(name), "natural_id": F.col(natural)}))
+            continue
+        bound = present.source_bound(name)
+        opening = initial_versions(versions.where(F.col("effective_from") == F.lit(first)).drop(key), first)
+        today = getattr(present, name).drop(key, "effective_from", "effective_to", "is_current")
+        merged.append(
+            close_and_open(
+                dense_keys(opening, [natural], key, rows_bound=bound), today, natural,
+                last + dt.timedelta(days=1), key, rows_bound=bound,
+            ).withColumns({"dimension": F.lit(name), "natural_id": F.col(natural)})
+        )
+    places, stores = merged
+    shared = ["natural_id", "city", "country"]
+    validity = ["effective_from", "effective_to", "is_current", "record_hash"]
+    return places.select(
+        "dimension", F.col("geography_sk").alias("version_sk"), *shared,
+        F.lit(None).cast("long").alias("manager_staff_id"), *validity,
+    ).unionByName(
+        stores.select("dimension", F.col("store_sk").alias("version_sk"), *shared, "manager_staff_id", *validity)
+    )

@@ -124,3 +124,19 @@ def test_without_changes_the_fact_is_the_plain_one(spark, sf_small):
         spark.createDataFrame([], SIDE_SCHEMAS[table]).write.parquet(f"{folder}/{table}.parquet")
     with_history = HistoryWarehouse(spark, folder).fact_revenue
     assert normalized(with_history.collect()) == normalized(jobs.fact_revenue(spark, folder).collect())
+
+
+def test_merge_closes_changed_stores_and_cities(spark, sf_small):
+    rows = jobs.scd2_change_merge(spark, sf_small).collect()
+    last = max(r.effective_from for r in rows) - dt.timedelta(days=1)
+    changed = 0
+    for name, job, key in (("dim_store", jobs.dim_store, "store_id"), ("dim_geography", jobs.dim_geography, "city_id")):
+        versions = [r for r in rows if r.dimension == name]
+        assert sorted(r.version_sk for r in versions) == list(range(1, len(versions) + 1))
+        today = {r[key]: r.record_hash for r in job(spark, sf_small).collect()}
+        assert {r.natural_id: r.record_hash for r in versions if r.is_current} == today
+        closed = [r for r in versions if not r.is_current]
+        assert all(r.effective_to == last and r.record_hash != today[r.natural_id] for r in closed)
+        assert len(versions) == len(today) + len(closed)
+        changed += len(closed)
+    assert changed
