@@ -76,15 +76,19 @@ def cascade_keys(child: DataFrame, column: str, key_map: DataFrame) -> DataFrame
 def delete_blockers(
     requested: DataFrame, key: str, children: Mapping[str, tuple[DataFrame, str]]
 ) -> DataFrame:
-    """Each requested key with ``blocked``: true if any child row still references it."""
+    """Each requested key with ``blocked``: true if any child row still references it.
+
+    Child keys are reduced to distinct values before the join, so a key with very many child
+    rows costs one row per task.
+    """
     refs = None
     for _, (child, column) in children.items():
         keys = child.select(F.col(column).alias(key)).where(F.col(key).isNotNull())
         refs = keys if refs is None else refs.unionByName(keys)
-    referenced = requested.select(key).join(refs, key, "left_semi").withColumn("_ref", F.lit(True))
+    referenced = refs.distinct().withColumn("_ref", F.lit(True))
     return (
         requested.select(key).distinct()
-        .join(referenced.distinct(), key, "left")
+        .join(referenced, key, "left")
         .select(key, F.coalesce(F.col("_ref"), F.lit(False)).alias("blocked"))
     )
 
