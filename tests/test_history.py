@@ -140,3 +140,16 @@ def test_merge_closes_changed_stores_and_cities(spark, sf_small):
         assert len(versions) == len(today) + len(closed)
         changed += len(closed)
     assert changed
+
+
+def test_no_payments_give_no_versions_and_no_revenue(spark, sf_small, warehouse_dir):
+    folder = tempfile.mkdtemp(prefix="reelstar-test-unpaid-")
+    for table in (*RAW_SCHEMAS, *SIDE_SCHEMAS):
+        if table != "payment":
+            shutil.copy(f"{sf_small}/{table}.parquet", folder)
+    spark.createDataFrame([], RAW_SCHEMAS["payment"]).write.parquet(f"{folder}/payment.parquet")
+    for job in (
+        jobs.dim_store_history, jobs.dim_geography_history, jobs.warehouse_history_build, jobs.scd2_change_merge,
+        jobs.payment_quarantine, jobs.store_staff_performance, jobs.revenue_by_language, jobs.extended_warehouse_build,
+    ):
+        assert job(spark, folder).count() == 0, job.__name__
