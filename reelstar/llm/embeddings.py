@@ -4,7 +4,8 @@ Vectors of a label are dealt to overlapping shards around sampled centres. Each
 graph of pruned neighbour lists, the lists of a vector are united over its shards, and every
 vector is then searched in the shard of its nearest centre: greedily from the shard's entry
 points and on through everything within range. Found pairs are verified in double precision,
-and an audit against brute force widens the search where it misses links.
+and an audit against brute force widens the search where it misses links. Equal vectors of a
+label are searched once, as one vector with a number of copies.
 """
 
 from __future__ import annotations
@@ -35,17 +36,26 @@ BEAM = 32
 #: The audit compares this many vectors with all others and asks for this share of their links.
 AUDITED, RECALL = 1000, 0.97
 
-MEMBER = "vec_id long, label string, unit array<double>, centre int, home boolean"
+MEMBER = "vec_id long, copies long, label string, unit array<double>, centre int, home boolean"
 
 
-def usable(embeddings: DataFrame) -> DataFrame:
-    """Vectors that can link: label present, all components finite, length not zero."""
+def _with_copy_key(embeddings: DataFrame) -> DataFrame:
+    """Adds ``size``, ``values`` and ``copy_key``, equal for equal vectors of a label.
+
+    The key is null for rows that link with nothing: no label, a component that is missing or
+    not finite, or length zero.
+    """
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))
-    values = F.transform("embedding", lambda x: x.cast("double"))
-    return embeddings.where(
+    usable = (
         F.col("vec_id").isNotNull() & F.col("label").isNotNull()
         & F.forall("embedding", finite) & F.exists("embedding", lambda x: x != 0)
-    ).select("vec_id", F.col("label").cast("string").alias("label"), F.size("embedding").alias("size"), values.alias("values"))
+    )
+    label = F.col("label").cast("string")
+    return embeddings.select(
+        "vec_id", label.alias("label"), F.size("embedding").alias("size"),
+        F.transform("embedding", lambda x: x.cast("double")).alias("values"),
+        F.when(usable, F.sha2(F.concat(label, F.col("embedding").cast("string")), 256)).alias("copy_key"),
+    )
 
 
 def _units(values: pd.Series) -> np.ndarray:
@@ -68,7 +78,7 @@ def _shards(vectors: DataFrame) -> DataFrame:
                 near = np.argsort(-units @ known.T, axis=1, kind="stable")[:, :OVERLAP]
                 for rank, centre in enumerate(near.T):
                     yield pd.DataFrame({
-                        "vec_id": group["vec_id"], "label": group["label"] + f":{size}", "unit": list(units),
+                        "vec_id": group["vec_id"], "copies": group["copies"], "label": group["label"] + f":{size}", "unit": list(units),
                         "centre": centre, "home": rank == 0,
                     })
 
@@ -160,6 +170,7 @@ def _searcher(beam: int):
     def find(rows: pd.DataFrame) -> pd.DataFrame:
         """Link counts of the shard's home vectors, and a root for every vector that got linked."""
         units, ids, own = np.array(rows["unit"].tolist()), rows["vec_id"].to_numpy(), rows["own"].to_numpy()
+        copies = rows["copies"].to_numpy()
         table, roots, counts = _table(rows), np.arange(len(ids)), np.zeros(len(ids), np.int64)
         same_part = rows["low"].iloc[0] == rows["high"].iloc[0]
         home = np.flatnonzero(rows["home"])
@@ -170,7 +181,7 @@ def _searcher(beam: int):
             linked[np.arange(len(queries)), queries] = False
             if not same_part:
                 linked &= own[queries][:, None] != own[None, :]
-            counts[queries] = linked.sum(axis=1)
+            counts[queries] = linked @ copies
             query, other = np.nonzero(linked)
             _unite(roots, queries[query], other)
         smallest = np.full(len(ids), np.iinfo(np.int64).max)
@@ -192,7 +203,7 @@ def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
 
 
 def exact_link_counts(vectors: DataFrame, queries: pd.DataFrame) -> DataFrame:
-    """True number of links of each query vector (vec_id, label, size, values) over all rows."""
+    """True number of links of each query vector (vec_id, label, size, values) to the copies of others."""
     groups = {key: (group["vec_id"].to_numpy(), _units(group["values"])) for key, group in queries.groupby(["label", "size"])}
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -201,7 +212,7 @@ def exact_link_counts(vectors: DataFrame, queries: pd.DataFrame) -> DataFrame:
                 if key in groups:
                     ids, units = groups[key]
                     linked = (units @ _units(group["values"]).T >= COSINE) & (ids[:, None] != group["vec_id"].to_numpy())
-                    yield pd.DataFrame({"vec_id": ids, "n_true": linked.sum(axis=1)})
+                    yield pd.DataFrame({"vec_id": ids, "n_true": linked @ group["copies"].to_numpy()})
 
     found = vectors.mapInPandas(compare, "vec_id long, n_true long")
     return found.groupBy("vec_id").agg(F.sum("n_true").alias("n_true"))
@@ -212,10 +223,15 @@ def near_duplicates(embeddings: DataFrame) -> DataFrame:
 
     Rows link when their labels are equal and their cosine is at least COSINE. Rows without
     label, and vectors that are null, zero, or hold null or non-finite components, have no
-    links. Row ids are expected to be unique; equal vectors under different ids link.
+    links. Equal vectors link, so a repeated row links with its repetition.
     """
     shared_dir(embeddings.sparkSession)
-    vectors = usable(embeddings).checkpoint()
+    keyed = _with_copy_key(embeddings)
+    copies = keyed.where("copy_key IS NOT NULL").groupBy("copy_key").agg(
+        F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")
+    ).checkpoint()
+    # One row stands for all copies, so that a vector with very many of them costs no more than another.
+    vectors = keyed.join(copies, ["vec_id", "copy_key"]).dropDuplicates(["vec_id", "copy_key"]).checkpoint()
     shards = _shards(vectors).checkpoint()
     lists = shards.groupBy(*SHARD).applyInPandas(_build, "vec_id long, neighbours array<long>")
     united = lists.groupBy("vec_id").agg(F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"))
@@ -232,11 +248,11 @@ def near_duplicates(embeddings: DataFrame) -> DataFrame:
             break
         beam *= 2
     roots = connected_components(found.where("root != vec_id").select(F.col("vec_id").alias("a"), F.col("root").alias("b")))
-    named = counts.join(roots, F.col("vec_id") == F.col("node"), "left").select(
-        F.col("vec_id").alias("known_id"), "n_links", "component"
+    groups = copies.join(counts, "vec_id").join(roots, F.col("vec_id") == F.col("node"), "left").select(
+        "copy_key", (F.col("n_links") + F.col("copies") - 1).alias("links"), F.coalesce("component", "vec_id").alias("component")
     )
-    return embeddings.select("vec_id").join(named, F.col("vec_id") == F.col("known_id"), "left").select(
-        "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component", "vec_id").alias("component_id")
+    return keyed.select("vec_id", "copy_key").join(groups.hint("rebalance"), "copy_key", "left").select(
+        "vec_id", F.coalesce("links", F.lit(0)).alias("n_links"), F.coalesce("component", "vec_id").alias("component_id")
     )
 
 
