@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from reelstar.functions.hashing import record_hash as digest
 from reelstar.functions.keys import dense_keys, discarding_copies
 from reelstar.operators.scd2 import initial_versions
-from reelstar.plans import build, catalog, extra_dimensions, payment_details, quality, rentals, reports
+from reelstar.plans import build, catalog, extra_dimensions, payment_details, quality, rentals, reports, views
 from reelstar.plans.dimensions import store_places
 from reelstar.plans.film_text import film_terms as term_index
 from reelstar.plans.history import HistoryWarehouse, merge_present_state
@@ -193,7 +193,7 @@ def fact_layout(spark: SparkSession, folder: str) -> DataFrame:
     store = _store(spark, "layout")
     with discarding_copies(spark):
         build.store_fact(store, Warehouse(spark, folder).fact_revenue)
-    return build.read_fact_slice(store, dt.date(2022, 3, 1), 5)
+    return build.read_fact_slice(store, dt.date(2022, 3, 1), dt.date(2022, 4, 1), category_sk=5)
 
 
 def warehouse_build(spark: SparkSession, folder: str) -> DataFrame:
@@ -202,8 +202,8 @@ def warehouse_build(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def publish_views(spark: SparkSession, folder: str) -> DataFrame:
-    """Register every report as a SQL view over the star schema; list the published names."""
-    names = build.publish_views(Warehouse(spark, folder))
+    """Publish every report as a SQL view over the export; list the published names."""
+    names = views.publish_views(spark, folder)
     return spark.sql("SHOW VIEWS").where(F.col("viewName").isin(names)).select(
         F.col("viewName").alias("view_name")
     )

@@ -1,7 +1,8 @@
 """Join helpers: broadcast only what has been measured to be small.
 
 A dimension is broadcast to every task only after its row count has been checked against
-``reelstar.broadcast.maxRows`` (default 2,000,000 rows). Above that the join stays a
+``reelstar.broadcast.maxRows`` (default 2,000,000 rows) and its size, estimated from the row
+count and the column types, against 256 MB. Above either the join stays a
 shuffle join, which Spark's adaptive execution may still turn into a broadcast at run time
 from measured shuffle sizes.
 """
@@ -12,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DEFAULT_BROADCAST_ROWS = 2_000_000
+BROADCAST_BYTES = 256 * 1024 * 1024
 
 
 def broadcast_limit(source: DataFrame | SparkSession) -> int:
@@ -28,7 +30,8 @@ def small(df: DataFrame, rows: int | None = None) -> DataFrame:
     cheap for the checkpointed or stored dimensions this is meant for.
     """
     n = df.count() if rows is None else rows
-    return F.broadcast(df) if n <= broadcast_limit(df) else df
+    row_bytes = df._jdf.schema().defaultSize()
+    return F.broadcast(df) if n <= broadcast_limit(df) and n * row_bytes <= BROADCAST_BYTES else df
 
 
 def join_small(

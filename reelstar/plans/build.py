@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelstar.functions.keys import discarding_copies, single_task_rows
-from reelstar.plans import catalog, extra_dimensions, fact, reports
+from reelstar.operators.joins import small
+from reelstar.plans import extra_dimensions, fact
 from reelstar.plans.history import HistoryWarehouse
 from reelstar.plans.payment_details import extended_fact
 from reelstar.plans.quality import QualityGateError, check_one_current, quality_gate
 from reelstar.plans.quarantine import payments_left_out
+from reelstar.plans.views import publish_views
 from reelstar.plans.warehouse import DIMENSIONS, Star, Warehouse
 from reelstar.schemas import (
     DIM_CATEGORY,
@@ -135,19 +137,29 @@ def store_fact(store: TableStore, fact_revenue: DataFrame) -> None:
     store.replace(FACT_TABLE, laid_out_fact(fact_revenue), partition_by=(FACT_MONTH,))
 
 
-def read_fact_slice(store: TableStore, month: dt.date, category_sk: int) -> DataFrame:
-    """Stored fact rows of one month and one category.
+def read_fact_slice(
+    store: TableStore,
+    start: dt.date,
+    end: dt.date,
+    category_sk: int | None = None,
+    store_sk: int | None = None,
+    geography_sk: int | None = None,
+) -> DataFrame:
+    """Stored fact rows with ``start <= date_id < end``, of one category, store or city version if given.
 
-    The month predicate is on the partition column, so only that month's folders are
-    listed and read; the category predicate is pushed into the Parquet scan.
+    Only the folders of the months in range are listed and read; the other conditions are
+    pushed into the Parquet scan.
     """
-    month_start = month.replace(day=1)
-    return (
+    last_month = (end - dt.timedelta(days=1)).replace(day=1)
+    rows = (
         store.read(FACT_TABLE, FACT_STORED_SCHEMA)
-        .where(F.col(FACT_MONTH) == F.lit(month_start))
-        .where(F.col("category_sk") == F.lit(category_sk))
-        .select(*FACT_COLUMNS)
+        .where(F.col(FACT_MONTH).between(F.lit(start.replace(day=1)), F.lit(last_month)))
+        .where((F.col("date_id") >= F.lit(start)) & (F.col("date_id") < F.lit(end)))
     )
+    for key, value in (("category_sk", category_sk), ("store_sk", store_sk), ("geography_sk", geography_sk)):
+        if value is not None:
+            rows = rows.where(F.col(key) == F.lit(value))
+    return rows.select(*FACT_COLUMNS)
 
 
 def dimension_tables(built: Warehouse) -> dict[str, DataFrame]:
@@ -182,7 +194,7 @@ def build_warehouse(
     stored = StoredWarehouse(spark, folder, store)
     quality_gate(stored, stored.left_out, store)
     if publish:
-        publish_views(stored)
+        publish_views(spark, folder, store)
     return stored
 
 
@@ -222,46 +234,6 @@ def build_extended(spark: SparkSession, folder: str, store: TableStore) -> DataF
     return store.read("extended_fact", linked.schema)
 
 
-def view_queries(star: Star) -> dict[str, DataFrame]:
-    """Every published view's query, by view name."""
-    s = star.sources
-    return {
-        "v_revenue_daily_basic": reports.revenue_daily_basic(star),
-        "v_revenue_rolling": reports.revenue_rolling(star),
-        "v_revenue_star_daily": reports.revenue_star_daily(star),
-        "v_revenue_monthly_category": reports.revenue_monthly_category(star),
-        "v_top_categories_by_city": reports.top_categories_by_city(star),
-        "v_revenue_daily": reports.revenue_daily(star),
-        "v_revenue_monthly": reports.revenue_monthly(star),
-        "v_revenue_by_category": reports.revenue_by_category(star),
-        "v_revenue_by_store": reports.revenue_by_store(star),
-        "v_revenue_store_category": reports.revenue_store_category(star),
-        "v_revenue_by_geography": reports.revenue_by_geography(star),
-        "v_revenue_category_monthly": reports.revenue_category_monthly(star),
-        "v_revenue_rolling_7d": reports.revenue_rolling_7d(star),
-        "actor_info": catalog.actor_info(s),
-        "customer_list": catalog.customer_list(s),
-        "film_list": catalog.film_list(s),
-        "nicer_but_slower_film_list": catalog.nicer_but_slower_film_list(s),
-        "sales_by_film_category": catalog.sales_by_film_category(s),
-        "sales_by_store": catalog.sales_by_store(s),
-        "staff_list": catalog.staff_list(s),
-    }
-
-
-def publish_views(star: Star) -> list[str]:
-    """Register (or replace) every report as a temporary view for SQL users.
-
-    A view holds its query's plan, not its rows: querying it reads the tables again, and
-    views can be queried from other views.
-    """
-    names = []
-    for name, df in view_queries(star).items():
-        df.createOrReplaceTempView(name)
-        names.append(name)
-    return names
-
-
 def load_sources(spark: SparkSession, folder: str, store: TableStore) -> DataFrame:
     """Store each raw file as a typed source table, one row per source key.
 
@@ -324,11 +296,18 @@ def append_new_facts(store: TableStore, candidates: DataFrame) -> DataFrame:
     """
     spark = candidates.sparkSession
     target = store.read(FACT_TABLE, FACT_STORED_SCHEMA)
-    fresh = candidates.join(target.select("payment_id"), "payment_id", "left_anti")
     top = target.agg(F.max("revenue_id").alias("m")).first()["m"] or 0
-    with discarding_copies(spark):
-        new_rows = fact.number_fact(fact.resolve_fact(fresh), start=top + 1)
-        store.append(FACT_TABLE, laid_out_fact(new_rows), partition_by=(FACT_MONTH,))
+    batch = candidates.persist()
+    try:
+        # A small batch's ids are broadcast to the stored fact, which is then scanned but not shuffled.
+        ids = small(batch.select("payment_id").distinct())
+        known = target.select("payment_id").join(ids, "payment_id", "left_semi")
+        fresh = batch.join(known, "payment_id", "left_anti")
+        with discarding_copies(spark):
+            new_rows = fact.number_fact(fact.resolve_fact(fresh), start=top + 1)
+            store.append(FACT_TABLE, laid_out_fact(new_rows), partition_by=(FACT_MONTH,))
+    finally:
+        batch.unpersist()
     return store.read(FACT_TABLE, FACT_STORED_SCHEMA).select(*FACT_COLUMNS)
 
 

@@ -1,9 +1,9 @@
 """Revenue reports on the star schema.
 
 Every report takes a ``Star`` (built or stored warehouse): the fact plus dimensions that are
-already marked for broadcast when measured small. A report is then one scan of the fact,
-map-side dimension lookups, a partial aggregate, one shuffle and a final aggregate; only
-the outermost step sorts. Sums of ``decimal(10,2)`` are exact ``decimal(20,2)``.
+already marked for broadcast when measured small. A report is then one scan of the fact, a sum
+by surrogate keys, dimension lookups for the few rows left and a sum by name; only the
+outermost step sorts. Sums of ``decimal(10,2)`` are exact ``decimal(20,2)``.
 
 Moving sums run over an unpartitioned window, which is sound only because they run after
 the aggregation to one row per calendar day: a bounded, small input.
@@ -21,17 +21,26 @@ from reelstar.plans.warehouse import Star
 from reelstar.sources.raw import Sources
 
 
+DIMENSION_KEYS = {
+    "dim_date": "date_id", "dim_category": "category_sk", "dim_store": "store_sk", "dim_geography": "geography_sk",
+}
+
+
 def _fact_with(star: Star, *dims: str) -> DataFrame:
-    df = star.fact
-    keys = {"dim_date": "date_id", "dim_category": "category_sk", "dim_store": "store_sk",
-            "dim_geography": "geography_sk"}
+    """Revenue and fact rows per combination of the dimensions' keys, with their columns.
+
+    The fact is summed by its keys first, so labels are looked up for few rows.
+    """
+    df = star.fact.groupBy(*[DIMENSION_KEYS[name] for name in dims]).agg(
+        F.sum("revenue_amount").alias("revenue_amount"), F.count(F.lit(1)).alias("fact_rows")
+    )
     for name in dims:
-        df = df.join(star.star_dim(name), keys[name])
+        df = df.join(star.star_dim(name), DIMENSION_KEYS[name])
     return df
 
 
 def _revenue(name: str = "total_revenue"):
-    return F.sum("revenue_amount").alias(name)
+    return F.sum("revenue_amount").cast("decimal(20,2)").alias(name)
 
 
 def revenue_daily_basic(star: Star) -> DataFrame:
@@ -104,7 +113,7 @@ def revenue_daily(star: Star) -> DataFrame:
     return (
         _fact_with(star, "dim_date")
         .groupBy("date_id", "year", "quarter", "month", "month_name", "week", "day_name")
-        .agg(_revenue(), F.count(F.lit(1)).alias("fact_rows"))
+        .agg(_revenue(), F.sum("fact_rows").alias("fact_rows"))
         .orderBy("date_id")
     )
 
@@ -124,7 +133,7 @@ def revenue_by_category(star: Star) -> DataFrame:
     return (
         _fact_with(star, "dim_category")
         .groupBy("category_id", "category_name")
-        .agg(_revenue(), F.count(F.lit(1)).alias("fact_rows"))
+        .agg(_revenue(), F.sum("fact_rows").alias("fact_rows"))
         .orderBy(F.desc("total_revenue"), "category_id")
     )
 
@@ -134,7 +143,7 @@ def revenue_by_store(star: Star) -> DataFrame:
     return (
         _fact_with(star, "dim_store")
         .groupBy("store_id")
-        .agg(_revenue(), F.count(F.lit(1)).alias("fact_rows"))
+        .agg(_revenue(), F.sum("fact_rows").alias("fact_rows"))
         .orderBy("store_id")
     )
 
@@ -219,9 +228,9 @@ def star_daily_preview(star: Star, n: int = 5) -> DataFrame:
 def top_categories(star: Star, n: int = 5) -> DataFrame:
     """The ``n`` categories with the highest revenue, ties broken by name."""
     return (
-        revenue_star_daily_unsorted(star)
+        _fact_with(star, "dim_category")
         .groupBy("category_name")
-        .agg(F.sum("revenue").alias("revenue"))
+        .agg(F.sum("revenue_amount").alias("revenue"))
         .orderBy(F.desc("revenue"), F.col("category_name").asc_nulls_last())
         .limit(n)
     )
@@ -230,9 +239,9 @@ def top_categories(star: Star, n: int = 5) -> DataFrame:
 def top_countries(star: Star, n: int = 5) -> DataFrame:
     """The ``n`` store countries with the highest revenue, ties broken by name."""
     return (
-        revenue_star_daily_unsorted(star)
+        _fact_with(star, "dim_store")
         .groupBy("country")
-        .agg(F.sum("revenue").alias("revenue"))
+        .agg(F.sum("revenue_amount").alias("revenue"))
         .orderBy(F.desc("revenue"), F.col("country").asc_nulls_last())
         .limit(n)
     )
@@ -243,7 +252,7 @@ def revenue_by_country(star: Star) -> DataFrame:
     return (
         _fact_with(star, "dim_store")
         .groupBy("country")
-        .agg(_revenue(), F.count(F.lit(1)).alias("fact_rows"),
+        .agg(_revenue(), F.sum("fact_rows").alias("fact_rows"),
              F.countDistinct("store_id").alias("stores"))
         .orderBy(F.desc("total_revenue"), F.col("country").asc_nulls_last())
     )
@@ -258,7 +267,7 @@ def top_stores(star: Star) -> DataFrame:
     per_store = (
         _fact_with(star, "dim_store")
         .groupBy("store_id")
-        .agg(_revenue(), F.count(F.lit(1)).alias("fact_rows"))
+        .agg(_revenue(), F.sum("fact_rows").alias("fact_rows"))
         .withColumn("_neg_revenue", -F.col("total_revenue"))
     )
     place = star.star_dim("dim_store").where("is_current").select(
@@ -286,9 +295,9 @@ def store_month_summary(star: Star) -> DataFrame:
     """
     s = star.sources
     staff_side = (
-        _fact_with(star, "dim_store")
+        _fact_with(star, "dim_date", "dim_store")
         .groupBy("store_id", F.trunc("date_id", "month").alias("month"))
-        .agg(F.sum("revenue_amount").alias("staff_revenue"))
+        .agg(_revenue("staff_revenue"))
     )
     copy_store = s.table("inventory").select("inventory_id", "store_id")
     copy_side = (
