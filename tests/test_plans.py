@@ -64,7 +64,7 @@ def test_rewards_scan_pushes_instant_range(spark, sf_small):
 def test_fact_slice_prunes_months(spark, sf_small):
     store = TableStore(spark, tempfile.mkdtemp(prefix="reelstar-test-plan-"))
     build.store_fact(store, Warehouse(spark, sf_small).fact_revenue)
-    text = plan_text(build.read_fact_slice(store, dt.date(2022, 3, 1), 5))
+    text = plan_text(build.read_fact_slice(store, dt.date(2022, 3, 1), dt.date(2022, 4, 1), category_sk=5))
     assert "PartitionFilters: [isnotnull(payment_month" in text and "2022-03-01" in text
     assert "EqualTo(category_sk,5)" in text
 
