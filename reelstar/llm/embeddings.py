@@ -1,11 +1,14 @@
 """Near-duplicate embeddings by search on a graph index.
 
-Vectors of a label are dealt to overlapping shards around sampled centres. Each shard builds a
-graph of pruned neighbour lists, the lists of a vector are united over its shards, and every
-vector is then searched in the shard of its nearest centre: greedily from the shard's entry
-points and on through everything within range. Found pairs are verified in double precision,
-and an audit against brute force widens the search where it misses links. Equal vectors of a
-label are searched once, as one vector with a number of copies.
+Vectors of a label are dealt to overlapping shards around sampled centres, which are kept so far
+apart that a dense group has only one. Each shard builds a graph of pruned neighbour lists, the
+lists of a vector are united over its shards, and every vector is then searched in the shard of
+its nearest centre: greedily from the shard's entry points and on through everything within
+range. Vectors with very many others in range, and shards too large for one task, are compared
+directly. Found pairs are verified in double precision. Where an audit against brute force misses
+links, the vectors are dealt again with more overlap and searched more widely, in the end until
+every pair that can link was compared. Equal vectors of a label are searched once, as one vector
+with a number of copies.
 """
 
 from __future__ import annotations
@@ -21,7 +24,9 @@ from reelstar.llm.links import connected_components
 from reelstar.session import shared_dir
 
 COSINE = 0.98
-#: Each vector joins the shards of this many nearest centres.
+#: Twice the angle of a link: the most between two vectors that link with the same third one.
+TWO_LINKS = 2 * np.arccos(COSINE)
+#: Each vector joins the shards of this many nearest centres; doubled until the audit is content.
 OVERLAP = 4
 #: Vectors for each centre, and the most centres, which every task holds in memory.
 VECTORS_PER_CENTRE = 2000
@@ -64,22 +69,38 @@ def _units(values: pd.Series) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _shards(vectors: DataFrame) -> DataFrame:
-    """Each vector once for each of its shards; ``home`` marks the nearest centre."""
+def _centres(vectors: DataFrame) -> dict[int, np.ndarray]:
+    """Sampled unit vectors for each vector size, more than TWO_LINKS apart."""
     wanted = min(MOST_CENTRES, -(-vectors.count() // VECTORS_PER_CENTRE))
     sample = vectors.orderBy(F.xxhash64("vec_id")).limit(wanted).select("size", "values").toPandas()
-    centres = {size: _units(group["values"]) for size, group in sample.groupby("size")}
+    centres = {}
+    for size, group in sample.groupby("size"):
+        units, kept = _units(group["values"]), np.ones(len(group), bool)
+        for place in range(len(units)):
+            if kept[place]:
+                kept[place + 1 :] &= units[place + 1 :] @ units[place] < np.cos(TWO_LINKS)
+        centres[size] = units[kept]
+    return centres
+
+
+def _shards(vectors: DataFrame, centres: dict[int, np.ndarray], overlap: int) -> DataFrame:
+    """Each vector once for each of its shards; ``home`` marks the nearest centre."""
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for size, group in batch.groupby("size"):
                 units = _units(group["values"])
-                known = centres.get(size, np.ones((1, size)))
-                near = np.argsort(-units @ known.T, axis=1, kind="stable")[:, :OVERLAP]
-                for rank, centre in enumerate(near.T):
+                likeness = np.clip(units @ centres.get(size, np.ones((1, size))).T, -1, 1)
+                near = np.argsort(-likeness, axis=1, kind="stable")[:, :overlap]
+                angles = np.arccos(np.take_along_axis(likeness, near, axis=1))
+                # By the triangle inequality, no vector at home with a centre farther than this links with the vector.
+                joined = angles <= angles[:, :1] + TWO_LINKS + 1e-6
+                for rank in np.flatnonzero(joined.any(axis=0)):
+                    here = joined[:, rank]
+                    rows = group[here]
                     yield pd.DataFrame({
-                        "vec_id": group["vec_id"], "copies": group["copies"], "label": group["label"] + f":{size}", "unit": list(units),
-                        "centre": centre, "home": rank == 0,
+                        "vec_id": rows["vec_id"], "copies": rows["copies"], "label": rows["label"] + f":{size}",
+                        "unit": list(units[here]), "centre": near[here, rank], "home": rank == 0,
                     })
 
     dealt = vectors.mapInPandas(deal, MEMBER).checkpoint()
@@ -89,7 +110,7 @@ def _shards(vectors: DataFrame) -> DataFrame:
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     return parted.withColumn("other", other).withColumns(
         {"low": F.least("own", "other"), "high": F.greatest("own", "other")}
-    ).drop("parts", "other")
+    ).drop("other")
 
 
 SHARD = ["label", "centre", "low", "high"]
@@ -141,15 +162,21 @@ def _table(rows: pd.DataFrame) -> np.ndarray:
     return table
 
 
-def search(units: np.ndarray, table: np.ndarray, queries: np.ndarray, beam: int) -> np.ndarray:
+def search(units: np.ndarray, table: np.ndarray | None, queries: np.ndarray, beam: float) -> np.ndarray:
     """Likeness of each query row to the rows that its search met; -2 where it never came."""
     count, lines = len(units), np.arange(len(queries))[:, None]
+    if beam >= count:
+        return units[queries] @ units.T
     met = np.full((len(queries), count), -2.0)
     entries = np.unique(np.linspace(0, count - 1, ENTRIES).astype(int))
     met[:, entries] = units[queries] @ units[entries].T
     open_ = met > -2
     while True:
-        worst = np.partition(met, -min(beam, count), axis=1)[:, -min(beam, count)]
+        worst = np.partition(met, -beam, axis=1)[:, -beam]
+        # With a beam full of rows in range, comparing all rows takes less time than following those.
+        crowded = (worst >= COSINE) & open_.any(axis=1)
+        if crowded.any():
+            met[crowded], open_[crowded] = units[queries[crowded]] @ units.T, False
         # The beam holds the best so far; whatever is in range is followed without limit.
         waiting = np.where(open_ & ((met >= worst[:, None]) | (met >= COSINE)), met, -2)
         best = np.argpartition(-waiting, min(4, count - 1), axis=1)[:, :4]
@@ -166,12 +193,13 @@ def search(units: np.ndarray, table: np.ndarray, queries: np.ndarray, beam: int)
         open_[query, node] = True
 
 
-def _searcher(beam: int):
+def _searcher(beam: float):
     def find(rows: pd.DataFrame) -> pd.DataFrame:
         """Link counts of the shard's home vectors, and a root for every vector that got linked."""
         units, ids, own = np.array(rows["unit"].tolist()), rows["vec_id"].to_numpy(), rows["own"].to_numpy()
         copies = rows["copies"].to_numpy()
-        table, roots, counts = _table(rows), np.arange(len(ids)), np.zeros(len(ids), np.int64)
+        table = _table(rows) if beam < len(ids) else None
+        roots, counts = np.arange(len(ids)), np.zeros(len(ids), np.int64)
         same_part = rows["low"].iloc[0] == rows["high"].iloc[0]
         home = np.flatnonzero(rows["home"])
         for queries in np.array_split(home, -(-len(home) // 256) or 1):
@@ -202,6 +230,17 @@ def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
             roots[:] = roots[roots]
 
 
+def _search_shards(shards: DataFrame, beam: int) -> DataFrame:
+    """Link counts and roots from all shards: by graph where a task holds the shard, else by comparing its parts."""
+    found = "vec_id long, n_links long, root long"
+    whole = shards.where("parts = 1")
+    lists = whole.groupBy(*SHARD).applyInPandas(_build, "vec_id long, neighbours array<long>")
+    united = lists.groupBy("vec_id").agg(F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"))
+    searched = whole.join(united.hint("rebalance"), "vec_id").groupBy(*SHARD).applyInPandas(_searcher(beam), found)
+    compared = shards.where("parts > 1").groupBy(*SHARD).applyInPandas(_searcher(float("inf")), found)
+    return searched.unionByName(compared)
+
+
 def exact_link_counts(vectors: DataFrame, queries: pd.DataFrame) -> DataFrame:
     """True number of links of each query vector (vec_id, label, size, values) to the copies of others."""
     groups = {key: (group["vec_id"].to_numpy(), _units(group["values"])) for key, group in queries.groupby(["label", "size"])}
@@ -232,21 +271,19 @@ def near_duplicates(embeddings: DataFrame) -> DataFrame:
     ).checkpoint()
     # One row stands for all copies, so that a vector with very many of them costs no more than another.
     vectors = keyed.join(copies, ["vec_id", "copy_key"]).dropDuplicates(["vec_id", "copy_key"]).checkpoint()
-    shards = _shards(vectors).checkpoint()
-    lists = shards.groupBy(*SHARD).applyInPandas(_build, "vec_id long, neighbours array<long>")
-    united = lists.groupBy("vec_id").agg(F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"))
-    indexed = shards.join(united.hint("rebalance"), "vec_id").checkpoint()
+    centres = _centres(vectors)
     audited = vectors.orderBy(F.xxhash64(F.lit("audit"), "vec_id")).limit(AUDITED).toPandas()
     truth = exact_link_counts(vectors, audited).toPandas().set_index("vec_id")["n_true"]
-    beam = BEAM
+    overlap, beam, most = OVERLAP, BEAM, max(map(len, centres.values()), default=1)
     while True:
-        found = indexed.groupBy(*SHARD).applyInPandas(_searcher(beam), "vec_id long, n_links long, root long").checkpoint()
+        found = _search_shards(_shards(vectors, centres, overlap).checkpoint(), beam).checkpoint()
         counts = found.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
         known = counts.where(F.col("vec_id").isin([int(i) for i in truth.index])).toPandas().set_index("vec_id")["n_links"]
         missed = (truth - known.reindex(truth.index, fill_value=0)).clip(lower=0).sum()
-        if missed <= (1 - RECALL) * truth.sum() or beam >= PART:
+        everything = overlap >= most and beam >= PART  # all pairs that can link were compared
+        if missed <= (1 - RECALL) * truth.sum() or everything:
             break
-        beam *= 2
+        overlap, beam = 2 * overlap, 2 * beam
     roots = connected_components(found.where("root != vec_id").select(F.col("vec_id").alias("a"), F.col("root").alias("b")))
     groups = copies.join(counts, "vec_id").join(roots, F.col("vec_id") == F.col("node"), "left").select(
         "copy_key", (F.col("n_links") + F.col("copies") - 1).alias("links"), F.coalesce("component", "vec_id").alias("component")

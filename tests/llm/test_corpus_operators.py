@@ -105,6 +105,23 @@ def test_embedding_links_match_brute_force(spark):
     assert all(got[i].n_links == 0 and got[i].component_id == i for i in [*range(1000, 1005), 2000])
 
 
+@pytest.mark.parametrize(("part", "overlap", "spread"), [(4000, 4, 0.012), (150, 4, 0.012), (4000, 1, 0.035)])
+def test_links_of_a_dense_group_are_found(spark, monkeypatch, part, overlap, spread):
+    monkeypatch.setattr(embeddings, "VECTORS_PER_CENTRE", 20)
+    monkeypatch.setattr(embeddings, "PART", part)
+    monkeypatch.setattr(embeddings, "OVERLAP", overlap)
+    rng = np.random.default_rng(5)
+    near = rng.normal(size=16) / 4 + rng.normal(size=(600, 16)) * spread * np.where(np.arange(16) < 5, 3, 1)
+    vectors = np.vstack([near, rng.normal(size=(300, 16))])
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(vectors)]
+    got = {r.vec_id: r.n_links for r in embeddings.near_duplicates(
+        spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    true = (units @ units.T >= embeddings.COSINE).sum(axis=1) - 1
+    found = np.array([got[i] for i in range(len(vectors))])
+    assert true.sum() > 5000 and (found <= true).all() and found.sum() >= embeddings.RECALL * true.sum()
+
+
 @pytest.mark.parametrize("busy", [repeated_text.BUSY, 1])
 def test_repeats_match_brute_force(docs, monkeypatch, busy):
     monkeypatch.setattr(repeated_text, "BUSY", busy)
