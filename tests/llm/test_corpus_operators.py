@@ -198,6 +198,16 @@ def test_main_text(spark):
     assert (got[10], got[11], got[12]) == ("Té\na b c", "one\ntwo", "")
 
 
+@pytest.mark.parametrize("page", [
+    "<p>x</p><article class='post category-social'>{}</article>", "<main class='no-sidebar'>{}</main><p>x</p>",
+    "<div class='layout with-sidebar'><p>x</p><article>{}</article></div>", "<form><nav>n</nav><main>{}</main></form>",
+    "<div class=sidebar><div>x</div><article class=social>{}</article></div>", "<header>x<article>{}</article></header>",
+    "<nav>x<article>{}<aside>left open</article><article></article>",
+])
+def test_articles_stay_whatever_is_around_them(page):
+    assert main_text.blocks(page.format("<p>a</p><div class='cookie-notice'>c</div><p>b</p>")) == (["a", "b"], True)
+
+
 def test_operators_take_empty_tables(spark, docs):
     none = docs.limit(0)
     bench = spark.createDataFrame([], "item_id long, text string")
