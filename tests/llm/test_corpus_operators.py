@@ -198,6 +198,21 @@ def test_main_text(spark):
     assert (got[10], got[11], got[12]) == ("Té\na b c", "one\ntwo", "")
 
 
+def test_templates_go_from_copied_pages_and_short_articles(spark):
+    menu = "".join(f"<p>menu line {i}</p>" for i in range(9))
+    article = "".join(f"<p>long article line {i}</p>" for i in range(20))
+    rows = [(i, f"http://copies.example/a?v={i}", menu + article) for i in range(6)]
+    rows += [(6, "http://copies.example/a?print", menu + article + "<p>print</p>"), (7, "http://copies.example/b", menu + "<p>other</p>" * 9)]
+    rows += [(10 + i, f"http://short.example/{i}", f"{menu}<p>short {i}</p>") for i in range(3)]
+    rows += [(20 + i, f"http://same.example/a?{i}", f"{article}<p>{i}</p>") for i in range(2)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.main_text for r in main_text.extract_text(pages).collect()}
+    lines = "\n".join(f"long article line {i}" for i in range(20))
+    assert [got[i] for i in range(7)] == [lines] * 6 + [lines + "\nprint"]
+    assert [got[10 + i] for i in range(3)] == [f"short {i}" for i in range(3)]
+    assert [got[20 + i] for i in range(2)] == [f"{lines}\n{i}" for i in range(2)]
+
+
 @pytest.mark.parametrize("page", [
     "<p>x</p><article class='post category-social'>{}</article>", "<main class='no-sidebar'>{}</main><p>x</p>",
     "<div class='layout with-sidebar'><p>x</p><article>{}</article></div>", "<form><nav>n</nav><main>{}</main></form>",
