@@ -121,6 +121,11 @@ def near_duplicate_groups(documents: DataFrame, shingle: int = SHINGLE) -> DataF
     DISTANCE bits. Texts without words, null ones included, share the fingerprint 0. Rows
     without id take part, but never name a component. Copies are grouped before any comparison.
     """
+    return _grouped(documents, shingle).select("doc_id", "fingerprint", "component_id")
+
+
+def _grouped(documents: DataFrame, shingle: int) -> DataFrame:
+    """The groups, and as ``first_print`` a fingerprint that the group's smallest doc_id has in it."""
     shared_dir(documents.sparkSession)
     prints = documents.select("doc_id", fingerprint(F.col("text"), shingle).alias("fingerprint")).checkpoint()
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_doc")).checkpoint()
@@ -129,19 +134,31 @@ def near_duplicate_groups(documents: DataFrame, shingle: int = SHINGLE) -> DataF
     rooted = distinct.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "first_doc", F.coalesce("component", "fingerprint").alias("root")
     ).checkpoint()
-    smallest = rooted.groupBy("root").agg(F.min("first_doc").alias("component_id")).hint("rebalance")
-    named = rooted.join(smallest, "root").select("fingerprint", "component_id").hint("rebalance")
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    first = F.min(F.struct(F.col("first_doc").isNull().alias("unnamed"), "first_doc", "fingerprint")).alias("first")
+    smallest = rooted.groupBy("root").agg(first).select(
+        "root", F.col("first.first_doc").alias("component_id"), F.col("first.fingerprint").alias("first_print")
+    ).hint("rebalance")
+    named = rooted.join(smallest, "root").select("fingerprint", "component_id", "first_print").hint("rebalance")
+    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id", "first_print")
 
 
 def one_per_group(documents: DataFrame, shingle: int = SHINGLE) -> DataFrame:
-    """The documents, all columns kept, with only the smallest doc_id of each near-duplicate group.
+    """The documents, all columns kept, with one row of each near-duplicate group.
 
-    Repeated rows of that document and rows without id stay.
+    It is a row with the group's smallest doc_id, or one without id if the group has no other.
     """
-    groups = near_duplicate_groups(documents, shingle)
-    extra = groups.where(F.col("doc_id") > F.col("component_id")).select("doc_id").distinct()
-    return documents.join(extra, "doc_id", "left_anti").select(*documents.columns)
+    groups = _grouped(documents, shingle)
+    first = F.col("doc_id").eqNullSafe(F.col("component_id")) & (F.col("fingerprint") == F.col("first_print"))
+    rows = groups.groupBy(F.col("doc_id").alias("row_id"), F.col("fingerprint").alias("row_print")).agg(
+        F.count("*").alias("copies"), F.first(first).alias("first")
+    ).where("copies > 1 OR NOT first").checkpoint()
+    keyed = documents.withColumn("own_print", fingerprint(F.col("text"), shingle))
+    same = F.col("doc_id").eqNullSafe(F.col("row_id")) & (F.col("own_print") == F.col("row_print"))
+    kept = keyed.join(rows, same, "left_anti")
+    repeated = rows.where("first")
+    if not repeated.isEmpty():
+        kept = kept.unionByName(keyed.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "own_print"]))
+    return kept.select(*documents.columns)
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

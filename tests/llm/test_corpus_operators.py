@@ -162,6 +162,14 @@ def test_simhash_groups_match_brute_force(docs):
     assert {r.doc_id for r in simhash.one_per_group(docs).collect()} == set(roots.values())
 
 
+def test_one_row_stays_of_repeated_and_missing_ids(spark):
+    rng = random.Random(8)
+    a, b, c, d = (made_text(rng, 50) for _ in range(4))
+    rows = [(1, a), (1, a), (2, a), (None, a), (None, b), (None, b), (5, c), (5, a), (6, c), (7, d), (None, None), (None, "")]
+    kept = simhash.one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter((r.doc_id, r.text or "") for r in kept) == Counter([(1, a), (None, b), (5, c), (7, d), (None, "")])
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(7, 7), (41, 40), (-5, 130)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
