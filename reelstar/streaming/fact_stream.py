@@ -69,6 +69,9 @@ def payment_stream(
     payment table is an error.
     """
     reader = spark.readStream.schema(RAW_SCHEMAS["payment"]).option("maxFilesPerTrigger", files_per_trigger)
+    path = spark._jvm.org.apache.hadoop.fs.Path(source_path(folder, "payment"))
+    if file_pattern is None and path.getFileSystem(spark._jsc.hadoopConfiguration()).isFile(path):
+        file_pattern = path.getName()  # only folders can be streamed
     if file_pattern is None:
         return reader.parquet(source_path(folder, "payment"))
     return reader.option("pathGlobFilter", file_pattern).parquet(folder)
