@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from reelstar.functions.hashing import record_hash as digest
 from reelstar.functions.keys import dense_keys, discarding_copies
 from reelstar.operators.scd2 import initial_versions
-from reelstar.plans import build, catalog, extra_dimensions, payment_details, quality, rentals, reports, views
+from reelstar.plans import build, catalog, extra_dimensions, payment_details, place_slices, quality, rentals, reports, views
 from reelstar.plans.dimensions import store_places
 from reelstar.plans.film_text import film_terms as term_index
 from reelstar.plans.history import HistoryWarehouse, merge_present_state
@@ -196,6 +196,16 @@ def fact_layout(spark: SparkSession, folder: str) -> DataFrame:
     return build.read_fact_slice(store, dt.date(2022, 3, 1), dt.date(2022, 4, 1), category_sk=5)
 
 
+def fact_slices(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the fact by place; read the store with the last key and the city with the first one."""
+    store = _store(spark, "places")
+    place_slices.store_by_place(store, Warehouse(spark, folder).fact_revenue)
+    ends = place_slices.stored_files(store).agg(F.max("greatest_store_sk"), F.min("least_geography_sk")).first()
+    slices = (("store", place_slices.read_place(store, store_sk=ends[0])), ("city", place_slices.read_place(store, geography_sk=ends[1])))
+    of_store, of_city = (rows.drop("revenue_id").select(F.lit(name).alias("slice"), "*") for name, rows in slices)
+    return of_store.unionByName(of_city)
+
+
 def warehouse_build(spark: SparkSession, folder: str) -> DataFrame:
     """Build, store, check and publish the star schema; return the stored fact."""
     return build.build_warehouse(spark, folder, _store(spark, "warehouse")).fact_revenue
