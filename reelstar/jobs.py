@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from reelstar.functions.hashing import record_hash as digest
 from reelstar.functions.keys import dense_keys, discarding_copies
+from reelstar.operators import references
 from reelstar.operators.scd2 import initial_versions
 from reelstar.plans import build, catalog, extra_dimensions, payment_details, place_slices, quality, rentals, reports, views
 from reelstar.plans.dimensions import store_places
@@ -23,7 +24,7 @@ from reelstar.plans.history import HistoryWarehouse, merge_present_state
 from reelstar.plans.quarantine import payments_left_out
 from reelstar.plans.warehouse import Warehouse
 from reelstar.session import use_utc, warehouse_root
-from reelstar.sources.raw import Sources, scan_payment
+from reelstar.sources.raw import Sources, scan_payment, source_path
 from reelstar.sources.tables import TableStore
 from reelstar.streaming import fact_stream
 
@@ -206,6 +207,14 @@ def fact_slices(spark: SparkSession, folder: str) -> DataFrame:
     return of_store.unionByName(of_city)
 
 
+def catalogue_purge(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the catalogue without never-rented copies and what then has no use; list the removed rows."""
+    use_utc(spark)
+    store = _store(spark, "purged")
+    store.adopt({t: source_path(folder, t) for t in ("inventory", "rental", "film", "film_category", "film_actor", "actor", "category")})
+    return references.purge_catalogue(store)
+
+
 def warehouse_build(spark: SparkSession, folder: str) -> DataFrame:
     """Build, store, check and publish the star schema; return the stored fact."""
     return build.build_warehouse(spark, folder, _store(spark, "warehouse")).fact_revenue

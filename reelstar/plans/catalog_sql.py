@@ -174,3 +174,18 @@ FROM owned o CROSS JOIN months m
 LEFT JOIN rented r ON r.category = o.category AND r.month = m.month
 ORDER BY o.category, m.month
 """
+
+# Never-rented copies, and the films, actors and categories that then have no use.
+CATALOGUE_PURGE = """
+WITH copies AS (SELECT * FROM inventory WHERE inventory_id IN (SELECT inventory_id FROM rental)),
+gone AS (SELECT film_id FROM film WHERE film_id NOT IN (SELECT film_id FROM copies))
+SELECT 'inventory' AS table_name, inventory_id AS row_id FROM inventory WHERE inventory_id NOT IN (SELECT inventory_id FROM copies)
+UNION ALL
+SELECT 'film', film_id FROM gone
+UNION ALL
+SELECT 'actor', actor_id FROM actor
+WHERE actor_id NOT IN (SELECT actor_id FROM film_actor WHERE film_id NOT IN (SELECT film_id FROM gone))
+UNION ALL
+SELECT 'category', category_id FROM category
+WHERE category_id NOT IN (SELECT category_id FROM film_category WHERE film_id NOT IN (SELECT film_id FROM gone))
+"""

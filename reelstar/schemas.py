@@ -150,6 +150,16 @@ REFERENCES: tuple[tuple[str, str, str, str], ...] = (
     ("store", "address_id", "address", "address_id"),
 )
 
+# All references along which keys change: the ones above, and films to their languages.
+KEY_REFERENCES = REFERENCES + (
+    ("film", "language_id", "language", "language_id"),
+    ("film", "original_language_id", "language", "language_id"),
+)
+# References that refuse a change of the keys they hold; through all others new keys are carried on.
+FIXED_REFERENCES = frozenset({
+    ("payment", "customer_id"), ("payment", "staff_id"), ("payment", "rental_id"), ("staff", "store_id"),
+})
+
 # Film ratings the schema's rating type allows, and the year domain's bounds.
 MPAA_RATINGS: tuple[str, ...] = ("G", "PG", "PG-13", "R", "NC-17")
 YEAR_RANGE: tuple[int, int] = (1901, 2155)

@@ -125,6 +125,10 @@ class TableStore:
             reader = reader.schema(schema)
         return reader.parquet(path)
 
+    def adopt(self, tables: dict[str, str]) -> None:
+        """Make Parquet files or folders that lie elsewhere the current versions of tables, without copying them."""
+        self.commit_staged([(table, _stamp(), path) for table, path in tables.items()])
+
     def replace_many(self, tables: dict[str, DataFrame]) -> None:
         """Replace several tables at once: all are written first, then one commit record file
         makes every new version current together, so readers never see a mix of old and new
