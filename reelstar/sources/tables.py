@@ -8,10 +8,15 @@ and a job that stopped part way leaves nothing visible. Appends add a new segmen
 the current version, committed the same way. Nothing is ever deleted; earlier versions stay
 where they were written.
 
+The log is cut into numbered parts. Each part starts with a manifest of all current segments and
+takes the commits after it, up to ``COMMITS_PER_PART``; then a new part begins. Readers open the
+newest part only and read all segments of a table in one scan, so neither gets slower with the
+number of commits ever made. One writer at a time is assumed.
+
 Layout under ``root``::
 
-    <table>/v-<version>/s-<segment>/part-*.parquet   (optionally partitioned below)
-    _commits/part-*.json                             (one record per commit)
+    <table>/v-<version>/_segment=<name>/part-*.parquet   (optionally partitioned below)
+    _commits/log-<number>/part-*.json                    (a manifest, then one record per commit)
 """
 
 from __future__ import annotations
@@ -35,6 +40,10 @@ COMMIT_SCHEMA = T.StructType(
     ]
 )
 
+#: Commits after the manifest in one part of the log.
+COMMITS_PER_PART = 50
+SEGMENT = "_segment"
+
 
 def _stamp() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
@@ -48,13 +57,30 @@ class TableStore:
         self.root = root.rstrip("/")
         self._log: list | None = None
 
+    def _listed(self, folder: str) -> list[str]:
+        """Names in a folder; none if it does not exist."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+        files = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        return sorted(f.getPath().getName() for f in files.listStatus(path)) if files.exists(path) else []
+
+    def _log_parts(self) -> list[str]:
+        return [name for name in self._listed(f"{self.root}/_commits") if name.startswith("log-")]
+
+    def _newest_part(self) -> tuple[str | None, int]:
+        """The newest part of the log that has its manifest, and the number of files in it."""
+        for name in reversed(self._log_parts()):
+            files = sum(file.startswith("part-") for file in self._listed(f"{self.root}/_commits/{name}"))
+            if files:
+                return name, files
+        return None, 0
+
     def _commits(self) -> list:
-        """The commit records (a handful of small rows), read once per store instance and
-        refreshed after this instance commits."""
+        """Records of all current segments and of the latest commits, read once per store
+        instance and again after this instance commits."""
         if self._log is None:
-            try:
-                df = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/_commits")
-                self._log = df.collect()
+            part, _ = self._newest_part()
+            try:  # without parts, the commits lie in the folder itself or there are none
+                self._log = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/_commits/{part or ''}").collect()
             except AnalysisException:
                 self._log = []
         return self._log
@@ -66,11 +92,17 @@ class TableStore:
         """Append commit records as one file: they become visible together."""
         now = time.time_ns()
         record = [(*r, now) for r in records]
+        part, files = self._newest_part()
+        if part is None or files > COMMITS_PER_PART:
+            current = {table: self.current(table)[0] for table in {r["table"] for r in self._commits()}}
+            record = [tuple(r) for r in self._commits() if current[r["table"]] == r["version"]] + record
+            last = max((int(name.removeprefix("log-")) for name in self._log_parts()), default=0)
+            part = f"log-{last + 1:09d}"
         (
             self.spark.createDataFrame(record, COMMIT_SCHEMA)
             .coalesce(1)
             .write.mode("append")
-            .json(f"{self.root}/_commits")
+            .json(f"{self.root}/_commits/{part}")
         )
         self._log = None
 
@@ -99,7 +131,7 @@ class TableStore:
         """Write ``df`` as a new version of ``table`` (one segment, named ``segment``) and
         make it current."""
         version = _stamp()
-        path = f"{self.root}/{table}/v-{version}/s-{segment}"
+        path = f"{self.root}/{table}/v-{version}/{SEGMENT}={segment}"
         self._write(df, path, partition_by)
         self._commit(table, version, segment, path, "replace")
         return path
@@ -111,7 +143,7 @@ class TableStore:
         ``read_path`` reads one before that.
         """
         version = _stamp()
-        path = f"{self.root}/{table}/v-{version}/s-0"
+        path = f"{self.root}/{table}/v-{version}/{SEGMENT}=0"
         self._write(df, path, partition_by)
         return table, version, path
 
@@ -154,7 +186,7 @@ class TableStore:
         if segment is not None and self.has_segment(table, segment):
             return ""
         name = segment or _stamp()
-        path = f"{self.root}/{table}/v-{version}/s-{name}-{uuid.uuid4().hex[:8]}"
+        path = f"{self.root}/{table}/v-{version}/{SEGMENT}={name}-{uuid.uuid4().hex[:8]}"
         self._write(df, path, partition_by)
         self._commit(table, version, name, path, "append")
         return path
@@ -166,7 +198,7 @@ class TableStore:
             version, _ = self.current(table)
             if version is None:
                 raise FileNotFoundError(f"table {table!r} has no committed version to append to")
-            path = f"{self.root}/{table}/v-{version}/s-{segment}-{uuid.uuid4().hex[:8]}"
+            path = f"{self.root}/{table}/v-{version}/{SEGMENT}={segment}-{uuid.uuid4().hex[:8]}"
             self._write(df, path, partition_by)
             records.append((table, version, segment, path, "append"))
         self._commit_records(records)
@@ -180,15 +212,15 @@ class TableStore:
 
     def read(self, table: str, schema: T.StructType | None = None) -> DataFrame:
         """The current version of ``table``; an error if it was never committed."""
-        _, paths = self.current(table)
+        version, paths = self.current(table)
         if not paths:
             raise FileNotFoundError(f"table {table!r} has no committed version under {self.root}")
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        # Each segment is its own root (partition folders sit below it), so segments are read
-        # one by one and unioned rather than handed to one reader as mixed base paths.
-        parts = [reader.parquet(p) for p in paths]
+        base = f"{self.root}/{table}/v-{version}"
+        segments = [p for p in paths if p.startswith(f"{base}/{SEGMENT}=")]
+        reader = lambda: self.spark.read.schema(schema) if schema is not None else self.spark.read
+        parts = [reader().option("basePath", base).parquet(*segments).drop(SEGMENT)] if segments else []
+        for path in sorted(set(paths) - set(segments)):  # adopted files
+            parts.append(reader().parquet(path))
         table_df = parts[0]
         for part in parts[1:]:
             table_df = table_df.unionByName(part)
