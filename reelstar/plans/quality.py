@@ -3,21 +3,25 @@
 Every check returns rows of ``(check, violations, passed)``. The checks themselves never
 raise; ``quality_gate`` runs the three load-time checks and raises naming every failed one.
 
-Reference checks count the child's key values first (an aggregate with a map-side partial
-step) and anti-join the distinct values against the parent, so a hot key such as the
-walk-in customer costs one row per task, and the join sees each key value once.
+Reference checks look keys up in parents measured small. For a large parent they count the child's
+key values first (an aggregate with a map-side partial step) and anti-join the distinct values, so a
+hot key such as the walk-in customer costs one row per task, and the join sees each key value once.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Mapping
 from decimal import Decimal
 from functools import reduce
+from types import MappingProxyType
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelstar.plans.warehouse import Star
+from reelstar.operators.joins import broadcast_limit
+from reelstar.plans.warehouse import DIMENSIONS, Star
 from reelstar.schemas import (
     MPAA_RATINGS,
     NULLABLE_COLUMNS,
@@ -181,9 +185,20 @@ def _key(df: DataFrame, col: str) -> Column:
     return F.col(col).cast("long")
 
 
-def reference_orphans(spark: SparkSession, refs: list[tuple[str, DataFrame, str, DataFrame, str]]) -> DataFrame:
-    """Orphan counts of many references at once: ``refs`` holds (check name, child,
-    column, parent, parent column).
+def _orphans_by_lookup(child: DataFrame, refs: list[tuple[str, str, DataFrame, str]]) -> DataFrame:
+    """Orphan counts of references to parents measured small: the child is read once and not shuffled."""
+    counts = []
+    for place, (name, column, parent, parent_column) in enumerate(refs):
+        found = f"_found_{place}"
+        keys = parent.select(F.col(parent_column).alias(f"_key_{place}")).distinct().withColumn(found, F.lit(True))
+        child = child.join(F.broadcast(keys), F.col(column) == F.col(f"_key_{place}"), "left")
+        orphans = F.count_if(F.col(column).isNotNull() & F.col(found).isNull())
+        counts.append(F.struct(F.lit(name).alias("_ref"), orphans.alias("v")))
+    return child.agg(F.array(*counts).alias("c")).select(F.explode("c").alias("c")).select("c.*")
+
+
+def _orphans_by_key(refs: list[tuple[str, DataFrame, str, DataFrame, str]]) -> DataFrame:
+    """Orphan counts of references to large parents.
 
     Each child table is scanned once for all of its references (its key columns exploded into
     (reference, key) pairs); one aggregate with a map-side partial step counts rows per pair;
@@ -202,9 +217,29 @@ def reference_orphans(spark: SparkSession, refs: list[tuple[str, DataFrame, str,
     parents = _union(
         [parent.select(F.lit(name).alias("_ref"), _key(parent, pcol).alias("_k")) for name, _, _, parent, pcol in refs]
     )
-    missing = counts.join(parents, ["_ref", "_k"], "left_anti").groupBy("_ref").agg(F.sum("count").alias("v"))
+    return counts.join(parents, ["_ref", "_k"], "left_anti").groupBy("_ref").agg(F.sum("count").alias("v"))
+
+
+def reference_orphans(
+    spark: SparkSession, refs: list[tuple[str, DataFrame, str, DataFrame, str]], rows: Mapping[int, int] = MappingProxyType({})
+) -> DataFrame:
+    """Orphan counts of many references at once: ``refs`` holds (check name, child,
+    column, parent, parent column).
+
+    ``rows`` gives known row counts of parents by ``id``. Children look their keys up in parents
+    that these prove small; only keys of the other references are shuffled.
+    """
+    looked_up: dict[int, tuple[DataFrame, list]] = {}
+    shuffled = []
+    for ref in refs:
+        name, child, column, parent, parent_column = ref
+        if rows.get(id(parent), math.inf) <= broadcast_limit(spark):
+            looked_up.setdefault(id(child), (child, []))[1].append((name, column, parent, parent_column))
+        else:
+            shuffled.append(ref)
+    parts = [_orphans_by_lookup(*group) for group in looked_up.values()] + ([_orphans_by_key(shuffled)] if shuffled else [])
     names = spark.createDataFrame([(name,) for name, *_ in refs], "_ref string")
-    return names.join(missing, "_ref", "left").select(
+    return names.join(_union(parts), "_ref", "left").select(
         F.col("_ref").alias("check"), F.coalesce(F.col("v"), F.lit(0)).cast("long").alias("violations")
     ).withColumn("passed", F.col("violations") == 0)
 
@@ -217,7 +252,10 @@ def check_foreign_keys(star: Star) -> DataFrame:
     for key, dim in (("date_id", "dim_date"), ("category_sk", "dim_category"),
                      ("store_sk", "dim_store"), ("geography_sk", "dim_geography")):
         refs.append((f"fact_revenue.{key}->{dim}.{key}", fact, key, getattr(star, dim), key))
-    return reference_orphans(star.spark, refs)
+    parents = dict.fromkeys(parent for _, _, parent, _ in REFERENCES)
+    rows = {id(s.raw(table)): count for table, count in s.row_counts(*parents).items()}
+    rows |= {id(getattr(star, dim)): star.dim_rows(dim) for dim in DIMENSIONS}
+    return reference_orphans(star.spark, refs, rows)
 
 
 def table_counts(star: Star) -> DataFrame:
