@@ -92,6 +92,14 @@ class Sources:
                 self._payment_range = (row["lo"], row["hi"]) if row is not None else (None, None)
         return {t: self._counts[t] for t in tables}
 
+    def with_payments(self, payments: DataFrame) -> Sources:
+        """The same tables with other payments, such as those of one delivery."""
+        other = Sources(self.spark, self.folder)
+        other._raw["payment"] = widen_money(payments)
+        found = payments.agg(F.count("*"), F.to_date(F.min("payment_date")), F.to_date(F.max("payment_date"))).first()
+        other._counts["payment"], other._payment_range = found[0], tuple(found[1:])
+        return other
+
     def payment_dates(self):
         """Earliest and latest delivered payment date (None for an empty table)."""
         if self._payment_range is None:

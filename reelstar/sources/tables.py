@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -191,17 +192,26 @@ class TableStore:
         self._commit(table, version, name, path, "append")
         return path
 
+    def stage_append(
+        self, table: str, df: DataFrame, segment: str, partition_by: tuple[str, ...] = ()
+    ) -> tuple[str, str, str, str, str]:
+        """Write ``df`` as a segment that is not yet visible; returns its record for ``commit_appends``."""
+        version, _ = self.current(table)
+        if version is None:
+            raise FileNotFoundError(f"table {table!r} has no committed version to append to")
+        path = f"{self.root}/{table}/v-{version}/{SEGMENT}={segment}-{uuid.uuid4().hex[:8]}"
+        self._write(df, path, partition_by)
+        return table, version, segment, path, "append"
+
+    def commit_appends(
+        self, appended: list[tuple[str, str, str, str, str]], staged: Sequence[tuple[str, str, str]] = ()
+    ) -> None:
+        """Make staged segments, and whole staged versions of other tables, current together."""
+        self._commit_records(appended + [(table, version, "0", path, "replace") for table, version, path in staged])
+
     def append_together(self, parts: dict[str, tuple[DataFrame, tuple[str, ...]]], segment: str) -> None:
         """Append one segment to several tables; all are written first and one record commits them."""
-        records = []
-        for table, (df, partition_by) in parts.items():
-            version, _ = self.current(table)
-            if version is None:
-                raise FileNotFoundError(f"table {table!r} has no committed version to append to")
-            path = f"{self.root}/{table}/v-{version}/{SEGMENT}={segment}-{uuid.uuid4().hex[:8]}"
-            self._write(df, path, partition_by)
-            records.append((table, version, segment, path, "append"))
-        self._commit_records(records)
+        self.commit_appends([self.stage_append(table, df, segment, by) for table, (df, by) in parts.items()])
 
     def has_segment(self, table: str, segment: str) -> bool:
         version, _ = self.current(table)
