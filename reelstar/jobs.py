@@ -17,7 +17,10 @@ from reelstar.functions.hashing import record_hash as digest
 from reelstar.functions.keys import dense_keys, discarding_copies
 from reelstar.operators import references
 from reelstar.operators.scd2 import initial_versions
-from reelstar.plans import build, catalog, extra_dimensions, payment_details, place_slices, quality, rentals, reports, views
+from reelstar.plans import (
+    build, catalog, extra_dimensions, forecast, payment_details, place_slices, quality, recommendations, rentals, reports,
+    views,
+)
 from reelstar.plans.dimensions import store_places
 from reelstar.plans.film_text import film_terms as term_index
 from reelstar.plans.history import HistoryWarehouse, merge_present_state
@@ -395,6 +398,20 @@ def film_terms(spark: SparkSession, folder: str) -> DataFrame:
     return term_index(_sources(spark, folder).table("film"))
 
 
+def films_rented_together(spark: SparkSession, folder: str) -> DataFrame:
+    return recommendations.films_rented_together(_sources(spark, folder))
+
+
+def revenue_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Store revenue at every level of time, place and category, and read it back."""
+    return build.refresh(_store(spark, "cube"), "revenue_cube", reports.revenue_cube(Warehouse(spark, folder)))
+
+
+def category_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily revenue expected of each film category in July 2022."""
+    return forecast.category_demand_forecast(Warehouse(spark, folder), dt.date(2022, 7, 1))
+
+
 # Streaming: the fact and daily totals kept current from the payment stream.
 
 def _stream_store(spark: SparkSession, folder: str) -> TableStore:

@@ -361,3 +361,34 @@ def store_staff_performance(s: Sources) -> DataFrame:
         F.sum("zero_payments").alias("zero_payments"),
         F.sum(elsewhere).alias("other_store_payments"),
     )
+
+
+def revenue_cube(star: Star) -> DataFrame:
+    """Revenue and payments at every level of time, place and film category, subtotals included.
+
+    Time is everything, year, quarter or month; place is everywhere, country, city or store; and
+    category is all or each one. Columns below a row's level are null. The fact is summed by its keys
+    and then by labels first, so the 32 levels are spread out from few rows.
+    """
+    place = star.dim_store.select("store_sk", "country", "city", "store_id")
+    keyed = star.fact.groupBy("date_id", "category_sk", "store_sk").agg(
+        F.sum("revenue_amount").alias("revenue"), F.count("*").alias("payments")
+    )
+    labelled = (
+        join_small(keyed, place, "store_sk", rows=star.dim_rows("dim_store"))
+        .join(star.star_dim("dim_category").select("category_sk", "category_name"), "category_sk")
+        .groupBy(
+            F.year("date_id").alias("year"), F.quarter("date_id").alias("quarter"), F.month("date_id").alias("month"),
+            "country", "city", "store_id", "category_name",
+        )
+        .agg(F.sum("revenue").alias("revenue"), F.sum("payments").alias("payments"))
+    )
+    levels = ["year", "quarter", "month"], ["country", "city", "store_id"], ["category_name"]
+    sets = [
+        [F.col(c) for c in levels[0][:time] + levels[1][:place] + levels[2][:category]]
+        for time in range(4) for place in range(4) for category in range(2)
+    ]
+    columns = [c for level in levels for c in level]
+    return labelled.groupingSets(sets, *columns).agg(
+        F.sum("revenue").cast("decimal(20,2)").alias("revenue"), F.sum("payments").alias("payments")
+    ).select(*columns, "revenue", "payments")
