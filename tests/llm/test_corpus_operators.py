@@ -231,6 +231,19 @@ def test_articles_stay_whatever_is_around_them(page):
     assert main_text.blocks(page.format("<p>a</p><div class='cookie-notice'>c</div><p>b</p>")) == (["a", "b"], True)
 
 
+@pytest.mark.parametrize("rest", [
+    "<section class=comments><article class=comment>c</article><article>d</article></section>", "<article class='comment'>c</article>",
+    "<aside><article>teaser</article><article>another</article></aside>", "<div class='related-posts'><article>r</article></div>",
+    "<div class='comment-list'>c</div><div id=ad-slot>ad</div>", "<form><article>poll</article></form>",
+])
+def test_other_articles_go(rest):
+    own = "<article class=post><p>a</p><p>b</p></article>"
+    assert main_text.blocks(own + rest) == main_text.blocks(rest + own) == (["a", "b"], True)
+    assert main_text.blocks(f"<main><p>a</p><p>b</p>{rest}</main>") == (["a", "b"], True)
+    # An article that is not marked is not mistaken for its comments.
+    assert main_text.blocks("<p>a</p><div>b</div><article class=comment>c</article>") == (["a", "b"], False)
+
+
 def test_operators_take_empty_tables(spark, docs):
     none = docs.limit(0)
     bench = spark.createDataFrame([], "item_id long, text string")
