@@ -12,6 +12,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelstar.llm.rows import packed
+
 SHARDS = 8
 #: Documents are numbered in this many independent parts, whose sizes then give each part its first slot.
 PARTS = 2048
@@ -44,35 +46,22 @@ def shard_of(key: Column, shards: int) -> Column:
 def assign_shards(documents: DataFrame, key: str = "doc_id", shards: int = SHARDS) -> DataFrame:
     """Add ``shard`` and ``slot`` to the documents; repeated and null keys get slots of their own.
 
-    Slots follow a hash of the key, so they stay put on a rerun except among equal keys.
+    Slots follow a hash of the key, so they stay put on a rerun except among equal keys. All other
+    columns are kept as they are; an earlier ``shard`` or ``slot`` is replaced.
     """
-    placed = documents.withColumn("shard", shard_of(F.col(key), shards)).withColumn(
-        "part", F.pmod(F.xxhash64(F.lit("slot"), F.col(key)), F.lit(PARTS)).cast("int")
-    )
-    return _with_slots(placed, documents.select(key), key, shards).drop("part")
-
-
-def _with_slots(placed: DataFrame, keys: DataFrame, key: str, shards: int) -> DataFrame:
-    sizes = (
-        keys.select(
-            shard_of(F.col(key), shards).alias("sized_shard"),
-            F.pmod(F.xxhash64(F.lit("slot"), F.col(key)), F.lit(PARTS)).cast("int").alias("sized_part"),
-        )
-        .groupBy("sized_shard", "sized_part")
-        .count()
-    )
-    before = Window.partitionBy("sized_shard").orderBy("sized_part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.select(
-        "sized_shard", "sized_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("first_slot")
-    )
-    within = Window.partitionBy("shard", "part").orderBy(key)
-    numbered = placed.withColumn("number", F.row_number().over(within) - 1)
+    part = lambda value: F.pmod(F.xxhash64(F.lit("slot"), value), F.lit(PARTS)).cast("int")
+    own = F.col(f"`{key}`")
+    if documents.schema[key].dataType.typeName() in ("byte", "short", "integer"):
+        own = own.cast("long")  # the same number has the same shard in any width
+    sizes = documents.select(shard_of(own, shards).alias("shard"), part(own).alias("part")).groupBy("shard", "part").count()
+    before = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("shard", "part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("first_slot"))
+    placed = packed(documents, without=("shard", "slot"), key=own, shard=shard_of(own, shards), part=part(own))
+    number = F.row_number().over(Window.partitionBy("shard", "part").orderBy("key")) - 1
     return (
-        numbered.join(  # at most shards x PARTS rows
-            F.broadcast(starts), (F.col("shard") == F.col("sized_shard")) & (F.col("part") == F.col("sized_part"))
-        )
-        .withColumn("slot", F.col("first_slot") + F.col("number"))
-        .drop("number", "first_slot", "sized_shard", "sized_part")
+        placed.withColumn("number", number)
+        .join(F.broadcast(starts), ["shard", "part"])  # at most shards x PARTS rows
+        .select("row.*", "shard", (F.col("first_slot") + F.col("number")).alias("slot"))
     )
 
 

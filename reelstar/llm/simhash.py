@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstar.llm.links import connected_components
+from reelstar.llm.rows import packed
 from reelstar.session import shared_dir
 
 SHINGLE = 3
@@ -149,16 +150,17 @@ def one_per_group(documents: DataFrame, shingle: int = SHINGLE) -> DataFrame:
     """
     groups = _grouped(documents, shingle)
     first = F.col("doc_id").eqNullSafe(F.col("component_id")) & (F.col("fingerprint") == F.col("first_print"))
-    rows = groups.groupBy(F.col("doc_id").alias("row_id"), F.col("fingerprint").alias("row_print")).agg(
-        F.count("*").alias("copies"), F.first(first).alias("first")
-    ).where("copies > 1 OR NOT first").checkpoint()
-    keyed = documents.withColumn("own_print", fingerprint(F.col("text"), shingle))
-    same = F.col("doc_id").eqNullSafe(F.col("row_id")) & (F.col("own_print") == F.col("row_print"))
+    rows = groups.groupBy("doc_id", "fingerprint").agg(F.count("*").alias("copies"), F.first(first).alias("first"))
+    rows = rows.where("copies > 1 OR NOT first").select(
+        F.col("doc_id").alias("row_id"), F.col("fingerprint").alias("row_print"), "first"
+    ).checkpoint()
+    keyed = packed(documents, doc_id=F.col("doc_id"), fingerprint=fingerprint(F.col("text"), shingle))
+    same = F.col("doc_id").eqNullSafe(F.col("row_id")) & (F.col("fingerprint") == F.col("row_print"))
     kept = keyed.join(rows, same, "left_anti")
     repeated = rows.where("first")
     if not repeated.isEmpty():
-        kept = kept.unionByName(keyed.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "own_print"]))
-    return kept.select(*documents.columns)
+        kept = kept.unionByName(keyed.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "fingerprint"]))
+    return kept.select("row.*")
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

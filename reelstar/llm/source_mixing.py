@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelstar.llm.rows import packed
 from reelstar.session import shared_dir
 
 SEED = 17
@@ -18,6 +19,8 @@ SEED = 17
 LARGEST_MEAN = 200.0
 #: Sources of up to this many are broadcast with their rates.
 BROADCAST_SOURCES = 100_000
+#: Copies of a document that are listed at a time.
+COPIES_LISTED = 10_000
 
 
 def uniform(seed: int, *parts: Column) -> Column:
@@ -65,25 +68,25 @@ def repetition_rates(documents: DataFrame, weights: DataFrame | None = None) ->
 def mix_sources(documents: DataFrame, weights: DataFrame | None = None, seed: int = SEED) -> DataFrame:
     """Documents repeated towards their source's target weight, in a random global order.
 
-    All columns are kept and ``copy`` (1, 2, ...) is added. Rows that are equal in id and text
-    are repeated alike. Expects ``doc_id``, ``text`` and ``source``; any may be null.
+    All columns are kept and ``copy`` (1, 2, ...) is added, in place of an earlier one. Rows that are
+    equal in id and text are repeated alike. Expects ``doc_id``, ``text`` and ``source``; any may be null.
     """
     shared_dir(documents.sparkSession)
     rates = repetition_rates(documents, weights).checkpoint()
-    rates = rates.select(F.col("source").alias("rated_source"), "rate")
     few = rates.limit(BROADCAST_SOURCES + 1).count() <= BROADCAST_SOURCES
-    rated = documents.join(
-        F.broadcast(rates) if few else rates, documents["source"].eqNullSafe(F.col("rated_source"))
-    )
-    identity = [F.xxhash64("text"), documents["doc_id"]]
+    rates = rates.select(F.col("source").alias("rated_source"), "rate")
+    rows = packed(documents, without=("copy",), source=F.col("source"), text_hash=F.xxhash64("text"), doc_id=F.col("doc_id"))
+    rated = rows.join(F.broadcast(rates) if few else rates, F.col("source").eqNullSafe(F.col("rated_source")))
+    identity = F.col("text_hash"), F.col("doc_id")
     repeated = rated.withColumn("copies", poisson(F.col("rate"), seed, *identity)).where("copies > 0")
-    placed = repeated.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).withColumn(
+    # Copies are listed in blocks, as a short source may need more than one array can hold.
+    blocks = repeated.withColumn("first", F.explode(F.sequence(F.lit(1), F.col("copies"), F.lit(COPIES_LISTED))))
+    last = F.least(F.col("first") + F.lit(COPIES_LISTED - 1), F.col("copies"))
+    placed = blocks.withColumn("copy", F.explode(F.sequence(F.col("first"), last))).withColumn(
         "place", F.xxhash64(F.lit(seed + 1), *identity, "copy")
     )
     # Random partitions, each in random order: a shuffle of the whole without sampling it first.
-    return (
-        placed.repartition("place").sortWithinPartitions("place").select(*[documents[c] for c in documents.columns], "copy")
-    )
+    return placed.select("row", "copy", "place").repartition("place").sortWithinPartitions("place").select("row.*", "copy")
 
 
 def equal_source_mix(spark: SparkSession, folder: str) -> DataFrame:
