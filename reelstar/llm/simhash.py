@@ -122,13 +122,16 @@ def near_duplicate_groups(documents: DataFrame, shingle: int = SHINGLE) -> DataF
     DISTANCE bits. Texts without words, null ones included, share the fingerprint 0. Rows
     without id take part, but never name a component. Copies are grouped before any comparison.
     """
-    return _grouped(documents, shingle).select("doc_id", "fingerprint", "component_id")
+    return _grouped(_prints(documents, shingle).checkpoint()).select("doc_id", "fingerprint", "component_id")
 
 
-def _grouped(documents: DataFrame, shingle: int) -> DataFrame:
-    """The groups, and as ``first_print`` a fingerprint that the group's smallest doc_id has in it."""
+def _prints(documents: DataFrame, shingle: int) -> DataFrame:
     shared_dir(documents.sparkSession)
-    prints = documents.select("doc_id", fingerprint(F.col("text"), shingle).alias("fingerprint")).checkpoint()
+    return documents.select("doc_id", fingerprint(F.col("text"), shingle).alias("fingerprint"))
+
+
+def _grouped(prints: DataFrame) -> DataFrame:
+    """The groups, and as ``first_print`` a fingerprint that the group's smallest doc_id has in it."""
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_doc")).checkpoint()
     links = _variants(distinct).repartition("variant").sortWithinPartitions("variant").mapInArrow(_meeting, "a long, b long")
     roots = connected_components(links)
@@ -140,7 +143,7 @@ def _grouped(documents: DataFrame, shingle: int) -> DataFrame:
         "root", F.col("first.first_doc").alias("component_id"), F.col("first.fingerprint").alias("first_print")
     ).hint("rebalance")
     named = rooted.join(smallest, "root").select("fingerprint", "component_id", "first_print").hint("rebalance")
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id", "first_print")
+    return prints.join(named, "fingerprint").select(*prints.columns, "component_id", "first_print")
 
 
 def one_per_group(documents: DataFrame, shingle: int = SHINGLE) -> DataFrame:
@@ -148,10 +151,10 @@ def one_per_group(documents: DataFrame, shingle: int = SHINGLE) -> DataFrame:
 
     It is a row with the group's smallest doc_id, or one without id if the group has no other.
     """
-    groups = _grouped(documents, shingle)
+    # Counted before the groups are joined, so that a join may split a fingerprint with very many documents.
+    groups = _grouped(_prints(documents, shingle).groupBy("doc_id", "fingerprint").agg(F.count("*").alias("copies")).checkpoint())
     first = F.col("doc_id").eqNullSafe(F.col("component_id")) & (F.col("fingerprint") == F.col("first_print"))
-    rows = groups.groupBy("doc_id", "fingerprint").agg(F.count("*").alias("copies"), F.first(first).alias("first"))
-    rows = rows.where("copies > 1 OR NOT first").select(
+    rows = groups.withColumn("first", first).where("copies > 1 OR NOT first").select(
         F.col("doc_id").alias("row_id"), F.col("fingerprint").alias("row_print"), "first"
     ).checkpoint()
     keyed = packed(documents, doc_id=F.col("doc_id"), fingerprint=fingerprint(F.col("text"), shingle))
