@@ -171,11 +171,14 @@ def find_repeats(documents: DataFrame) -> DataFrame:
     """The documents with ``repeats``: byte ranges (start, end exclusive) covered by repeated strings.
 
     Ranges may touch or overlap, and are null where nothing repeats. Null texts count as empty;
-    rows that are equal in all columns are separate documents, so they repeat each other.
+    rows that are equal in all columns are separate documents, so they repeat each other. All other
+    columns are kept, except an earlier ``repeats``.
     """
     shared_dir(documents.sparkSession)
-    keyed = documents.withColumn("doc", F.xxhash64("doc_id", "text"))
-    runs = keyed.select("doc", "text").mapInArrow(_runs, RUN)
+    documents = documents.drop("repeats")
+    doc = "doc" + "_" * max(map(len, documents.columns))  # a name that no column has
+    keyed = documents.withColumn(doc, F.xxhash64("doc_id", "text"))
+    runs = keyed.select(doc, "text").mapInArrow(_runs, RUN)
     met = runs.groupBy("anchor").agg(F.count("*").alias("n"), F.min("content").alias("low"), F.max("content").alias("high"))
     met = met.where("n > 1").select(F.col("anchor").alias("met"), (F.col("low") != F.col("high")).alias("mixed"))
     places = runs.join(met.hint("rebalance"), F.col("anchor") == F.col("met")).drop("met").checkpoint()
@@ -186,8 +189,8 @@ def find_repeats(documents: DataFrame) -> DataFrame:
         F.min(F.struct("doc", "first")).alias("example"),
     ).checkpoint()
     # Same columns as in the last join below, so that the documents are shuffled only once.
-    wanted_docs = lambda runs: keyed.join(
-        runs.groupBy(F.col("example.doc").alias("doc")).agg(F.collect_set("example.first").alias("wanted")), "doc"
+    wanted_docs = lambda runs: keyed.select("doc_id", "text", doc).join(
+        runs.groupBy(F.col("example.doc").alias(doc)).agg(F.collect_set("example.first").alias("wanted")), doc
     ).select("doc_id", "text", "wanted")
     busy = texts.where("mixed").groupBy(F.col("anchor").alias("busy")).count().where(F.col("count") > BUSY).select("busy")
     compared = texts.where("mixed").join(busy.hint("rebalance"), F.col("anchor") == F.col("busy"), "left").checkpoint()
@@ -205,10 +208,10 @@ def find_repeats(documents: DataFrame) -> DataFrame:
     found = wholly.unionByName(partly.join(wholly.select("content"), "content", "left_anti")).hint("rebalance")
     start = F.col("first") + F.col("from")
     end = F.col("first") + F.coalesce("to", "windows") + LENGTH - 1
-    ranges = places.join(found, "content").groupBy("doc").agg(
+    ranges = places.join(found, "content").groupBy(F.col("doc").alias(doc)).agg(
         F.collect_set(F.struct(start.alias("start"), end.alias("end"))).alias("repeats")
     )
-    return keyed.join(ranges, "doc", "left").drop("doc")
+    return keyed.join(ranges, doc, "left").drop(doc)
 
 
 def cut(text: str | None, repeats: object) -> tuple[bytes, int]:

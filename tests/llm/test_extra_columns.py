@@ -4,15 +4,23 @@ from __future__ import annotations
 
 import pytest
 
-from reelstar.llm import sharding, simhash, source_mixing
+from reelstar.llm import main_text, repeated_text, sharding, simhash, source_mixing
 
 NAMES = [
     "row", "key", "part", "number", "first_slot", "rate", "copies", "first", "place", "rated_source", "text_hash",
-    "fingerprint", "own_print", "row_id", "row_print", "doc", "a.b", "size", "count",
+    "fingerprint", "own_print", "row_id", "row_print", "doc", "a.b", "size", "count", "template", "wanted", "template_page",
 ]
 
 
-@pytest.mark.parametrize("operator", [sharding.assign_shards, source_mixing.mix_sources, simhash.one_per_group])
+def pages_text(documents):
+    """Main text of the documents, taken as pages."""
+    pages = documents.withColumnsRenamed({"doc_id": "page_id", "text": "html", "source": "url"})
+    return main_text.extract_text(pages).withColumnsRenamed({"page_id": "doc_id", "html": "text", "url": "source"})
+
+
+@pytest.mark.parametrize("operator", [
+    sharding.assign_shards, source_mixing.mix_sources, simhash.one_per_group, repeated_text.find_repeats, pages_text,
+])
 def test_all_columns_are_kept(spark, operator):
     rows = [(i, f"text number {i} of its own {i * i}", "s", *[f"{name} {i}" for name in NAMES]) for i in range(30)]
     rows += [(None, None, None, *[None] * len(NAMES))]
