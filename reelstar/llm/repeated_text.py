@@ -1,11 +1,12 @@
 """Remove passages that occur more than once in a corpus.
 
-Every string of LENGTH bytes that also starts anywhere else is found by suffix sorting. To
-spread the work, each such window is assigned to the smallest hashed gram inside it, its
-anchor: equal windows have equal anchors, so only texts around a common anchor are compared.
-There the suffixes at the anchors are sorted directly, the order of all suffixes to their left
-is induced from it by passes over byte buckets, and common prefixes of neighbours in that
-order tell which windows repeat.
+Every string of LENGTH bytes that also starts anywhere else is found by two-stage suffix
+sorting. To spread the work, each such window has an anchor: of the places inside it whose
+suffix is smaller than the next one, that with the smallest hashed gram. Equal windows have
+equal anchors, so only texts around a common anchor are compared. There the suffixes at the
+anchors are sorted directly, the order of all others is induced from it by passes over byte
+buckets, and common prefixes of neighbours in that order tell which windows repeat. A window
+whose bytes never rise, such as a ruled line, has no such place and takes any gram.
 """
 
 from __future__ import annotations
@@ -37,18 +38,30 @@ _random = np.random.default_rng(5)
 BYTE_CODES = _random.integers(0, 2**64, 256, dtype=np.uint64)
 FACTORS = _random.integers(0, 2**64, GRAM_BITS, dtype=np.uint64) | np.uint64(1)
 LOW = np.uint64(0xFFFFFFFF)
+TOP = np.uint64(1 << 63)
+
+
+def _rises(values: np.ndarray) -> np.ndarray:
+    """Whether the suffix at each gram is smaller than the next one, as far as the gram tells."""
+    steps, places = values[1:] > values[:-1], np.arange(len(values) - 1)
+    changes = np.where(values[1:] != values[:-1], places, len(places))
+    change = np.minimum.accumulate(changes[::-1])[::-1][: len(values) - GRAM + 1]
+    inside = change < places[: len(change)] + GRAM - 1
+    return inside & steps[np.minimum(change, len(places) - 1)]
 
 
 def anchored_runs(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """First window, number of windows, position and hash of the anchor, for runs of windows with one anchor."""
     if len(data) < LENGTH:
         return tuple(np.empty((4, 0), np.int64))
-    grams = BYTE_CODES[np.frombuffer(data, np.uint8)]
+    values = np.frombuffer(data, np.uint8)
+    grams = BYTE_CODES[values]
     for power in range(GRAM_BITS):
         step = 1 << power
         grams = grams[:-step] * FACTORS[power] + grams[step:]
     grams ^= grams >> np.uint64(29)
-    lowest, width = (grams & ~LOW) | np.arange(len(grams), dtype=np.uint64), 1
+    rank = np.where(_rises(values), grams & ~TOP, grams | TOP)  # rising places come before all others
+    lowest, width = (rank & ~LOW) | np.arange(len(grams), dtype=np.uint64), 1
     while 2 * width <= PLACES:
         lowest = np.minimum(lowest[:-width], lowest[width:])
         width *= 2
@@ -58,23 +71,25 @@ def anchored_runs(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     return first, np.diff(first, append=len(anchor)), anchor[first], grams[anchor[first]].view(np.int64)
 
 
-RUN = "doc long, first int, windows int, anchor long, content long"
+RUN = "doc struct<a:long,b:long>, first int, windows int, anchor long, content long"
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         columns: list[list[np.ndarray]] = [[], [], [], [], []]
-        for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+        for row, text in enumerate(batch.column(1).to_pylist()):
             data = (text or "").encode()
             first, windows, _, anchor = anchored_runs(data)
             ends = first + windows + LENGTH - 1
             content = [xxhash.xxh64_intdigest(data[s:e]) for s, e in zip(first.tolist(), ends.tolist(), strict=True)]
-            row = np.full(len(first), doc), first, windows, anchor, np.array(content, np.uint64).view(np.int64)
-            for column, values in zip(columns, row, strict=True):
+            found = np.full(len(first), row), first, windows, anchor, np.array(content, np.uint64).view(np.int64)
+            for column, values in zip(columns, found, strict=True):
                 column.append(values)
-        types = pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64()
-        arrays = [pa.array(np.concatenate(c), t) for c, t in zip(columns, types, strict=True)]
-        yield pa.RecordBatch.from_arrays(arrays, names=["doc", "first", "windows", "anchor", "content"])
+        if columns[0]:
+            rows, *others = map(np.concatenate, columns)
+            types = pa.int32(), pa.int32(), pa.int64(), pa.int64()
+            arrays = [batch.column(0).take(pa.array(rows, pa.int64())), *map(pa.array, others, types)]
+            yield pa.RecordBatch.from_arrays(arrays, names=["doc", "first", "windows", "anchor", "content"])
 
 
 def repeated_windows(texts: np.ndarray, anchors: np.ndarray, before: np.ndarray, rights: np.ndarray) -> np.ndarray:
@@ -138,8 +153,8 @@ def _repeats(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
     row, start = np.nonzero(edges == 1)
     stop = np.nonzero(edges == -1)[1]
     offset = before[row] - REACH
-    content = rows["content"].to_numpy()[row]
-    yield pd.DataFrame({"content": content, "from": start + offset, "to": stop + offset})
+    found = rows[["anchor", "content"]].iloc[row].reset_index(drop=True)
+    yield found.assign(**{"from": start + offset, "to": stop + offset})
 
 
 def _wanted_runs(batch: pd.DataFrame) -> Iterator[tuple[int, int, int, bytes]]:
@@ -159,12 +174,15 @@ def _wanted_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _single_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Hash of each window of the wanted runs, for anchors too common to sort their texts in one task."""
+    """Distance to the anchor and hash of each window, for anchors too common to sort their texts in one task."""
     for batch in batches:
-        for _, content, _, text in _wanted_runs(batch):
+        for anchor, content, before, text in _wanted_runs(batch):
             hashes = [xxhash.xxh64_intdigest(text[i : i + LENGTH]) for i in range(len(text) - LENGTH + 1)]
             windows = np.array(hashes, np.uint64).view(np.int64)
-            yield pd.DataFrame({"content": content, "from": np.arange(len(windows)), "window": windows})
+            start = np.arange(len(windows))
+            yield pd.DataFrame(
+                {"anchor": anchor, "content": content, "from": start, "distance": before - start, "window": windows}
+            )
 
 
 def find_repeats(documents: DataFrame) -> DataFrame:
@@ -177,16 +195,18 @@ def find_repeats(documents: DataFrame) -> DataFrame:
     shared_dir(documents.sparkSession)
     documents = documents.drop("repeats")
     doc = "doc" + "_" * max(map(len, documents.columns))  # a name that no column has
-    keyed = documents.withColumn(doc, F.xxhash64("doc_id", "text"))
+    # 128 bits each tell documents apart, and texts around an anchor (by its own hash and theirs).
+    halves = F.xxhash64("doc_id", "text").alias("a"), F.xxhash64(F.lit("b"), "doc_id", "text").alias("b")
+    keyed = documents.withColumn(doc, F.struct(*halves))
+    text_key = ["anchor", "content"]
     runs = keyed.select(doc, "text").mapInArrow(_runs, RUN)
     met = runs.groupBy("anchor").agg(F.count("*").alias("n"), F.min("content").alias("low"), F.max("content").alias("high"))
     met = met.where("n > 1").select(F.col("anchor").alias("met"), (F.col("low") != F.col("high")).alias("mixed"))
     places = runs.join(met.hint("rebalance"), F.col("anchor") == F.col("met")).drop("met").checkpoint()
 
     # Equal texts around an anchor repeat as a whole; one of them is enough to sort against others.
-    texts = places.groupBy("content").agg(
-        F.count("*").alias("n"), F.max("mixed").alias("mixed"), F.max("anchor").alias("anchor"),
-        F.min(F.struct("doc", "first")).alias("example"),
+    texts = places.groupBy(text_key).agg(
+        F.count("*").alias("n"), F.max("mixed").alias("mixed"), F.min(F.struct("doc", "first")).alias("example")
     ).checkpoint()
     # Same columns as in the last join below, so that the documents are shuffled only once.
     wanted_docs = lambda runs: keyed.select("doc_id", "text", doc).join(
@@ -198,17 +218,18 @@ def find_repeats(documents: DataFrame) -> DataFrame:
         wanted_docs(compared.where("busy is null")).mapInPandas(_wanted_texts, "anchor long, content long, before int, text binary")
         .repartition("anchor").sortWithinPartitions("anchor")
     )
-    partly = sorted_texts.mapInPandas(_sort, "content long, from int, to int")
-    single = wanted_docs(compared.where("busy is not null")).mapInPandas(_single_windows, "content long, from int, window long")
-    again = single.groupBy(F.col("window").alias("again")).count().where("count > 1").select("again").hint("rebalance")
-    partly = partly.unionByName(
-        single.join(again, F.col("window") == F.col("again")).select("content", "from", (F.col("from") + 1).alias("to"))
+    partly = sorted_texts.mapInPandas(_sort, "anchor long, content long, from int, to int")
+    single = wanted_docs(compared.where("busy is not null")).mapInPandas(
+        _single_windows, "anchor long, content long, from int, distance int, window long"
     )
-    wholly = texts.where("n > 1").select("content", F.lit(0).alias("from"), F.lit(None).cast("int").alias("to"))
-    found = wholly.unionByName(partly.join(wholly.select("content"), "content", "left_anti")).hint("rebalance")
+    window_key = ["anchor", "distance", "window"]
+    again = single.groupBy(window_key).count().where("count > 1").select(window_key).hint("rebalance")
+    partly = partly.unionByName(single.join(again, window_key).select(*text_key, "from", (F.col("from") + 1).alias("to")))
+    wholly = texts.where("n > 1").select(*text_key, F.lit(0).alias("from"), F.lit(None).cast("int").alias("to"))
+    found = wholly.unionByName(partly.join(wholly.select(text_key), text_key, "left_anti")).hint("rebalance")
     start = F.col("first") + F.col("from")
     end = F.col("first") + F.coalesce("to", "windows") + LENGTH - 1
-    ranges = places.join(found, "content").groupBy(F.col("doc").alias(doc)).agg(
+    ranges = places.join(found, text_key).groupBy(F.col("doc").alias(doc)).agg(
         F.collect_set(F.struct(start.alias("start"), end.alias("end"))).alias("repeats")
     )
     return keyed.join(ranges, doc, "left").drop(doc)

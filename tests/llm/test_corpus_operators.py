@@ -261,3 +261,14 @@ def test_pipeline_stages_keep_the_columns(spark, sf_small):
     result = corpus_pipeline.run(spark, sf_small)
     assert result.columns == ["doc_id", "text", "lang", "source", "n_chars", "shard", "slot"]
     assert result.count() > 0
+
+
+def test_anchors_are_smaller_than_their_successors():
+    rng = random.Random(6)
+    texts = ["".join(rng.choices(letters, k=2000)).encode() for letters in ("ab", "abcdefgh", "aaaaaaaaaaaaaaaab")]
+    for text in texts:
+        first, windows, at, _ = repeated_text.anchored_runs(text)
+        assert sum(windows) == len(text) - repeated_text.LENGTH + 1
+        assert all(text[i:] < text[i + 1 :] for i in at)
+        assert all((first <= at) & (at <= first + repeated_text.REACH))
+    assert repeated_text.anchored_runs(b"-" * 500)[1].sum() == 301  # never rises, yet every window has an anchor
