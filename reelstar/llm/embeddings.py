@@ -3,7 +3,7 @@
 Vectors of a label are dealt to overlapping shards around sampled centres, which are kept so far
 apart that a dense group has only one. Each shard builds a graph of pruned neighbour lists, the
 lists of a vector are united over its shards, and every vector is then searched in the shard of
-its nearest centre: greedily from the shard's entry points and on through everything within
+its nearest centre: greedily from medoids of the shard and on through everything within
 range. Vectors with very many others in range, and shards too large for one task, are compared
 directly. Found pairs are verified in double precision. Where an audit against brute force misses
 links, the vectors are dealt again with more overlap and searched more widely, in the end until
@@ -35,7 +35,8 @@ MOST_CENTRES = 4096
 PART = 4000
 #: Neighbour lists: nearest and random candidates, and how much closer another neighbour must be to replace one.
 NEAREST, RANDOM, PRUNING = 24, 16, 1.2
-ENTRIES = 16
+#: Medoids of a shard that its searches start from.
+MEDOIDS = 16
 #: Found vectors that a search keeps expanding; doubled until the audit is content.
 BEAM = 32
 #: The audit compares this many vectors with all others and asks for this share of their links.
@@ -162,13 +163,20 @@ def _table(rows: pd.DataFrame) -> np.ndarray:
     return table
 
 
-def search(units: np.ndarray, table: np.ndarray | None, queries: np.ndarray, beam: float) -> np.ndarray:
-    """Likeness of each query row to the rows that its search met; -2 where it never came."""
+def medoids(units: np.ndarray) -> np.ndarray:
+    """Rows that are each most like all rows of their cluster, the rows being clustered around evenly spaced ones."""
+    seeds = np.unique(np.linspace(0, len(units) - 1, MEDOIDS).astype(int))
+    cluster = np.argmax(units @ units[seeds].T, axis=1)
+    members = [np.flatnonzero(cluster == number) for number in np.unique(cluster)]
+    return np.array([rows[np.argmax(units[rows] @ units[rows].sum(axis=0))] for rows in members])
+
+
+def search(units: np.ndarray, table: np.ndarray | None, entries: np.ndarray, queries: np.ndarray, beam: float) -> np.ndarray:
+    """Likeness of each query row to the rows that its search from the entries met; -2 where it never came."""
     count, lines = len(units), np.arange(len(queries))[:, None]
     if beam >= count:
         return units[queries] @ units.T
     met = np.full((len(queries), count), -2.0)
-    entries = np.unique(np.linspace(0, count - 1, ENTRIES).astype(int))
     met[:, entries] = units[queries] @ units[entries].T
     open_ = met > -2
     while True:
@@ -198,14 +206,15 @@ def _searcher(beam: float):
         """Link counts of the shard's home vectors, and a root for every vector that got linked."""
         units, ids, own = np.array(rows["unit"].tolist()), rows["vec_id"].to_numpy(), rows["own"].to_numpy()
         copies = rows["copies"].to_numpy()
-        table = _table(rows) if beam < len(ids) else None
+        by_graph = beam < len(ids)
+        table, entries = (_table(rows), medoids(units)) if by_graph else (None, None)
         roots, counts = np.arange(len(ids)), np.zeros(len(ids), np.int64)
         same_part = rows["low"].iloc[0] == rows["high"].iloc[0]
         home = np.flatnonzero(rows["home"])
         for queries in np.array_split(home, -(-len(home) // 256) or 1):
             if not len(queries):
                 continue
-            linked = search(units, table, queries, beam) >= COSINE
+            linked = search(units, table, entries, queries, beam) >= COSINE
             linked[np.arange(len(queries)), queries] = False
             if not same_part:
                 linked &= own[queries][:, None] != own[None, :]
