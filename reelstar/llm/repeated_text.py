@@ -1,12 +1,13 @@
 """Remove passages that occur more than once in a corpus.
 
 Every string of LENGTH bytes that also starts anywhere else is found by two-stage suffix
-sorting. To spread the work, each such window has an anchor: of the places inside it whose
-suffix is smaller than the next one, that with the smallest hashed gram. Equal windows have
-equal anchors, so only texts around a common anchor are compared. There the suffixes at the
-anchors are sorted directly, the order of all others is induced from it by passes over byte
-buckets, and common prefixes of neighbours in that order tell which windows repeat. A window
-whose bytes never rise, such as a ruled line, has no such place and takes any gram.
+sorting. To spread the work, each such window has an anchor: of the places inside it where a
+larger byte follows, so that the suffix is smaller than the next one, that with the smallest
+hashed gram. Equal windows have equal anchors, so only texts around a common anchor are
+compared. There the suffixes at the anchors are sorted directly, the order of all others is
+induced from it by passes over byte buckets, and common prefixes of neighbours in that order
+tell which windows repeat. A window whose bytes never rise, such as a ruled line, has no such
+place and takes any gram.
 """
 
 from __future__ import annotations
@@ -41,15 +42,6 @@ LOW = np.uint64(0xFFFFFFFF)
 TOP = np.uint64(1 << 63)
 
 
-def _rises(values: np.ndarray) -> np.ndarray:
-    """Whether the suffix at each gram is smaller than the next one, as far as the gram tells."""
-    steps, places = values[1:] > values[:-1], np.arange(len(values) - 1)
-    changes = np.where(values[1:] != values[:-1], places, len(places))
-    change = np.minimum.accumulate(changes[::-1])[::-1][: len(values) - GRAM + 1]
-    inside = change < places[: len(change)] + GRAM - 1
-    return inside & steps[np.minimum(change, len(places) - 1)]
-
-
 def anchored_runs(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """First window, number of windows, position and hash of the anchor, for runs of windows with one anchor."""
     if len(data) < LENGTH:
@@ -60,7 +52,8 @@ def anchored_runs(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
         step = 1 << power
         grams = grams[:-step] * FACTORS[power] + grams[step:]
     grams ^= grams >> np.uint64(29)
-    rank = np.where(_rises(values), grams & ~TOP, grams | TOP)  # rising places come before all others
+    rises = values[: len(grams)] < values[1 : len(grams) + 1]  # so the suffix here is smaller than the next one
+    rank = np.where(rises, grams & ~TOP, grams | TOP)
     lowest, width = (rank & ~LOW) | np.arange(len(grams), dtype=np.uint64), 1
     while 2 * width <= PLACES:
         lowest = np.minimum(lowest[:-width], lowest[width:])
