@@ -5,8 +5,8 @@ apart that a dense group has only one. Each shard builds a graph of pruned neigh
 lists of a vector are united over its shards, and every vector is then searched in the shard of
 its nearest centre: greedily from medoids of the shard and on through everything within
 range. Vectors with very many others in range, and shards too large for one task, are compared
-directly. Found pairs are verified in double precision. Where an audit against brute force misses
-links, the vectors are dealt again with more overlap and searched more widely, in the end until
+directly. All this runs in single precision; cosines too near to the limit to tell are verified in
+double precision. Where an audit against brute force misses links, the vectors are dealt again with more overlap and searched more widely, in the end until
 every pair that can link was compared. Equal vectors of a label are searched once, as one vector
 with a number of copies.
 """
@@ -14,6 +14,7 @@ with a number of copies.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count as count_up
 
 import numpy as np
 import pandas as pd
@@ -24,6 +25,8 @@ from reelstar.llm.links import connected_components
 from reelstar.session import shared_dir
 
 COSINE = 0.98
+#: Cosines in single precision that are this near to COSINE are computed again in double precision.
+ROUNDING = 1e-4
 #: Twice the angle of a link: the most between two vectors that link with the same third one.
 TWO_LINKS = 2 * np.arccos(COSINE)
 #: Each vector joins the shards of this many nearest centres; doubled until the audit is content.
@@ -119,7 +122,7 @@ SHARD = ["label", "centre", "low", "high"]
 
 def _build(rows: pd.DataFrame) -> pd.DataFrame:
     """Neighbour lists of one shard: near and random candidates, robustly pruned, and their reverse."""
-    units, ids = np.array(rows["unit"].tolist()), rows["vec_id"].to_numpy()
+    units, ids = np.array(rows["unit"].tolist(), np.float32), rows["vec_id"].to_numpy()
     count = len(ids)
     if count < 2:
         return pd.DataFrame({"vec_id": ids, "neighbours": [[] for _ in ids]})
@@ -135,7 +138,8 @@ def _build(rows: pd.DataFrame) -> pd.DataFrame:
         far = 1 - np.take_along_axis(likeness, candidates, axis=1)
         order = np.argsort(far, axis=1)
         candidates, far = np.take_along_axis(candidates, order, axis=1), np.take_along_axis(far, order, axis=1)
-        between = 1 - np.einsum("nid,njd->nij", units[candidates], units[candidates])
+        found = units[candidates]
+        between = 1 - found @ found.transpose(0, 2, 1)
         kept = candidates != block[:, None]
         for place in range(candidates.shape[1]):  # a kept neighbour replaces those much closer to it than to the vector
             replaced = (PRUNING * between[:, place] <= far) & kept[:, [place]]
@@ -176,11 +180,12 @@ def search(units: np.ndarray, table: np.ndarray | None, entries: np.ndarray, que
     count, lines = len(units), np.arange(len(queries))[:, None]
     if beam >= count:
         return units[queries] @ units.T
-    met = np.full((len(queries), count), -2.0)
+    met = np.full((len(queries), count), -2, units.dtype)
     met[:, entries] = units[queries] @ units[entries].T
     open_ = met > -2
-    while True:
-        worst = np.partition(met, -beam, axis=1)[:, -beam]
+    for step in count_up():
+        if step % 4 == 0:  # it only rises, so an older value merely lets a search look further
+            worst = np.partition(met, -beam, axis=1)[:, -beam]
         # With a beam full of rows in range, comparing all rows takes less time than following those.
         crowded = (worst >= COSINE) & open_.any(axis=1)
         if crowded.any():
@@ -201,20 +206,29 @@ def search(units: np.ndarray, table: np.ndarray | None, entries: np.ndarray, que
         open_[query, node] = True
 
 
+def _links(units: np.ndarray, queries: np.ndarray, likeness: np.ndarray) -> np.ndarray:
+    """Which rows each query row links with, given their likeness in single precision."""
+    linked, close = likeness >= COSINE, np.abs(likeness - COSINE) < ROUNDING
+    for line in np.flatnonzero(close.any(axis=1)):
+        rows = np.flatnonzero(close[line])
+        linked[line, rows] = units[rows] @ units[queries[line]] >= COSINE
+    return linked
+
+
 def _searcher(beam: float):
     def find(rows: pd.DataFrame) -> pd.DataFrame:
         """Link counts of the shard's home vectors, and a root for every vector that got linked."""
         units, ids, own = np.array(rows["unit"].tolist()), rows["vec_id"].to_numpy(), rows["own"].to_numpy()
         copies = rows["copies"].to_numpy()
-        by_graph = beam < len(ids)
-        table, entries = (_table(rows), medoids(units)) if by_graph else (None, None)
+        short, by_graph = units.astype(np.float32), beam < len(ids)
+        table, entries = (_table(rows), medoids(short)) if by_graph else (None, None)
         roots, counts = np.arange(len(ids)), np.zeros(len(ids), np.int64)
         same_part = rows["low"].iloc[0] == rows["high"].iloc[0]
         home = np.flatnonzero(rows["home"])
         for queries in np.array_split(home, -(-len(home) // 256) or 1):
             if not len(queries):
                 continue
-            linked = search(units, table, entries, queries, beam) >= COSINE
+            linked = _links(units, queries, search(short, table, entries, queries, beam))
             linked[np.arange(len(queries)), queries] = False
             if not same_part:
                 linked &= own[queries][:, None] != own[None, :]
