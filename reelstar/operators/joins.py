@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 DEFAULT_BROADCAST_ROWS = 2_000_000
 BROADCAST_BYTES = 256 * 1024 * 1024
+#: Rows that one task groups or sorts at a time when a large table is dealt out by ``spread``.
+ROWS_PER_TASK = 1_000_000
 
 
 def broadcast_limit(source: DataFrame | SparkSession) -> int:
@@ -43,3 +45,13 @@ def join_small(
 ) -> DataFrame:
     """Join a large table to a dimension, broadcasting the dimension when it is measured small."""
     return big.join(small(dim, rows), on, how)
+
+
+def spread(df: DataFrame, rows: int, *keys: str, per_task: int | None = None) -> DataFrame:
+    """``df`` dealt out by ``keys`` over as many tasks as its ``rows`` need, by default ``ROWS_PER_TASK`` for each.
+
+    Spark's own number of shuffle partitions is fixed, so what one task holds grows with the table.
+    Tables that fit one task are left as they are.
+    """
+    tasks = -(-rows // (per_task or ROWS_PER_TASK))
+    return df.repartition(tasks, *keys) if tasks > 1 else df

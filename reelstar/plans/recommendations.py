@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelstar.operators.joins import join_small
+from reelstar.operators.joins import join_small, spread
 from reelstar.session import shared_dir
 from reelstar.sources.raw import Sources
 
+#: Tasks that share the pairs of one film.
+FILM_PARTS = 16
+
 
 def films_rented_together(s: Sources, best: int = 10) -> DataFrame:
     """For each rented film the ``best`` others with the largest share of common customers.
@@ -20,6 +23,10 @@ def films_rented_together(s: Sources, best: int = 10) -> DataFrame:
     most films may be a counter account that rents nearly everything, so its pairs are not listed.
     Among films that a film shares with this customer only, those with the fewest customers are the
     most similar, and they are the same few for every film.
+
+    Pairs are far more than rentals, so their number is found first and decides over how many tasks
+    they are dealt out. Those of one film go to up to ``FILM_PARTS`` tasks, as nearly everyone may have
+    rented it; each task counts its pairs and passes on only the best.
     """
     shared_dir(s.spark)
     rented = (
@@ -33,16 +40,18 @@ def films_rented_together(s: Sources, best: int = 10) -> DataFrame:
     rarest = [r.film_id for r in films.where("shelf").orderBy("customers", "film_id").limit(best + 1).collect()]
 
     others = rented.where(~of_busiest)
-    pairs = (
-        others.join(others.withColumnRenamed("film_id", "other_film_id"), "customer_id")
-        .groupBy("film_id", "other_film_id").agg(F.count("*").alias("shared"))
+    baskets = others.groupBy("customer_id").agg(F.count("*").alias("films"))
+    listed = baskets.agg(F.sum("films"), F.sum(F.col("films") * F.col("films"))).first()
+    others = spread(others, listed[0] or 0, "customer_id")
+    pairs = others.join(others.withColumnRenamed("film_id", "other_film_id"), "customer_id").select(
+        "film_id", "other_film_id", F.lit(1).cast("long").alias("shared")
     )
     through_busiest = films.where("shelf").select(
         "film_id", F.explode(F.array(*map(F.lit, rarest)).cast("array<long>")).alias("other_film_id"), F.lit(0).cast("long").alias("shared")
     )
-    counted = pairs.unionByName(through_busiest).where("film_id != other_film_id").groupBy("film_id", "other_film_id").agg(
-        F.sum("shared").alias("shared")
-    )
+    met = pairs.unionByName(through_busiest).where("film_id != other_film_id")
+    dealt = spread(met.withColumn("part", F.pmod("other_film_id", F.lit(FILM_PARTS))), listed[1] or 0, "film_id", "part")
+    counted = dealt.groupBy("film_id", "part", "other_film_id").agg(F.sum("shared").alias("shared"))
     other = films.select(
         F.col("film_id").alias("other_film_id"), F.col("customers").alias("other_customers"), F.col("shelf").alias("other_shelf")
     )
