@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstar.functions.keys import dense_keys
-from reelstar.operators.joins import join_small
+from reelstar.operators.joins import join_small, spread
 from reelstar.plans.catalog import paid_rentals
 from reelstar.plans.warehouse import Star
 from reelstar.sources.raw import Sources
@@ -24,6 +24,8 @@ from reelstar.sources.raw import Sources
 DIMENSION_KEYS = {
     "dim_date": "date_id", "dim_category": "category_sk", "dim_store": "store_sk", "dim_geography": "geography_sk",
 }
+#: Payments that one task compares and sums, and those in one share of their keys: a task takes several shares.
+PAYMENTS_PER_TASK, SHARE_ROWS = 250_000, 10_000
 
 
 def _fact_with(star: Star, *dims: str) -> DataFrame:
@@ -331,11 +333,18 @@ def store_staff_performance(s: Sources) -> DataFrame:
     """Per staff member and UTC month: payments taken, their revenue, refunds and zero payments,
     and how many were for copies of another store.
 
-    Payments are summed per staff member, month and rental before they meet the rented copy.
+    Payments are dealt out by shares of their keys. Each share drops repeated payments and sums the
+    rest per staff member, month and rental before they meet the rented copy, so a rental with very
+    many payments is a few rows there. The number of tasks grows with the tables, not their memory.
     Staff members not on file keep their payments, without a name or store.
     """
-    taken = s.table("payment").groupBy(
-        "staff_id", F.year("payment_date").alias("year"), F.month("payment_date").alias("month"), "rental_id"
+    rows = s.row_counts("payment", "rental", "staff")
+    share = F.pmod(F.xxhash64("payment_id", "payment_date"), F.lit(1 + rows["payment"] // SHARE_ROWS))
+    payments = s.raw("payment").select("payment_id", "payment_date", "staff_id", "rental_id", "amount", share.alias("share"))
+    taken = spread(payments, rows["payment"], "share", per_task=PAYMENTS_PER_TASK).dropDuplicates(
+        ["share", "payment_id", "payment_date"]
+    ).groupBy(
+        "share", "staff_id", F.year("payment_date").alias("year"), F.month("payment_date").alias("month"), "rental_id"
     ).agg(
         F.count(F.lit(1)).alias("payments"),
         F.sum("amount").alias("revenue"),
@@ -343,15 +352,16 @@ def store_staff_performance(s: Sources) -> DataFrame:
         F.count_if(F.col("amount") == 0).alias("zero_payments"),
     )
     owners = (
-        s.table("rental").select("rental_id", "inventory_id")
+        spread(s.table("rental").select("rental_id", "inventory_id"), rows["rental"], "inventory_id")
         .join(s.table("inventory").select("inventory_id", F.col("store_id").alias("owner_id")), "inventory_id")
         .select("rental_id", "owner_id")
     )
+    taken, owners = spread(taken, rows["payment"], "rental_id"), spread(owners, rows["rental"], "rental_id")
     staff = s.table("staff").select(
         "staff_id", F.concat("first_name", F.lit(" "), "last_name").alias("name"), "store_id"
     )
     known = join_small(
-        taken.join(owners, "rental_id", "left"), staff, "staff_id", "left", rows=s.row_counts("staff")["staff"]
+        taken.join(owners, "rental_id", "left"), staff, "staff_id", "left", rows=rows["staff"]
     )
     elsewhere = F.when(F.col("owner_id") != F.col("store_id"), F.col("payments")).otherwise(0)
     return known.groupBy("staff_id", "year", "month", "name", "store_id").agg(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from reelstar import jobs
 from reelstar.operators import joins
+from reelstar.plans import reports
 from tests.conftest import normalized
 
 
@@ -17,3 +18,12 @@ def test_film_pairs(spark, sf_small, monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_TASK", 2_000)
     got = jobs.films_rented_together(spark, sf_small)
     assert dealt_out(got) and normalized(got.collect()) == expected
+
+
+def test_payments_of_staff(spark, sf_small, monkeypatch):
+    expected = normalized(jobs.store_staff_performance(spark, sf_small).collect())
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 500)
+    monkeypatch.setattr(reports, "PAYMENTS_PER_TASK", 400)
+    monkeypatch.setattr(reports, "SHARE_ROWS", 20)
+    got = jobs.store_staff_performance(spark, sf_small)
+    assert dealt_out(got) >= 3 and normalized(got.collect()) == expected
