@@ -1,9 +1,11 @@
 """Extract the main text of web pages.
 
-Markup decides where it speaks clearly: scripts, menus, footers, adverts and the like go, and
-the text of the page's own article stays, whatever the elements around it are called. Articles among
-the reader comments or teasers go. The blocks of pages without a marked article are compared with those of the page with the nearest URL on the same host that is not a copy: blocks that both
-share, in the same order, belong to the site's template and are deleted.
+Scripts, menus, footers, adverts and the like go by their markup, and so do articles among the
+reader comments or teasers. The blocks that are left of every page are compared with those of the page
+with the nearest URL on the same host that is not a copy: blocks that both share, in the same order,
+may belong to the site's template. On pages without a marked article they are deleted. In a marked
+article, different articles may quote the same lines, so only shared boxes go: elements such as
+``div`` whose class or id marks nothing but shared blocks.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from itertools import accumulate
 from zlib import crc32
 
 import pandas as pd
@@ -47,6 +50,8 @@ MARKUP = re.compile(
 )
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 WORD = re.compile(r"[a-z]+")
+#: Elements that a template puts into an article as a whole.
+BOXES = frozenset("details div dl fieldset ol section table ul".split())
 #: Pages that share more of their text than this may be copies of each other, not two uses of a template.
 COPY_SHARE = 0.8
 #: Different pages before and after a page, in the order of URLs, that it may be compared with.
@@ -108,10 +113,17 @@ def blocks(page: str | None) -> tuple[list[str], bool]:
     Character references are decoded and white space is collapsed; a block ends at any tag that
     is not inline. Null and empty pages have no blocks.
     """
+    return _parsed(page)[:2]
+
+
+def _parsed(page: str | None) -> tuple[list[str], bool, list[tuple[str, int, int]]]:
+    """``blocks`` and the main headings and named boxes of the article: name, first block and the one after the last."""
     inside: list[str] = []
     outside: list[str] = []
     parts: list[str] = []
     dropped, nested, inner, article, marked, done = "", 0, 0, 0, False, 0
+    open_: list[tuple[str, str, int]] = []
+    boxes: list[tuple[str, int, int]] = []
 
     def close() -> None:
         if text := " ".join(html.unescape("".join(parts)).split()):
@@ -128,12 +140,14 @@ def blocks(page: str | None) -> tuple[list[str], bool]:
             continue
         name, ends = tag[3].lower(), bool(tag[2])
         main = name in ("article", "main")
+        box = name in BOXES or name == "h1"
         if dropped:
             if name == dropped:
                 nested += -1 if ends else 1
             elif main:
                 inner += -1 if ends else 1
             if not nested or (inner < 0 and article):  # the end of an article around it closes what was left open
+                box = box and nested > 0  # the end of a dropped element ends no other
                 dropped = ""
             else:
                 continue
@@ -148,6 +162,13 @@ def blocks(page: str | None) -> tuple[list[str], bool]:
             close()
         elif name == "br":
             parts.append(" ")
+        if box and article and not ends:
+            named = " ".join("".join(values) for values in NAMED.findall(tag[4]))
+            open_.append((name, "h1" if name == "h1" else named and f"{name} {named}", len(inside)))
+        elif box and open_ and open_[-1][0] == name:
+            _, named, first = open_.pop()
+            if named and first < len(inside):
+                boxes.append((named, first, len(inside)))
         if main:
             article = max(0, article + (-1 if ends else 1))
             marked = True
@@ -156,11 +177,24 @@ def blocks(page: str | None) -> tuple[list[str], bool]:
     if not dropped:
         parts.append(page[done:])
     close()
-    return (inside, True) if marked and inside else (outside, False)
+    boxes += [(named, first, len(inside)) for _, named, first in open_ if named]
+    return (inside, True, boxes) if marked and inside else (outside, False, [])
 
 
 def shared_blocks(own: list[int], other: list[int]) -> list[int]:
     """Positions in ``own`` of a longest common subsequence with ``other``, in order."""
+    start, end = 0, 0
+    while start < min(len(own), len(other)) and own[start] == other[start]:
+        start += 1
+    while end < min(len(own), len(other)) - start and own[-1 - end] == other[-1 - end]:
+        end += 1
+    common = set(own) & set(other)
+    middle = [i for i in range(start, len(own) - end) if own[i] in common]
+    found = _common([own[i] for i in middle], [value for value in other[start : len(other) - end] if value in common])
+    return [*range(start), *(middle[i] for i in found), *range(len(own) - end, len(own))]
+
+
+def _common(own: list[int], other: list[int]) -> list[int]:
     places: dict[int, int] = {}
     for place, value in enumerate(other):
         places[value] = places.get(value, 0) | 1 << place
@@ -183,14 +217,14 @@ def shared_blocks(own: list[int], other: list[int]) -> list[int]:
 
 
 def _outline(pages: DataFrame) -> DataFrame:
-    """Host, path, and checksums and lengths of the blocks of pages without a marked article."""
+    """Host, path, and checksums and lengths of the blocks of every page."""
 
     @F.pandas_udf("struct<sums:array<long>,lengths:array<int>>")
     def outline(texts: pd.Series) -> pd.DataFrame:
-        loose = [[] if marked else found for found, marked in map(blocks, texts)]
+        found = [blocks(text)[0] for text in texts]
         return pd.DataFrame({
-            "sums": [[crc32(b.encode()) << 20 ^ len(b) for b in page] for page in loose],
-            "lengths": [[len(b) for b in page] for page in loose],
+            "sums": [[crc32(b.encode()) << 20 ^ len(b) for b in page] for page in found],
+            "lengths": [[len(b) for b in page] for page in found],
         })
 
     address = F.regexp_replace("url", r"^[A-Za-z][A-Za-z0-9+.-]*://|[?#].*$", "")
@@ -279,16 +313,32 @@ def _text(page: Column, template: Column) -> Column:
     @F.pandas_udf("string")
     def kept(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         for texts, templates in batches:
-            yield pd.Series([_without(blocks(t)[0], x) for t, x in zip(texts, templates, strict=True)], dtype=object)
+            yield pd.Series([_without(t, x) for t, x in zip(texts, templates, strict=True)], dtype=object)
 
     return kept(page, template)
 
 
-def _without(found: list[str], template: object) -> str:
+def _without(page: str | None, template: object) -> str:
+    found, marked, boxes = _parsed(page)
     gone = set() if template is None else set(template)
+    if marked and gone:
+        gone = _shared_boxes(found, gone, boxes)
     return "\n".join(block for place, block in enumerate(found) if place not in gone)
 
 
+def _shared_boxes(found: list[str], shared: set[int], boxes: list[tuple[str, int, int]]) -> set[int]:
+    """Blocks in boxes of an article whose name marks nothing but shared blocks.
+
+    A box with the article's main heading stays, and so does everything if the other page may be a copy.
+    """
+    if sum(len(found[i]) for i in shared) > COPY_SHARE * sum(map(len, found)):
+        return set()
+    shared = shared - {i for name, first, end in boxes if name == "h1" for i in range(first, end)}
+    own = list(accumulate((place not in shared for place in range(len(found))), initial=0))
+    kept = {name for name, first, end in boxes if own[end] > own[first]}
+    return {i for name, first, end in boxes if name not in kept for i in range(first, end)}
+
+
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Per page: its URL, main text and the length of that text."""
     pages = extract_text(spark.read.parquet(f"{folder}/pages.parquet"))

@@ -221,6 +221,19 @@ def test_templates_go_from_copied_pages_and_short_articles(spark):
     assert [got[20 + i] for i in range(2)] == [f"{lines}\n{i}" for i in range(2)]
 
 
+def test_shared_boxes_go_from_articles_and_shared_lines_stay(spark):
+    # Made-up pages: all have the same tip and the same licence line.
+    tip, licence = "<div class=tip><p>Get the app</p><p>It is free</p></div>", "<p>Free to copy.</p>"
+    page = "<article><div class=top><h1>News</h1></div><div class=body><p>{0}</p>{1}<p>end {0}</p>{2}</div></article>"
+    rows = [(i, f"http://tips.example/{i}", page.format(f"long text {i} " * 9, tip, licence)) for i in range(3)]
+    rows += [(3 + i, f"http://copy.example/{i}", page.format("same text " * 9, tip, licence + f"<p>{i}</p>")) for i in range(2)]
+    got = {r.page_id: r.main_text for r in main_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    for i in range(3):
+        text = ("long text %d " % i * 9).strip()
+        assert got[i] == f"News\n{text}\nend {text}\nFree to copy."
+    assert got[3].startswith("News\nsame text") and got[3].endswith("Free to copy.\n0")
+
+
 @pytest.mark.parametrize("page", [
     "<p>x</p><article class='post category-social'>{}</article>", "<main class='no-sidebar'>{}</main><p>x</p>",
     "<div class='layout with-sidebar'><p>x</p><article>{}</article></div>", "<form><nav>n</nav><main>{}</main></form>",
