@@ -17,7 +17,7 @@ default 500,000), the keys come from ``row_number()`` over one sorted window ins
 task over a bounded input, no checkpoint.
 
 Jobs that store keyed rows wrap the work in ``discarding_copies``, so that nothing but the stored
-table stays behind.
+table stays behind. ``written_copy`` keeps other intermediate rows the same way.
 """
 
 from __future__ import annotations
@@ -47,9 +47,9 @@ def single_task_rows(spark) -> int:
 
 @contextmanager
 def discarding_copies(spark: SparkSession) -> Iterator[None]:
-    """Remove the copies that ``dense_keys`` writes inside the block when the block ends.
+    """Remove the copies that ``written_copy`` and ``dense_keys`` write inside the block when the block ends.
 
-    DataFrames with keys made inside must have been stored by then.
+    DataFrames that read them must have been stored by then.
     """
     written: list[str] = []
     outer = _copies.set(written)
@@ -62,6 +62,16 @@ def discarding_copies(spark: SparkSession) -> Iterator[None]:
             path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def written_copy(df: DataFrame) -> DataFrame:
+    """``df`` written once as Parquet to the shared folder and read from there: its rows are fixed and its lineage is cut."""
+    spark = df.sparkSession
+    folder = f"{shared_dir(spark).rstrip('/')}/reelstar-copy-{uuid.uuid4().hex}"
+    if (written := _copies.get()) is not None:
+        written.append(folder)
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
+
+
 def dense_keys(
     df: DataFrame,
     order_by: list[str] | tuple[str, ...],
@@ -95,13 +105,8 @@ def dense_keys(
         # row's position inside the partition in the lower 33 bits.
         .withColumn(_POS, F.monotonically_increasing_id() - F.shiftleft(F.col(_PART).cast("long"), 33))
     )
-    # Written once as Parquet in the shared folder: positions are fixed from here on, lineage
-    # is cut, and the offset pass below reads only the one-int range column.
-    folder = f"{shared_dir(spark).rstrip('/')}/reelstar-dense-keys-{uuid.uuid4().hex}"
-    if (written := _copies.get()) is not None:
-        written.append(folder)
-    ranged.write.parquet(folder)
-    ranged = spark.read.schema(ranged.schema).parquet(folder)
+    # Positions are fixed from here on, and the offset pass below reads only the one-int range column.
+    ranged = written_copy(ranged)
     # One row per range: bounded by the number of ranges, so the running sum and the
     # broadcast are small.
     offsets = (

@@ -16,6 +16,8 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 BROADCAST_BYTES = 256 * 1024 * 1024
 #: Rows that one task groups or sorts at a time when a large table is dealt out by ``spread``.
 ROWS_PER_TASK = 1_000_000
+#: Neighbouring ids that agree but for this many low bits form one block.
+BLOCK_BITS = 6
 
 
 def broadcast_limit(source: DataFrame | SparkSession) -> int:
@@ -47,6 +49,22 @@ def join_small(
     return big.join(small(dim, rows), on, how)
 
 
+def matching(big: DataFrame, keys: DataFrame, rows: int) -> DataFrame:
+    """Rows of ``big`` whose id is among ``keys``, a table of one id column with ``rows`` rows.
+
+    Ids too many to broadcast are joined by a shuffle. As ids are mostly given out in sequence, only rows
+    of ``big`` in a block of neighbouring ids that holds one of the keys are shuffled.
+    """
+    (key,) = keys.columns
+    if rows > broadcast_limit(big):
+        blocks = keys.select(F.shiftright(key, BLOCK_BITS).alias("_block")).distinct()
+        found = blocks.count()
+        if found <= broadcast_limit(big):
+            near = F.shiftright(big[key], BLOCK_BITS) == F.col("_block")
+            big = big.join(F.broadcast(blocks), near, "left_semi")
+    return big.join(small(keys, rows), key, "left_semi")
+
+
 def spread(df: DataFrame, rows: int, *keys: str, per_task: int | None = None) -> DataFrame:
     """``df`` dealt out by ``keys`` over as many tasks as its ``rows`` need, by default ``ROWS_PER_TASK`` for each.
 

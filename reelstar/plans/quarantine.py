@@ -50,14 +50,10 @@ def _staff_faults(s: Sources) -> DataFrame:
     )
 
 
-def payments_left_out(s: Sources) -> DataFrame:
-    """One row per payment source key without a fact row, with its amount and first reason.
-
-    A payment that has no fault of its own is left out when an earlier, equally sound one holds
-    its ``payment_id``. Only such re-posted ids, a small share, are joined back to the payments.
-    """
-    judged = join_small(
-        s.table("payment").select("payment_id", "payment_date", "amount", "rental_id", "staff_id")
+def _judged(s: Sources, payments: DataFrame) -> DataFrame:
+    """``payments`` with their own ``fault``, null for a sound one."""
+    return join_small(
+        payments.select("payment_id", "payment_date", "amount", "rental_id", "staff_id")
         .join(_rental_faults(s), "rental_id", "left"),
         _staff_faults(s), "staff_id", "left", rows=s.row_counts("staff")["staff"],
     ).select(
@@ -68,18 +64,28 @@ def payments_left_out(s: Sources) -> DataFrame:
         .when(F.col("staff_fault") != SOUND, F.col("staff_fault"))
         .alias("fault"),
     )
-    reposted = (
-        judged.groupBy("payment_id")
-        .agg(
-            F.min(F.when(F.col("fault").isNull(), F.col("payment_date"))).alias("first_sound"),
-            F.max("payment_date").alias("last"),
-        )
-        .where(F.col("first_sound") < F.col("last"))
-        .select("payment_id", "first_sound")
+
+
+def payments_left_out(s: Sources) -> DataFrame:
+    """One row per payment source key without a fact row, with its amount and first reason.
+
+    A payment that has no fault of its own is left out when an earlier, equally sound one holds
+    its ``payment_id``. Only ids delivered with several dates, a small share, are looked at for that.
+    """
+    payment = s.table("payment")
+    repeated = (
+        s.raw("payment").groupBy("payment_id")
+        .agg(F.min("payment_date").alias("first"), F.max("payment_date").alias("last"))
+        .where(F.col("first") < F.col("last")).select("payment_id")
+    )
+    first_sound = (
+        _judged(s, payment.join(repeated, "payment_id", "left_semi"))
+        .where(F.col("fault").isNull())
+        .groupBy("payment_id").agg(F.min("payment_date").alias("first_sound"))
     )
     late = F.when(F.col("payment_date") > F.col("first_sound"), "reposted")
     return (
-        judged.join(reposted, "payment_id", "left")
+        _judged(s, payment).join(first_sound, "payment_id", "left")
         .select("payment_id", "payment_date", F.col("amount").cast(MONEY).alias("amount"),
                 F.coalesce("fault", late).alias("reason"))
         .where(F.col("reason").isNotNull())

@@ -13,8 +13,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstar.functions.keys import discarding_copies
-from reelstar.operators.joins import small
+from reelstar.functions.keys import discarding_copies, written_copy
+from reelstar.operators.joins import matching
 from reelstar.plans import fact
 from reelstar.plans.build import (
     FACT_MONTH, FACT_STORED_SCHEMA, FACT_TABLE, LEFT_OUT_TABLE, SCHEMAS, StoredWarehouse, dimension_tables, laid_out_fact,
@@ -25,7 +25,7 @@ from reelstar.plans.quality import CHECK_SCHEMA, QualityGateError, load_checks
 from reelstar.plans.quarantine import payments_left_out
 from reelstar.plans.warehouse import Warehouse
 from reelstar.session import shared_dir
-from reelstar.sources.raw import Sources
+from reelstar.sources.raw import Sources, collapse_replays, widen_money
 from reelstar.sources.tables import TableStore
 
 SALES_TABLE, DELIVERIES, CHECKS = "rental_by_category", "deliveries", "quality_checks"
@@ -46,6 +46,16 @@ def _begin(spark: SparkSession, sources: Sources, store: TableStore) -> None:
     store.commit_staged(staged)
 
 
+def _delivered(sources: Sources, payments: DataFrame) -> Sources:
+    """``sources`` with the payments of one delivery and only the rentals that they are for, both written once.
+
+    All later steps read these copies, so that their cost follows the delivery and not the source tables.
+    """
+    landed = written_copy(collapse_replays(widen_money(payments), "payment"))
+    rental = sources.table("rental").select("rental_id", "inventory_id")
+    return sources.with_payments(landed, written_copy(matching(rental, landed.select("rental_id"), landed.count())))
+
+
 def _new_days(spark: SparkSession, known: DataFrame, sources: Sources) -> DataFrame:
     """Calendar days that the delivery adds, so that the calendar stays without gaps."""
     dates = [*known.agg(F.min("date_id"), F.max("date_id")).first(), *sources.payment_dates()]
@@ -61,33 +71,36 @@ def apply_delivery(spark: SparkSession, folder: str, store: TableStore, payments
     naming the failed checks, with no table changed.
     """
     shared_dir(spark)
-    sources = Sources(spark, folder).with_payments(payments)
+    if store.exists(DELIVERIES) and store.has_segment(DELIVERIES, delivery):
+        return
     with discarding_copies(spark):
-        if not store.exists(DELIVERIES):
-            _begin(spark, sources, store)
-        if store.has_segment(DELIVERIES, delivery):
-            return
-        star = StoredWarehouse(spark, folder, store)
-        star.sources = sources
-        stored = star.fact_revenue
-        days = _new_days(spark, star.dim_date, sources)
-        star.dim_date = star.dim_date.unionByName(days)
-
-        ids = small(sources.payment.select("payment_id").distinct(), sources.row_counts("payment")["payment"])
-        known = stored.select("payment_id").join(ids, "payment_id", "left_semi").checkpoint()
-        top = stored.agg(F.max("revenue_id")).first()[0] or 0
-        fresh = fact.number_fact(fact.resolve_fact(star.candidates()).join(known, "payment_id", "left_anti"), start=top + 1)
-        faulty = payments_left_out(sources)
-        reposted = (
-            sources.payment.join(known, "payment_id", "left_semi")
-            .join(faulty, ["payment_id", "payment_date"], "left_anti")
-            .select("payment_id", "payment_date", "amount", F.lit("reposted").alias("reason"))
-        )
-        appended = [
-            store.stage_append(FACT_TABLE, laid_out_fact(fresh), delivery, (FACT_MONTH,)),
-            store.stage_append(LEFT_OUT_TABLE, faulty.unionByName(reposted), delivery),
-            store.stage_append("dim_date", days.select(*SCHEMAS["dim_date"].fieldNames()).coalesce(1), delivery),
-        ]
+        _apply(spark, store, _delivered(Sources(spark, folder), payments), delivery)
+
+
+def _apply(spark: SparkSession, store: TableStore, sources: Sources, delivery: str) -> None:
+    if not store.exists(DELIVERIES):
+        _begin(spark, sources, store)
+    star = StoredWarehouse(spark, sources.folder, store)
+    star.sources = sources
+    stored = star.fact_revenue
+    days = _new_days(spark, star.dim_date, sources)
+    star.dim_date = star.dim_date.unionByName(days)
+
+    delivered = sources.row_counts("payment")["payment"]
+    known = written_copy(matching(stored.select("payment_id"), sources.payment.select("payment_id"), delivered))
+    top = stored.agg(F.max("revenue_id")).first()[0] or 0
+    fresh = fact.number_fact(fact.resolve_fact(star.candidates()).join(known, "payment_id", "left_anti"), start=top + 1)
+    faulty = written_copy(payments_left_out(sources))
+    reposted = (
+        sources.payment.join(known, "payment_id", "left_semi")
+        .join(faulty, ["payment_id", "payment_date"], "left_anti")
+        .select("payment_id", "payment_date", "amount", F.lit("reposted").alias("reason"))
+    )
+    appended = [
+        store.stage_append(FACT_TABLE, laid_out_fact(fresh), delivery, (FACT_MONTH,)),
+        store.stage_append(LEFT_OUT_TABLE, faulty.unionByName(reposted), delivery),
+        store.stage_append("dim_date", days.select(*SCHEMAS["dim_date"].fieldNames()).coalesce(1), delivery),
+    ]
     added = store.read_path(appended[0][3], FACT_STORED_SCHEMA)
     set_aside = store.read_path(appended[1][3], spark.createDataFrame([], LEFT_OUT).schema)
     star.fact_revenue = added
@@ -109,7 +122,7 @@ def apply_delivery(spark: SparkSession, folder: str, store: TableStore, payments
     rows, revenue = added.agg(F.count("*"), F.sum("revenue_amount")).first()
     total = store.read_path(sales[2]).agg(F.sum("total_sales")).first()[0]
     aside = set_aside.count()
-    line = (delivery, sources.payment.count(), rows, aside, revenue or zero, total or zero)
+    line = (delivery, delivered, rows, aside, revenue or zero, total or zero)
     appended.append(store.stage_append(DELIVERIES, spark.createDataFrame([line], DELIVERY).coalesce(1), delivery))
     store.commit_appends(appended, [sales, store.stage(CHECKS, checks)])
 

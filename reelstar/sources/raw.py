@@ -92,10 +92,11 @@ class Sources:
                 self._payment_range = (row["lo"], row["hi"]) if row is not None else (None, None)
         return {t: self._counts[t] for t in tables}
 
-    def with_payments(self, payments: DataFrame) -> Sources:
-        """The same tables with other payments, such as those of one delivery."""
+    def with_payments(self, payments: DataFrame, rental: DataFrame) -> Sources:
+        """The same tables with other payments, one row per source key, and the rentals that these are for."""
         other = Sources(self.spark, self.folder)
-        other._raw["payment"] = widen_money(payments)
+        for table, df in (("payment", payments), ("rental", rental)):
+            other._raw[table] = other._tables[table] = df
         found = payments.agg(F.count("*"), F.to_date(F.min("payment_date")), F.to_date(F.max("payment_date"))).first()
         other._counts["payment"], other._payment_range = found[0], tuple(found[1:])
         return other

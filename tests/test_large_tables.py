@@ -27,3 +27,16 @@ def test_payments_of_staff(spark, sf_small, monkeypatch):
     monkeypatch.setattr(reports, "SHARE_ROWS", 20)
     got = jobs.store_staff_performance(spark, sf_small)
     assert dealt_out(got) >= 3 and normalized(got.collect()) == expected
+
+
+def test_matching_ids_too_many_to_broadcast(spark):
+    big = spark.createDataFrame([(i, i % 7) for i in [*range(-300, 3000), 70, None]], "id long, n int")
+    keys = spark.createDataFrame([(i,) for i in [*range(-10, 90), 2500, 2500, 9000, None]], "id long")
+    expected = normalized(big.join(keys, "id", "left_semi").collect())
+    limit = spark.conf.get("reelstar.broadcast.maxRows", None)
+    try:
+        for rows in (1_000, 20, 1):  # all keys, only their blocks, and nothing may be broadcast
+            spark.conf.set("reelstar.broadcast.maxRows", rows)
+            assert normalized(joins.matching(big, keys, 104).collect()) == expected
+    finally:
+        spark.conf.unset("reelstar.broadcast.maxRows") if limit is None else spark.conf.set("reelstar.broadcast.maxRows", limit)

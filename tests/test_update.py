@@ -47,3 +47,21 @@ def test_deliveries_add_up_to_a_full_build(spark, sf_small, tmp_path, monkeypatc
     assert [r.delivery for r in lines] == ["1", "2"]
     assert all(r.delivered == r.added + r.set_aside for r in lines)
     assert lines[-1].total_revenue == stored.agg(F.sum("revenue_amount")).first()[0] > lines[0].total_revenue > Decimal(0)
+
+
+def test_delivery_work_follows_the_delivery(spark, sf_small, tmp_path, monkeypatch):
+    """What a delivery is judged by holds its own payments and their rentals, not all rentals ever made."""
+    full = Warehouse(spark, sf_small).sources
+    day = F.lit(dt.datetime(2022, 1, 4, tzinfo=dt.timezone.utc))
+    delivered = full.raw("payment").where(F.col("payment_date") < day)
+    paid = full.table("rental").join(delivered, "rental_id", "left_semi").select("rental_id")
+    seen = {}
+
+    def judged(sources):
+        seen["rentals"] = sorted(r.rental_id for r in sources.table("rental").collect())
+        return payments_left_out(sources)
+
+    monkeypatch.setattr(update, "payments_left_out", judged)
+    update.apply_delivery(spark, sf_small, TableStore(spark, str(tmp_path)), delivered, "1")
+    assert 0 < len(seen["rentals"]) < full.table("rental").count()
+    assert seen["rentals"] == sorted(r.rental_id for r in paid.collect())
