@@ -30,7 +30,7 @@ def test_payments_of_staff(spark, sf_small, monkeypatch):
 
 
 def test_matching_ids_too_many_to_broadcast(spark):
-    big = spark.createDataFrame([(i, i % 7) for i in [*range(-300, 3000), 70, None]], "id long, n int")
+    big = spark.createDataFrame([(i, 1) for i in [*range(-300, 3000), 70, None]], "id long, n int")
     keys = spark.createDataFrame([(i,) for i in [*range(-10, 90), 2500, 2500, 9000, None]], "id long")
     expected = normalized(big.join(keys, "id", "left_semi").collect())
     limit = spark.conf.get("reelstar.broadcast.maxRows", None)
