@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelstar.functions.keys import discarding_copies, single_task_rows
-from reelstar.operators.joins import small
+from reelstar.operators.joins import broadcast_limit
 from reelstar.plans import extra_dimensions, fact
 from reelstar.plans.history import HistoryWarehouse
 from reelstar.plans.payment_details import extended_fact
@@ -297,14 +297,16 @@ def append_new_facts(store: TableStore, candidates: DataFrame) -> DataFrame:
     spark = candidates.sparkSession
     target = store.read(FACT_TABLE, FACT_STORED_SCHEMA)
     top = target.agg(F.max("revenue_id").alias("m")).first()["m"] or 0
-    batch = candidates.persist()
+    # Resolved first, the batch is shuffled once, by payment_id: later steps find it dealt out that way.
+    batch = fact.resolve_fact(candidates).persist()
     try:
-        # A small batch's ids are broadcast to the stored fact, which is then scanned but not shuffled.
-        ids = small(batch.select("payment_id").distinct())
-        known = target.select("payment_id").join(ids, "payment_id", "left_semi")
+        rows, known = batch.count(), target.select("payment_id")
+        if rows <= broadcast_limit(spark):
+            # A small batch's ids are broadcast to the stored fact, which is then scanned but not shuffled.
+            known = known.join(F.broadcast(batch.select("payment_id")), "payment_id", "left_semi")
         fresh = batch.join(known, "payment_id", "left_anti")
         with discarding_copies(spark):
-            new_rows = fact.number_fact(fact.resolve_fact(fresh), start=top + 1)
+            new_rows = fact.number_fact(fresh, start=top + 1)
             store.append(FACT_TABLE, laid_out_fact(new_rows), partition_by=(FACT_MONTH,))
     finally:
         batch.unpersist()
