films_rented_together: deal customers out by the pairs they list

Symptom: tasks that list the film pairs of their customers spilled to disk, as each had its share of rentals but many times as many pairs.
Evidence: on 7.8 million rentals with 4 GB for 8 tasks, 10 tasks listed 196 million pairs, spilled 2094 MB to disk and held up to 419 MB each.
Fix: customers are dealt out over as many tasks as their pairs need, not their rentals.
Effect: at 1 GB of input CPU 2456 -> 1983 s, shuffle 7.24 -> 7.82 GB, spill 6.53 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 41 -> 10 s, peak JVM execution memory of a task 1879 -> 289 MB; at 6 GB of input CPU 12482 -> 12477 s, shuffle 44.23 -> 53.67 GB, spill 37.93 -> 0.14 GB, read 1.00 -> 1.00 GB, longest task 41 -> 22 s, peak JVM execution memory of a task 1745 -> 956 MB.

@@ -24,9 +24,10 @@ def films_rented_together(s: Sources, best: int = 10) -> DataFrame:
     Among films that a film shares with this customer only, those with the fewest customers are the
     most similar, and they are the same few for every film.
 
-    Pairs are far more than rentals, so their number is found first and decides over how many tasks
-    they are dealt out. Those of one film go to up to ``FILM_PARTS`` tasks, as nearly everyone may have
-    rented it; each task counts its pairs and passes on only the best.
+    Pairs are far more than rentals, so their number is found first. It decides over how many tasks the
+    customers are dealt out, as each task holds the pairs that it lists until they are sent on, and then
+    the pairs. Those of one film go to up to ``FILM_PARTS`` tasks, as nearly everyone may have rented it;
+    each task counts its pairs and passes on only the best.
     """
     shared_dir(s.spark)
     rented = (
@@ -41,8 +42,8 @@ def films_rented_together(s: Sources, best: int = 10) -> DataFrame:
 
     others = rented.where(~of_busiest)
     baskets = others.groupBy("customer_id").agg(F.count("*").alias("films"))
-    listed = baskets.agg(F.sum("films"), F.sum(F.col("films") * F.col("films"))).first()
-    others = spread(others, listed[0] or 0, "customer_id")
+    listed = baskets.agg(F.sum(F.col("films") * F.col("films"))).first()[0]
+    others = spread(others, listed or 0, "customer_id")
     pairs = others.join(others.withColumnRenamed("film_id", "other_film_id"), "customer_id").select(
         "film_id", "other_film_id", F.lit(1).cast("long").alias("shared")
     )
@@ -50,7 +51,7 @@ def films_rented_together(s: Sources, best: int = 10) -> DataFrame:
         "film_id", F.explode(F.array(*map(F.lit, rarest)).cast("array<long>")).alias("other_film_id"), F.lit(0).cast("long").alias("shared")
     )
     met = pairs.unionByName(through_busiest).where("film_id != other_film_id")
-    dealt = spread(met.withColumn("part", F.pmod("other_film_id", F.lit(FILM_PARTS))), listed[1] or 0, "film_id", "part")
+    dealt = spread(met.withColumn("part", F.pmod("other_film_id", F.lit(FILM_PARTS))), listed or 0, "film_id", "part")
     counted = dealt.groupBy("film_id", "part", "other_film_id").agg(F.sum("shared").alias("shared"))
     other = films.select(
         F.col("film_id").alias("other_film_id"), F.col("customers").alias("other_customers"), F.col("shelf").alias("other_shelf")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from reelstar import jobs
 from reelstar.operators import joins
 from reelstar.plans import reports
@@ -18,6 +20,10 @@ def test_film_pairs(spark, sf_small, monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_TASK", 2_000)
     got = jobs.films_rented_together(spark, sf_small)
     assert dealt_out(got) and normalized(got.collect()) == expected
+    # A task that lists the pairs of its customers sends out no more of them than a task that counts pairs takes in.
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    tasks = {key: int(number) for key, number in re.findall(r"hashpartitioning\((\w+)#\d+L?, .*?(\d+)\), REPARTITION_BY_NUM", plan)}
+    assert tasks["customer_id"] == tasks["film_id"] > 1
 
 
 def test_payments_of_staff(spark, sf_small, monkeypatch):
